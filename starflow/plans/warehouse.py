@@ -16,7 +16,7 @@ Every replaced or merged table is published as a new complete version (see
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starflow.functions.catalog_functions import register_discount_func
 from starflow.functions.cleaning import parse_timestamp_text
 from starflow.plans import dimensions, facts, reports, silver
+from starflow.session import ensure_utc
 from starflow.sources import catalog
+from starflow.streaming.ingest import ingest, read_bronze
 
+DATASETS = ("orders", "customers", "products")
 TABLES = {
     ("bronze", "regions"): "bronze.regions",
     ("silver", "orders"): "silver.orders_silver",
@@ -45,10 +48,11 @@ class Warehouse:
     """Locations and catalog names of the warehouse tables under ``root``."""
 
     root: str
+    session: SparkSession | None = field(default=None, repr=False)
 
     @property
     def spark(self) -> SparkSession:
-        return SparkSession.active()
+        return self.session or SparkSession.active()
 
     def table_root(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
@@ -80,6 +84,23 @@ class Warehouse:
 
     # --- bronze and silver ------------------------------------------------------------------
 
+    def bronze_root(self, dataset: str) -> str:
+        return self.table_root("bronze", dataset)
+
+    def schema_dir(self, dataset: str) -> str:
+        return f"{self.checkpoint('bronze', dataset)}/schema"
+
+    def ingest(self, landing_root: str, datasets: tuple[str, ...] = DATASETS,
+               max_files_per_trigger: int | None = None) -> None:
+        """Ingest the new landing files of each dataset (``<landing_root>/<dataset>``)."""
+        for dataset in datasets:
+            ingest(self.spark, f"{landing_root.rstrip('/')}/{dataset}", self.bronze_root(dataset),
+                   self.checkpoint("bronze", dataset), max_files_per_trigger)
+
+    def bronze(self, dataset: str) -> DataFrame:
+        """Every ingested row of a dataset, in its remembered (widened) schema."""
+        return read_bronze(self.spark, self.bronze_root(dataset), self.schema_dir(dataset))
+
     def ingest_regions(self, regions: DataFrame) -> str:
         """Copy the regions reference table to bronze, replacing earlier copies."""
         return self.publish(regions, "bronze", "regions")
@@ -134,6 +155,25 @@ class Warehouse:
                                 self.current("gold", "DimProducts"))
         self.publish(fact, "gold", "FactOrders")
 
+    # --- whole loads -------------------------------------------------------------------------
+
+    def load(self, landing_root: str, regions_path: str, as_of: datetime | str) -> None:
+        """One warehouse run: ingest new landing files and the regions table, rebuild silver,
+        load both dimensions and the fact. Initial or incremental mode follows from what the
+        root already holds, so a rerun after a stop resumes from disk."""
+        spark = self.spark
+        catalog.ensure_layers(spark)
+        self.reopen()
+        self.ingest(landing_root)
+        self.ingest_regions(spark.read.parquet(regions_path))
+        self.publish_silver_orders(self.bronze("orders"))
+        self.publish_silver_customers(self.bronze("customers"))
+        self.publish_silver_products(self.bronze("products"))
+        self.publish_silver_regions()
+        self.load_dim_customers(self.bronze("customers"), as_of)
+        self.load_dim_products(dimensions.product_stage(self.current("silver", "products")))
+        self.load_fact_orders(self.bronze("orders"))
+
     # --- checks ------------------------------------------------------------------------------
 
     def validate_orders(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -142,3 +182,12 @@ class Warehouse:
                                                parse_timestamp_text("order_date")).cache()
         self.publish(reports.quarantine_rows(flags), "gold", "order_quarantine")
         return reports.order_validation_report(flags, orders)
+
+
+def load_warehouse(spark: SparkSession, landing_root: str, root: str, regions_path: str,
+                   as_of: datetime | str) -> Warehouse:
+    """Load the landing files under ``landing_root`` into the star schema under ``root``."""
+    ensure_utc(spark)
+    warehouse = Warehouse(root, spark)
+    warehouse.load(landing_root, regions_path, as_of)
+    return warehouse
