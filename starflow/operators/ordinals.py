@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from starflow.session import checkpoint_root
 
 _PART = "_sf_part"
+# Largest number of rows a side table may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def _as_col(c: str | Column) -> Column:
@@ -76,6 +78,12 @@ def global_prefix_sums(df: DataFrame, order_by: Sequence[str | Column],
     return out.drop(*drop)
 
 
+def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``limit`` rows (counted, not guessed);
+    beyond that it is joined by a shuffle, which adaptive execution splits when skewed."""
+    return F.broadcast(side) if side.limit(limit + 1).count() <= limit else side
+
+
 def dense_keys(df: DataFrame, key: str, key_name: str = "surrogate_key", start: int | Column = 0,
                num_partitions: int | None = None) -> DataFrame:
     """Number the distinct non-NULL values of ``key`` ``start+1, start+2, ...`` in ascending
@@ -107,7 +115,7 @@ def _relative_to_partition(df: DataFrame, partition_by: Sequence[str],
             .drop(*names)
     starts = df.groupBy(*partition_by).agg(*[F.min(old).alias(f"{old}_start") for old in names])
     joined = df.alias("_l").join(
-        starts.alias("_s"),
+        broadcast_if_small(starts).alias("_s"),
         [F.col(f"_l.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in partition_by], "inner")
     return joined.select(
         *[F.col(f"_l.{c}") for c in df.columns if c not in names],
