@@ -60,3 +60,9 @@ def list_files(spark: SparkSession, uri: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isFile())
+
+
+def delete_own(spark: SparkSession, uri: str) -> None:
+    """Remove a folder this job wrote in the same run (never pass a path from elsewhere)."""
+    fs, path = _path(spark, uri)
+    fs.delete(path, True)

@@ -6,9 +6,11 @@ UPDATE * WHEN NOT MATCHED INSERT * as long as keys are unique on both sides, whi
 ``merge_into`` checks before anything is written. Keys are matched NULL-safely, so a row
 whose key holds a NULL matches the row with the same NULL key instead of being inserted again.
 
-The plan is one anti join of the target against the source keys plus a union, i.e. a shuffle
-of both sides on the key (or a broadcast of the source keys when adaptive execution measures
-them as small). The result is written as a new table version; see ``starflow.sources.catalog``.
+The plan is one full outer join of target and source on the key, i.e. one shuffle of each
+side (or a broadcast when adaptive execution measures a side as small). The result is written as a new table version (see ``starflow.sources.catalog``)
+and checked for repeated keys by reading back only the key columns; a version that fails the
+check is removed before anyone can read it and the target stays as it was. The source plan is
+therefore evaluated once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starflow import fs
 from starflow.sources import catalog
 
 
@@ -41,26 +44,42 @@ def check_unique(df: DataFrame, keys: Sequence[str], side: str) -> None:
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is absent from the source, plus every source row.
 
-    Columns are aligned by name; a column present on one side only is NULL on the other.
+    One full outer join on the keys (NULL-safe) reads each side once; a source row wins where
+    both sides have the key. Columns are aligned by name: the target's columns first, then
+    columns only the source has; a column missing on one side is NULL for that side's rows.
     """
     keys = list(keys)
-    src_keys = source.select(*keys).alias("_s")
-    kept = target.alias("_t").join(
-        src_keys, [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys], "left_anti")
-    return kept.unionByName(source, allowMissingColumns=True)
-
-
-def merge_into(source: DataFrame, name: str, root: str, keys: Sequence[str],
-               check_target: bool = True) -> str:
+    t = target.alias("_t")
+    s = source.withColumn("_sf_src", F.lit(True)).alias("_s")
+    joined = t.join(s, [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys], "full_outer")
+    from_source = F.col("_s._sf_src").isNotNull()
+    columns = [*target.columns, *[c for c in source.columns if c not in target.columns]]
+    out = []
+    for c in columns:
+        if c in target.columns and c in source.columns:
+            value = F.when(from_source, F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}"))
+        elif c in source.columns:
+            value = F.when(from_source, F.col(f"_s.{c}"))
+        else:
+            value = F.when(~from_source, F.col(f"_t.{c}"))
+        out.append(value.alias(c))
+    return joined.select(*out)
+
+
+def merge_into(source: DataFrame, name: str, root: str, keys: Sequence[str]) -> str:
     """Upsert ``source`` into the table ``name`` stored under ``root``; create it when no
-    complete version exists. Duplicate keys fail the job before anything is written, leaving the
-    target unchanged. Returns the path of the published version."""
+    complete version exists. Returns the path of the published version.
+
+    Keys repeated in the source, or in target rows the source does not replace, fail the job
+    with ``DuplicateKeyError`` and leave the target unchanged.
+    """
     spark = source.sparkSession
-    check_unique(source, keys, "merge source")
     current = catalog.latest_version(spark, root)
-    if current is None:
-        return catalog.publish(source, name, root)
-    target = spark.read.parquet(current)
-    if check_target:
-        check_unique(target, keys, "merge target")
-    return catalog.publish(upsert(target, source, keys), name, root)
+    merged = source if current is None else upsert(spark.read.parquet(current), source, keys)
+    path = catalog.write_version(merged, root)
+    sample = duplicate_keys(spark.read.parquet(path).select(*keys), keys).limit(1).collect()
+    if sample:
+        fs.delete_own(spark, path)
+        raise DuplicateKeyError(f"merge into {name} would repeat keys {list(keys)}, e.g. {sample[0].asDict()}")
+    catalog.point_table(spark, name, path)
+    return path

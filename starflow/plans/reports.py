@@ -18,16 +18,12 @@ from starflow.functions.cleaning import month_start
 from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import as_of as history_as_of
 from starflow.operators.history import attribute_changes, value_changes
-from starflow.operators.ordinals import add_value_ranks, row_numbers, value_ranks
+from starflow.operators.ordinals import BROADCAST_ROW_LIMIT, add_value_ranks, row_numbers, value_ranks
 from starflow.plans.dimensions import CUSTOMER_KEY, PRODUCT_KEY, timestamp_literal
 
 RANK_COLUMNS = ["order_id", "source_file", "landed_at", "year", "total_amount"]
 
 
-def _orders_revenue(df: DataFrame) -> list[Column]:
-    return [F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")]
-
-
 # --- star-schema revenue -------------------------------------------------------------------
 
 def _fact_by_key(fact: DataFrame, key: str) -> DataFrame:
@@ -124,8 +120,12 @@ def top_customers_by_revenue(current: DataFrame, k: int = 100) -> DataFrame:
     top = per_customer.orderBy(F.col("revenue").desc()).limit(k).agg(F.min("revenue").alias("cut"))
     cut = top.collect()[0]["cut"]
     kept = per_customer.where(F.col("revenue") >= F.lit(cut)) if cut is not None else per_customer.limit(0)
-    return (add_value_ranks(kept, [], "revenue", rank_name="revenue_rank", dense_name=None)
-            .select("customer_id", "orders", "revenue", "revenue_rank"))
+    if kept.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        # k rows plus the ties at the cut, counted: small enough for one window task.
+        ranked = kept.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.col("revenue").desc())))
+    else:
+        ranked = add_value_ranks(kept, [], "revenue", rank_name="revenue_rank", dense_name=None)
+    return ranked.select("customer_id", "orders", "revenue", F.col("revenue_rank").cast("int"))
 
 
 def customer_cohorts(current: DataFrame) -> DataFrame:
