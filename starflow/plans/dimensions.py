@@ -80,14 +80,17 @@ def incremental_customer_dimension(current: DataFrame, existing: DataFrame,
     return upsert(existing, changes, ["customer_id"]).select(*existing.columns)
 
 
-def load_dim_customers(bronze_customers: DataFrame, root: str, as_of: datetime | str,
+def load_dim_customers(bronze_customers: DataFrame, root: str, as_of: datetime | str | None = None,
                        name: str = "gold.DimCustomers", full_refresh: bool = False) -> str:
     """Load the customer dimension stored under ``root`` and registered as ``name``.
 
     Initial when no complete version exists (or when ``full_refresh`` is asked for), otherwise
-    incremental. Returns the path of the published version.
+    incremental. ``as_of`` is the load time written to the audit columns; it defaults to the
+    current time, read once so that every row of the load carries the same value. Returns the
+    path of the published version.
     """
     spark = bronze_customers.sparkSession
+    as_of = as_of if as_of is not None else datetime.now(timezone.utc)
     current = current_customers(bronze_customers)
     existing_path = None if full_refresh else catalog.latest_version(spark, root)
     if existing_path is None:

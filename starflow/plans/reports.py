@@ -297,6 +297,20 @@ def products_as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
                     "valid_from"))
 
 
+def current_product_versions(history: DataFrame) -> DataFrame:
+    """The current version of every product (the open interval of its history)."""
+    return (history.where(F.col("is_current"))
+            .select("product_id", "product_name", "category", "brand", "price", "discounted_price",
+                    "valid_from"))
+
+
+def revenue_by_year_status(current: DataFrame) -> DataFrame:
+    """Orders, units and revenue per (year, order status) over current orders."""
+    return (current.groupBy("year", "order_status")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("long").alias("units"),
+                 F.sum("total_amount").alias("revenue")))
+
+
 def product_price_changes(history: DataFrame) -> DataFrame:
     """Every price change between consecutive versions of a product."""
     return value_changes(history, "product_id", "valid_from", "price")

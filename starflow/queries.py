@@ -254,6 +254,11 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_price_changes(_history(spark, folder))
 
 
+def product_dimension_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every product, the lookup reports join to."""
+    return reports.current_product_versions(_history(spark, folder))
+
+
 # --- fact ----------------------------------------------------------------------------------
 
 def _initial_star(spark: SparkSession, folder: str) -> Warehouse:
@@ -334,6 +339,11 @@ def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers_by_revenue(_current_orders(spark, folder))
 
 
+def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders, units and revenue per year and order status (refunds, cancellations)."""
+    return reports.revenue_by_year_status(_current_orders(spark, folder))
+
+
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohorts(_current_orders(spark, folder))
 
@@ -361,6 +371,15 @@ def order_validation_report(spark: SparkSession, folder: str) -> DataFrame:
                               _read(spark, folder, PRODUCTS))
 
 
+def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The order rows the validation job quarantines, with the checks each one failed."""
+    wh = _warehouse(spark)
+    wh.validate_orders(_read(spark, folder, ORDERS), _read(spark, folder, CUSTOMERS),
+                       _read(spark, folder, PRODUCTS))
+    quarantined = wh.current("gold", "order_quarantine")
+    return quarantined.withColumn("failed_checks", F.array_join("failed_checks", ","))
+
+
 def _silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     return silver.clean_orders(_read(spark, folder, ORDERS))
 

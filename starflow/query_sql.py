@@ -344,3 +344,28 @@ SELECT o.order_id, o.product_id, o.order_date, h.valid_from AS version_from, h.p
 FROM current_orders o LEFT JOIN history h
   ON o.product_id = h.product_id AND h.valid_from <= o.order_date
  AND (h.valid_to IS NULL OR o.order_date < h.valid_to)"""
+
+CURRENT_PRODUCT_VERSIONS_SQL = f"""WITH {STAGE_CTE}, {HISTORY_CTE}
+SELECT product_id, product_name, category, brand, price, discounted_price, valid_from FROM history
+WHERE valid_to IS NULL"""
+
+REVENUE_BY_YEAR_STATUS_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT year, order_status, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(total_amount) AS revenue
+FROM current_orders GROUP BY ALL"""
+
+QUARANTINED_ORDERS_SQL = f"""WITH flagged AS (
+  SELECT *, list_filter([
+      CASE WHEN order_date IS NULL THEN 'date_null' END,
+      CASE WHEN order_date IS NOT NULL AND ({_PARSED}) IS NULL THEN 'date_unparsed' END,
+      CASE WHEN customer_id IS NULL THEN 'customer_null' END,
+      CASE WHEN product_id IS NULL THEN 'product_null' END,
+      CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN
+        (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL) THEN 'customer_unknown' END,
+      CASE WHEN product_id IS NOT NULL AND product_id NOT IN
+        (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL) THEN 'product_unknown' END,
+      CASE WHEN total_amount IS NULL THEN 'amount_null' END], lambda x: x IS NOT NULL) AS failed_checks
+  FROM shop_orders)
+SELECT order_id, customer_id, product_id, order_date, total_amount, quantity, order_status, channel,
+       coupon_code, source_file, landed_at, array_to_string(failed_checks, ',') AS failed_checks
+FROM flagged WHERE len(failed_checks) > 0"""

@@ -119,15 +119,18 @@ def stage_products(spark: SparkSession, silver_table: str, stage_path: str, chec
 
 def maintain_product_history(spark: SparkSession, stage_path: str, stage_schema: StructType, dim_root: str,
                              checkpoint: str, name: str = "gold.DimProducts",
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None,
+                             view_name: str = "DimProducts_view") -> None:
     """Keep the type-2 product dimension current from the stage table read as a stream.
 
     Each micro-batch recomputes the history of the products it touches from all stage rows of
     those products (not from the dimension: a late version can make an earlier dropped no-op
     significant again) and replaces their rows in a new dimension version. The first batch
-    creates the dimension.
+    creates the dimension. The stage stream is exposed as the session view ``view_name``, an
+    unmaterialised pass-through that the change application reads from.
     """
-    stream = file_stream(spark, stage_path, stage_schema, max_files_per_trigger)
+    file_stream(spark, stage_path, stage_schema, max_files_per_trigger).createOrReplaceTempView(view_name)
+    stream = spark.table(view_name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()

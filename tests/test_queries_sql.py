@@ -54,6 +54,9 @@ CASES = {
     "orders_row_number": (q.orders_row_number, sql.ORDERS_ROW_NUMBER_SQL),
     "orders_rankings": (q.orders_rankings, sql.ORDERS_RANKINGS_SQL),
     "fact_orders_point_in_time": (q.fact_orders_point_in_time, sql.ORDERS_POINT_IN_TIME_SQL),
+    "product_dimension_current": (q.product_dimension_current, sql.CURRENT_PRODUCT_VERSIONS_SQL),
+    "fact_orders_by_status": (q.fact_orders_by_status, sql.REVENUE_BY_YEAR_STATUS_SQL),
+    "order_quarantine": (q.order_quarantine, sql.QUARANTINED_ORDERS_SQL),
 }
 
 # Jobs that build the product history, which refuses two different versions of one product
@@ -61,7 +64,7 @@ CASES = {
 NEEDS_HISTORY = {"dim_products_history", "products_as_of", "product_price_changes", "fact_orders_initial",
                  "fact_orders_incremental", "orphan_fact_orders", "fact_integrity_check",
                  "revenue_by_year_domain", "revenue_by_brand_year", "revenue_by_region_year",
-                 "fact_orders_point_in_time", "dim_customers_full_refresh"}
+                 "fact_orders_point_in_time", "dim_customers_full_refresh", "product_dimension_current"}
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
