@@ -26,7 +26,7 @@ from starflow.functions.cleaning import parse_timestamp_text
 from starflow.plans import dimensions, facts, reports, silver
 from starflow.session import ensure_utc
 from starflow.sources import catalog
-from starflow.streaming.ingest import ingest, read_bronze
+from starflow.streaming.ingest import MAX_FILES_PER_BATCH, ingest, read_bronze
 
 DATASETS = ("orders", "customers", "products")
 TABLES = {
@@ -95,7 +95,7 @@ class Warehouse:
         """Ingest the new landing files of each dataset (``<landing_root>/<dataset>``)."""
         for dataset in datasets:
             ingest(self.spark, f"{landing_root.rstrip('/')}/{dataset}", self.bronze_root(dataset),
-                   self.checkpoint("bronze", dataset), max_files_per_trigger)
+                   self.checkpoint("bronze", dataset), max_files_per_trigger or MAX_FILES_PER_BATCH)
 
     def bronze(self, dataset: str) -> DataFrame:
         """Every ingested row of a dataset, in its remembered (widened) schema."""
@@ -137,6 +137,18 @@ class Warehouse:
         staged = self.current("gold", "DimProducts_stage")
         return self.publish(dimensions.product_history(staged), "gold", "DimProducts")
 
+    def stage_products_stream(self) -> dict[str, int]:
+        """Stream ``silver.products_silver`` through the quality gate into the stage table
+        (``gold.DimProducts_stage``) and return the rows each rule rejected in this run."""
+        from starflow.streaming.incremental import stage_products
+
+        spark = self.spark
+        self.current("silver", "products")
+        return stage_products(spark, self.name("silver", "products"),
+                              f"{self.table_root('gold', 'DimProducts_stage')}/stream",
+                              self.checkpoint("gold", "DimProducts_stage"),
+                              self.name("gold", "DimProducts_stage"))
+
     def load_fact_orders(self, bronze_orders: DataFrame, keys: list[str] | None = None) -> str:
         """Resolve keys of the current orders against the current dimensions and merge."""
         catalog.ensure_layers(bronze_orders.sparkSession)

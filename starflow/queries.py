@@ -233,7 +233,11 @@ def dim_customers_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- product dimension ---------------------------------------------------------------------
 
 def dim_products_stage(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.product_stage(_silver_products(spark, folder))
+    """Silver products read as a stream through the two quality rules into the stage table."""
+    wh = _warehouse(spark)
+    wh.publish_silver_products(_read(spark, folder, PRODUCTS))
+    wh.stage_products_stream()
+    return spark.table("gold.DimProducts_stage")
 
 
 def quality_rule_counts(spark: SparkSession, folder: str) -> DataFrame:

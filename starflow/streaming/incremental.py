@@ -62,8 +62,7 @@ def append_transformed(stream: DataFrame, transform: Callable[[DataFrame], DataF
     if name:
         spark = stream.sparkSession
         catalog.ensure_layers(spark)
-        catalog.register_table(spark, name, sink_path)
-        spark.catalog.refreshTable(name)
+        catalog.point_table(spark, name, sink_path)
     return query
 
 

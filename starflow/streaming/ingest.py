@@ -31,6 +31,9 @@ from starflow.sources import landing
 
 # A column no landing file carries: the discovery stream reads no data column, only file metadata.
 DISCOVERY_SCHEMA = "_sf_file_marker string"
+# Upper bound on the files one micro-batch takes, so a large backfill is drained in bounded
+# batches and the per-batch file list stays small on the driver.
+MAX_FILES_PER_BATCH = 20_000
 _BATCH = re.compile(r"^batch-(\d{9})(?:-[0-9a-f]+)?$")
 
 
@@ -105,7 +108,7 @@ def _write_batch(batch: DataFrame, batch_id: int, bronze: str, schema_dir: str)
 
 
 def ingest(spark: SparkSession, landing_dir: str, bronze: str, checkpoint: str,
-           max_files_per_trigger: int | None = None) -> IngestResult:
+           max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> IngestResult:
     """Ingest every landing file not yet ingested into ``bronze``, then stop.
 
     ``checkpoint`` holds the stream's progress (``<checkpoint>/stream``) and the remembered
