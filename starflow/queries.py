@@ -136,18 +136,26 @@ def python_udf_upper(spark: SparkSession, folder: str) -> DataFrame:
 # --- customer reports ----------------------------------------------------------------------
 
 def customers_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows with a known id per email domain, largest first, counted before de-duplication
+    so every version and copy counts (the NULL domain is its own group)."""
     return reports.customers_by_domain(silver.clean_customers(_read(spark, folder, CUSTOMERS)))
 
 
 def approx_distinct_customers_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per email domain (HyperLogLog++, about 1% error), for dashboards
+    that cannot afford an exact distinct count at scale."""
     return reports.approx_distinct_customers_by_domain(silver.clean_customers(_read(spark, folder, CUSTOMERS)))
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers of the three main email providers, each row tagged with its provider; the
+    comparison is exact, so case or space variants of a domain do not match."""
     return reports.filter_domains(silver.clean_customers(_read(spark, folder, CUSTOMERS)), PROVIDER_DOMAINS)
 
 
 def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attribute change of every customer between consecutive distinct versions, in arrival
+    order, with old and new values as text."""
     return reports.customer_change_log(_read(spark, folder, CUSTOMERS))
 
 
@@ -204,6 +212,8 @@ def merge_composite_key(spark: SparkSession, folder: str) -> DataFrame:
 # --- customer dimension --------------------------------------------------------------------
 
 def dim_customers_initial(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial load of the customer dimension: latest version per customer, keys 1..N in id order,
+    audit times set to the load time; written as gold.DimCustomers."""
     wh = _warehouse(spark)
     wh.load_dim_customers(_read(spark, folder, CUSTOMERS), SECOND_LOAD_AS_OF)
     return spark.table("gold.DimCustomers")
@@ -216,6 +226,8 @@ def _two_customer_loads(spark: SparkSession, folder: str, wh: Warehouse) -> None
 
 
 def dim_customers_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension after a first load (rows landed before the cut) and a second load (all
+    rows): known customers keep key and create_date, new ones get keys after the largest."""
     wh = _warehouse(spark)
     _two_customer_loads(spark, folder, wh)
     return spark.table("gold.DimCustomers")
@@ -241,20 +253,25 @@ def dim_products_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each product quality rule, and rows failing any (those the stage drops)."""
     return rule_failures(_read(spark, folder, PRODUCTS), PRODUCT_RULES)
 
 
 def dim_products_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 product dimension (one row per version, half-open validity) rebuilt from the
+    quality-gated stage and published as gold.DimProducts."""
     wh = _warehouse(spark)
     wh.load_dim_products(dimensions.product_stage(_silver_products(spark, folder)))
     return spark.table("gold.DimProducts")
 
 
 def products_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product as it was at the first-load cut, from the product history."""
     return reports.products_as_of(_history(spark, folder), PRODUCTS_AS_OF)
 
 
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price change between consecutive versions of each product."""
     return reports.product_price_changes(_history(spark, folder))
 
 
@@ -274,11 +291,15 @@ def _initial_star(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def fact_orders_initial(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial order fact: current orders with customer and product keys resolved against the
+    dimensions, written as gold.FactOrders keyed by order id."""
     _initial_star(spark, folder)
     return spark.table("gold.FactOrders")
 
 
 def fact_orders_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact after two loads (before the cut, then everything): corrected orders replaced by
+    order id, keys of customers that arrived late filled in."""
     wh = _warehouse(spark)
     orders, customers = _read(spark, folder, ORDERS), _read(spark, folder, CUSTOMERS)
     products = _silver_products(spark, folder)
@@ -291,15 +312,18 @@ def fact_orders_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orders_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current order with the product version that was valid when it was placed."""
     return reports.orders_point_in_time(_current_orders(spark, folder), _history(spark, folder))
 
 
 def orphan_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders whose customer or product key could not be resolved, with the natural ids."""
     _initial_star(spark, folder)
     return reports.orphan_fact_orders(_current_orders(spark, folder), spark.table("gold.FactOrders"))
 
 
 def fact_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row check that key resolution kept every current order and its amount."""
     _initial_star(spark, folder)
     return reports.fact_integrity_check(_current_orders(spark, folder), spark.table("gold.FactOrders"))
 
@@ -311,11 +335,13 @@ def revenue_by_year_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_brand_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per year and brand of the product's current version."""
     _initial_star(spark, folder)
     return reports.revenue_by_brand_year(spark.table("gold.FactOrders"), spark.table("gold.DimProducts"))
 
 
 def revenue_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per year and customer home region, with the region name."""
     _initial_star(spark, folder)
     return reports.revenue_by_region_year(spark.table("gold.FactOrders"), spark.table("gold.DimCustomers"),
                                           _read(spark, folder, REGIONS))
@@ -324,22 +350,27 @@ def revenue_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
 # --- order reports -------------------------------------------------------------------------
 
 def monthly_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders, units and revenue per calendar month and sales channel."""
     return reports.monthly_revenue_by_channel(_current_orders(spark, folder))
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: current orders, revenue, first and last order, distinct products."""
     return reports.customer_order_summary(_current_orders(spark, folder))
 
 
 def order_amount_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and approximate median, 90th and 99th percentile of order amounts per year."""
     return reports.order_amount_quantiles(_current_orders(spark, folder))
 
 
 def top_orders_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest current orders of each year, every order tied at the cut included."""
     return reports.top_orders_per_year(_current_orders(spark, folder))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred customers with the highest revenue, ties at the cut included."""
     return reports.top_customers_by_revenue(_current_orders(spark, folder))
 
 
@@ -349,18 +380,22 @@ def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers, orders and revenue per (month of first order, order month)."""
     return reports.customer_cohorts(_current_orders(spark, folder))
 
 
 def duplicate_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids delivered more than once, with deliveries and distinct versions."""
     return reports.duplicate_order_report(_read(spark, folder, ORDERS))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day: rows landed, rows landed more than two days after the order, largest lag."""
     return reports.late_arrivals_report(silver.clean_orders(_read(spark, folder, ORDERS)))
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file of each dataset: arrival time, rows, distinct and NULL natural keys."""
     return reports.landing_file_audit({
         "orders": (_read(spark, folder, ORDERS), "order_id"),
         "customers": (_read(spark, folder, CUSTOMERS), "customer_id"),
@@ -389,16 +424,20 @@ def _silver_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver order rows with the dense rank of their amount within the year (``flag``)."""
     return reports.orders_rankings(_silver_orders(spark, folder), ("flag",))
 
 
 def orders_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver order rows with the rank of their amount within the year (``rank_flag``)."""
     return reports.orders_rankings(_silver_orders(spark, folder), ("rank_flag",))
 
 
 def orders_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver order rows numbered by amount within the year, ties broken deterministically."""
     return reports.orders_rankings(_silver_orders(spark, folder), ("row_flag",))
 
 
 def orders_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver order rows with dense rank, rank and row number of their amount within the year."""
     return reports.orders_rankings(_silver_orders(spark, folder))
