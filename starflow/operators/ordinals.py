@@ -47,13 +47,14 @@ def global_prefix_sums(df: DataFrame, order_by: Sequence[str | Column],
     spark = df.sparkSession
     checkpoint_root(spark)
     order = [_as_col(c) for c in order_by]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weight_names = list(weights)
     tmp = {name: f"_sf_w_{i}" for i, name in enumerate(weight_names)}
-    ranged = (df.withColumns({tmp[name]: w.cast("long") for name, w in weights.items()})
-              .repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id()))
+    weighted = df.withColumns({tmp[name]: w.cast("long") for name, w in weights.items()})
+    # Without an explicit count, adaptive execution sizes the range partitions to the data; it
+    # only merges neighbouring ranges, so partition order still follows the sort order.
+    ranged = (weighted.repartitionByRange(num_partitions, *order) if num_partitions
+              else weighted.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order).withColumn(_PART, F.spark_partition_id())
     local = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumns({
         f"{tmp[name]}_before": F.coalesce(F.sum(tmp[name]).over(local), F.lit(0))

@@ -1,10 +1,9 @@
 """Incremental ingestion of landing files into an append-only bronze table.
 
 ``ingest`` runs one Structured Streaming query that discovers landing files not yet ingested
-(a Parquet file source that selects only the ``_metadata`` file columns, so no column data is
-read and small files are packed into few tasks) and, per micro-batch, reads the new files,
-conforms them to the remembered
-schema (see ``starflow.sources.landing``) and appends them to bronze. The query's checkpoint
+(a ``binaryFile`` source that yields one row per file with its path and modification time; the
+file content column is never selected, so it is never read) and, per micro-batch, reads the new
+files, conforms them to the remembered schema (see ``starflow.sources.landing``) and appends them to bronze. The query's checkpoint
 records which files were ingested, so a rerun without new files adds nothing and a stopped run
 resumes where it stopped. ``trigger(availableNow=True)`` drains the available files, then
 stops; the call waits for it before returning.
@@ -22,15 +21,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starflow import fs
 from starflow.session import listing_parallelism, scoped_conf
 from starflow.sources import landing
 
-# A column no landing file carries: the discovery stream reads no data column, only file metadata.
-DISCOVERY_SCHEMA = "_sf_file_marker string"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # Upper bound on the files one micro-batch takes, so a large backfill is drained in bounded
 # batches and the per-batch file list stays small on the driver.
 MAX_FILES_PER_BATCH = 20_000
@@ -47,14 +44,13 @@ class IngestResult:
 
 
 def landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of new Parquet files under ``landing_dir``: one row per landed row, carrying its
-    file's path and modification time (reduce with ``distinct`` per micro-batch)."""
-    reader = (spark.readStream.schema(DISCOVERY_SCHEMA)
+    """Stream of new Parquet files under ``landing_dir``: one row per file (path, modification
+    time). The work per micro-batch grows with the number of files, not of rows."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir).select(F.col("_metadata.file_path").alias("path"),
-                                              F.col("_metadata.file_modification_time").alias("modificationTime"))
+    return reader.load(landing_dir).select("path", "modificationTime")
 
 
 def batch_folders(spark: SparkSession, bronze: str) -> list[str]:
@@ -86,7 +82,7 @@ def read_bronze(spark: SparkSession, bronze: str, schema_dir: str) -> DataFrame:
 
 def _write_batch(batch: DataFrame, batch_id: int, bronze: str, schema_dir: str) -> int:
     spark = batch.sparkSession
-    groups = landing.file_schemas(batch.distinct())
+    groups = landing.file_schemas(batch)
     if not groups:
         return 0
     remembered = landing.load_schema(spark, schema_dir)

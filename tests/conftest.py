@@ -27,7 +27,7 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "starflow-tests", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", "starflow-tests", **{"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
