@@ -66,3 +66,22 @@ def delete_own(spark: SparkSession, uri: str) -> None:
     """Remove a folder this job wrote in the same run (never pass a path from elsewhere)."""
     fs, path = _path(spark, uri)
     fs.delete(path, True)
+
+
+def count_files(spark: SparkSession, uri: str, suffix: str = ".parquet") -> int:
+    """Number of files ending in ``suffix`` under ``uri``, at any depth (0 when it does not
+    exist). Folders whose name starts with '_' or '.' (metadata, temporary output) are skipped."""
+    fs, path = _path(spark, uri)
+    if not fs.exists(path):
+        return 0
+    total, pending = 0, [path]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append(status.getPath())
+            elif name.endswith(suffix):
+                total += 1
+    return total

@@ -44,13 +44,22 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one only when unset."""
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the setting is absent a fresh local folder is used, but only for a single-machine
+    (``local``) session; on a cluster every executor must see the folder, so a missing setting
+    is an error there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starflow-ckpt-"))
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        configured = tempfile.mkdtemp(prefix="starflow-ckpt-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
