@@ -80,7 +80,9 @@ def read_bronze(spark: SparkSession, bronze: str, schema_dir: str) -> DataFrame:
         return spark.read.schema(full).parquet(*folders)
 
 
-def _write_batch(batch: DataFrame, batch_id: int, bronze: str, schema_dir: str) -> int:
+def ingest_files(batch: DataFrame, batch_id: int, bronze: str, schema_dir: str) -> int:
+    """Append the files listed in ``batch`` (path, modificationTime) to bronze as micro-batch
+    ``batch_id``; a repeated call with the same batch id writes nothing. Returns the file count."""
     spark = batch.sparkSession
     groups = landing.file_schemas(batch)
     if not groups:
@@ -114,7 +116,7 @@ def ingest(spark: SparkSession, landing_dir: str, bronze: str, checkpoint: str,
     counts = {"batches": 0, "files": 0}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = _write_batch(batch, batch_id, bronze, schema_dir)
+        files = ingest_files(batch, batch_id, bronze, schema_dir)
         if files:
             counts["batches"] += 1
             counts["files"] += files

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starflow.session import scratch_dir
 from starflow.sources import catalog, landing
 from starflow.streaming import incremental
-from starflow.streaming.ingest import _write_batch, batch_folders, ingest, read_bronze
+from starflow.streaming.ingest import ingest_files, batch_folders, ingest, read_bronze
 
 
 def ts(day: int) -> datetime:
@@ -54,7 +54,7 @@ def test_retried_ingest_batch_writes_nothing_twice(spark):
     land(spark, [(1, "a"), (2, "b")], "id long, v string", f"{root}/landing", "a")
     files = spark.read.format("binaryFile").load(f"{root}/landing/a").select("path", "modificationTime")
     for _ in range(2):
-        _write_batch(files, 0, f"{root}/bronze", f"{root}/ck/schema")
+        ingest_files(files, 0, f"{root}/bronze", f"{root}/ck/schema")
     assert len(batch_folders(spark, f"{root}/bronze")) == 1
     assert read_bronze(spark, f"{root}/bronze", f"{root}/ck/schema").count() == 2
     assert landing.load_schema(spark, f"{root}/ck/schema").fieldNames() == ["id", "v"]
