@@ -265,3 +265,16 @@ def test_expand_counts_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1)], "v string, n long")
     out = sorted(r.v for r in expand_counts(df, "n", chunk=3).collect())
     assert out == ["a"] * 7 + ["c"]
+
+
+def test_hot_key_keeps_exact_results(spark):
+    # One key holds a third of the rows; its latest arrival and its totals must stay exact.
+    hot = [(7, float(i % 13), ts(1 + i % 20), f"f{i % 50:02d}") for i in range(6000)]
+    cold = [(k, 1.0, ts(1), "f00") for k in range(8, 12008)]
+    df = spark.createDataFrame(hot + cold, "k long, v double, landed_at timestamp, source_file string")
+    latest = {r.k: r.v for r in latest_per_key(df, "k").collect()}
+    expected_hot = max(hot, key=lambda r: (r[2], r[3], r[1]))[1]
+    assert latest[7] == expected_hot and len(latest) == 12001
+    ranks = add_value_ranks(df.where(F.col("k") == 7), [], "v", rank_name="r", dense_name="d", num_partitions=4)
+    top = ranks.where(F.col("r") == 1).select("v").distinct().collect()
+    assert top == [(12.0,)] and ranks.agg(F.max("d")).first()[0] == 13
