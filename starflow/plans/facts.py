@@ -51,3 +51,23 @@ def load_fact_orders(bronze_orders: DataFrame, dim_customers: DataFrame, product
     says otherwise; NULL keys match NULL-safely). Duplicate source keys fail the load."""
     fact = build_fact(bronze_orders, dim_customers, product_history)
     return merge_into(fact, name, root, keys or [FACT_KEY])
+
+
+def refresh_unresolved_keys(fact: DataFrame, bronze_orders: DataFrame, dim_customers: DataFrame,
+                            product_history: DataFrame) -> DataFrame | None:
+    """Fact rows whose missing customer or product key can now be resolved, with the keys filled.
+
+    Only orders with a NULL key are looked up again: their current landed row is found with a
+    semi join on the order id, and keys are resolved against the current dimensions. Returns
+    None when no key was missing. The result is meant to be upserted by order id.
+    """
+    missing = fact.where(F.col(CUSTOMER_KEY).isNull() | F.col(PRODUCT_KEY).isNull()).select(FACT_KEY)
+    if not missing.limit(1).collect():
+        return None
+    landed = bronze_orders.join(missing, FACT_KEY, "left_semi")
+    resolved = resolve_keys(current_orders(landed), dim_customers, product_history)
+    stored = fact.select(FACT_KEY, F.col(CUSTOMER_KEY).alias("_sf_c"), F.col(PRODUCT_KEY).alias("_sf_p"))
+    changed = (resolved.join(stored, FACT_KEY)
+               .where(~F.col(CUSTOMER_KEY).eqNullSafe(F.col("_sf_c")) | ~F.col(PRODUCT_KEY).eqNullSafe(F.col("_sf_p")))
+               .drop("_sf_c", "_sf_p"))
+    return changed.select(*fact.columns)

@@ -157,6 +157,29 @@ class Warehouse:
         return facts.load_fact_orders(bronze_orders, dim_c, dim_p, self.table_root("gold", "FactOrders"),
                                       self.name("gold", "FactOrders"), keys)
 
+    def maintain_fact_orders(self, max_files_per_trigger: int | None = None) -> None:
+        """Bring the fact up to date incrementally: stream the bronze order rows that arrived since
+        the last run into it (a stored row is replaced only by a later arrival), then fill keys of
+        orders whose customer or product was unknown and has arrived since. The first run creates
+        the fact from all bronze rows."""
+        from starflow.operators.merge import merge_into
+        from starflow.streaming.incremental import maintain_fact_orders
+
+        spark = self.spark
+        catalog.ensure_layers(spark)
+        dim_c = self.current("gold", "DimCustomers")
+        dim_p = self.current("gold", "DimProducts")
+        maintain_fact_orders(spark, self.bronze_root("orders"), self.schema_dir("orders"), dim_c, dim_p,
+                             self.table_root("gold", "FactOrders"), self.checkpoint("gold", "FactOrders"),
+                             self.name("gold", "FactOrders"), max_files_per_trigger)
+        fact = self.current("gold", "FactOrders")
+        if fact is None:
+            return
+        filled = facts.refresh_unresolved_keys(fact, self.bronze("orders"), dim_c, dim_p)
+        if filled is not None:
+            merge_into(filled, self.name("gold", "FactOrders"), self.table_root("gold", "FactOrders"),
+                       [facts.FACT_KEY])
+
     def full_refresh(self, bronze_customers: DataFrame, bronze_orders: DataFrame,
                      silver_products: DataFrame, as_of: datetime | str) -> None:
         """Rebuild the customer dimension from scratch (new keys, audit times ``as_of``), the
@@ -171,8 +194,9 @@ class Warehouse:
 
     def load(self, landing_root: str, regions_path: str, as_of: datetime | str) -> None:
         """One warehouse run: ingest new landing files and the regions table, rebuild silver,
-        load both dimensions and the fact. Initial or incremental mode follows from what the
-        root already holds, so a rerun after a stop resumes from disk."""
+        load both dimensions, and bring the fact up to date from the order rows that arrived
+        since the last run. Initial or incremental mode follows from what the root already holds,
+        so a rerun after a stop resumes from disk."""
         spark = self.spark
         catalog.ensure_layers(spark)
         self.reopen()
@@ -184,7 +208,7 @@ class Warehouse:
         self.publish_silver_regions()
         self.load_dim_customers(self.bronze("customers"), as_of)
         self.load_dim_products(dimensions.product_stage(self.current("silver", "products")))
-        self.load_fact_orders(self.bronze("orders"))
+        self.maintain_fact_orders()
 
     # --- checks ------------------------------------------------------------------------------
 
