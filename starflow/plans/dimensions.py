@@ -65,18 +65,35 @@ def initial_customer_dimension(current: DataFrame, as_of: datetime | str | Colum
             .withColumns({"create_date": t, "update_date": t}))
 
 
+def lookup_existing(current: DataFrame, existing: DataFrame) -> DataFrame:
+    """``current`` with the stored key and create_date of each customer (NULL when new)."""
+    stored = existing.select("customer_id", F.col(CUSTOMER_KEY).alias("_sf_key"),
+                             F.col("create_date").alias("_sf_created"))
+    return current.join(stored, "customer_id", "left")
+
+
+def split_new_existing(looked_up: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new customers, known customers) of a lookup, split on whether a stored key was found."""
+    return (looked_up.where(F.col("_sf_key").isNull()).drop("_sf_key", "_sf_created"),
+            looked_up.where(F.col("_sf_key").isNotNull()))
+
+
+def max_key(existing: DataFrame) -> int:
+    """Largest stored surrogate key, 0 for an empty dimension (a scalar read by the driver)."""
+    return int(existing.agg(F.coalesce(F.max(CUSTOMER_KEY), F.lit(0)).alias("m")).collect()[0]["m"])
+
+
 def incremental_customer_dimension(current: DataFrame, existing: DataFrame,
                                    as_of: datetime | str | Column) -> DataFrame:
     """The existing dimension after a type-1 load of ``current`` (one row per customer)."""
     t = timestamp_literal(as_of)
-    stored = existing.select("customer_id", CUSTOMER_KEY, "create_date")
-    matched = (current.join(stored, "customer_id", "inner")
+    new, known = split_new_existing(lookup_existing(current, existing))
+    matched = (known.withColumnRenamed("_sf_key", CUSTOMER_KEY)
+               .withColumnRenamed("_sf_created", "create_date")
                .withColumn("update_date", t))
-    new = current.join(stored.select("customer_id"), "customer_id", "left_anti")
-    max_key = existing.agg(F.coalesce(F.max(CUSTOMER_KEY), F.lit(0)).alias("m")).collect()[0]["m"]
-    new_rows = (number_by_key(new, "customer_id", CUSTOMER_KEY, start=int(max_key))
+    new_rows = (number_by_key(new, "customer_id", CUSTOMER_KEY, start=max_key(existing))
                 .withColumns({"create_date": t, "update_date": t}))
-    changes = matched.unionByName(new_rows).select(*existing.columns)
+    changes = matched.select(*existing.columns).unionByName(new_rows.select(*existing.columns))
     return upsert(existing, changes, ["customer_id"]).select(*existing.columns)
 
 

@@ -376,6 +376,12 @@ def window_rankings(df: DataFrame, partition_by: list[str], order_by: list[Colum
     return df.withColumns({k: funcs[k].over(w) for k in kinds})
 
 
+def preview(df: DataFrame, order_by: list[Column], n: int = 2) -> DataFrame:
+    """The first ``n`` rows in a stated order: a sorted limit, so the preview is reproducible
+    (a bare ``limit`` returns arbitrary rows). Plans as a distributed take-ordered."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def latest_orders(orders: DataFrame) -> DataFrame:
     """Latest arrival per order id with all columns unchanged."""
     return latest_per_key(orders, "order_id")

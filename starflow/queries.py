@@ -219,6 +219,13 @@ def dim_customers_initial(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("gold.DimCustomers")
 
 
+def preview_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """The first two rows of a freshly loaded customer dimension by surrogate key, the quick look
+    an operator takes after a load."""
+    dim_customers_initial(spark, folder)
+    return reports.preview(spark.table("gold.DimCustomers"), [F.col("DimCustomerKey")], 2)
+
+
 def _two_customer_loads(spark: SparkSession, folder: str, wh: Warehouse) -> None:
     customers = _read(spark, folder, CUSTOMERS)
     wh.load_dim_customers(_landed_before(customers, FIRST_LOAD_CUT), FIRST_LOAD_CUT)

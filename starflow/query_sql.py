@@ -369,3 +369,8 @@ QUARANTINED_ORDERS_SQL = f"""WITH flagged AS (
 SELECT order_id, customer_id, product_id, order_date, total_amount, quantity, order_status, channel,
        coupon_code, source_file, landed_at, array_to_string(failed_checks, ',') AS failed_checks
 FROM flagged WHERE len(failed_checks) > 0"""
+
+CUSTOMER_DIMENSION_PREVIEW_SQL = f"""WITH {LATEST_CUSTOMERS_CTE}
+SELECT *, row_number() OVER (ORDER BY customer_id) AS DimCustomerKey,
+       {AS_OF_SECOND} AS create_date, {AS_OF_SECOND} AS update_date
+FROM latest_customers ORDER BY customer_id LIMIT 2"""

@@ -57,6 +57,7 @@ CASES = {
     "product_dimension_current": (q.product_dimension_current, sql.CURRENT_PRODUCT_VERSIONS_SQL),
     "fact_orders_by_status": (q.fact_orders_by_status, sql.REVENUE_BY_YEAR_STATUS_SQL),
     "order_quarantine": (q.order_quarantine, sql.QUARANTINED_ORDERS_SQL),
+    "preview_limit": (q.preview_limit, sql.CUSTOMER_DIMENSION_PREVIEW_SQL),
 }
 
 # Jobs that build the product history, which refuses two different versions of one product
