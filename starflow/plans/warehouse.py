@@ -21,6 +21,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starflow import fs
 from starflow.functions.catalog_functions import register_discount_func
 from starflow.functions.cleaning import parse_timestamp_text
 from starflow.plans import dimensions, facts, reports, silver
@@ -81,6 +82,12 @@ class Warehouse:
         """Point every table name at its newest complete version, e.g. in a new session."""
         for (layer, table) in TABLES:
             self.current(layer, table)
+        sink = self.silver_orders_sink()
+        if fs.exists(self.spark, f"{sink}/_spark_metadata"):
+            catalog.point_table(self.spark, self.name("silver", "orders"), sink)
+
+    def silver_orders_sink(self) -> str:
+        return f"{self.table_root('silver', 'orders')}/appended"
 
     # --- bronze and silver ------------------------------------------------------------------
 
@@ -108,6 +115,17 @@ class Warehouse:
     def publish_silver_orders(self, bronze_orders: DataFrame) -> str:
         return self.publish(silver.clean_orders(bronze_orders), "silver", "orders")
 
+    def append_silver_orders(self) -> None:
+        """Clean the bronze order rows that arrived since the last run and append them to
+        ``silver.orders_silver`` (a checkpointed stream into a Parquet sink). The table equals a
+        full rebuild from bronze, while each run only touches the new rows."""
+        from starflow.streaming.incremental import append_transformed, bronze_stream
+
+        spark = self.spark
+        stream = bronze_stream(spark, self.bronze_root("orders"), self.schema_dir("orders"))
+        append_transformed(stream, silver.clean_orders, self.silver_orders_sink(),
+                           self.checkpoint("silver", "orders"), self.name("silver", "orders"))
+
     def publish_silver_customers(self, bronze_customers: DataFrame) -> str:
         return self.publish(silver.clean_customers(bronze_customers), "silver", "customers")
 
@@ -193,16 +211,16 @@ class Warehouse:
     # --- whole loads -------------------------------------------------------------------------
 
     def load(self, landing_root: str, regions_path: str, as_of: datetime | str) -> None:
-        """One warehouse run: ingest new landing files and the regions table, rebuild silver,
-        load both dimensions, and bring the fact up to date from the order rows that arrived
-        since the last run. Initial or incremental mode follows from what the root already holds,
+        """One warehouse run: ingest new landing files and the regions table, append the new order
+        rows to silver and rebuild the other silver tables, load both dimensions, and bring the
+        fact up to date from the order rows that arrived since the last run. Initial or incremental mode follows from what the root already holds,
         so a rerun after a stop resumes from disk."""
         spark = self.spark
         catalog.ensure_layers(spark)
         self.reopen()
         self.ingest(landing_root)
         self.ingest_regions(spark.read.parquet(regions_path))
-        self.publish_silver_orders(self.bronze("orders"))
+        self.append_silver_orders()
         self.publish_silver_customers(self.bronze("customers"))
         self.publish_silver_products(self.bronze("products"))
         self.publish_silver_regions()
