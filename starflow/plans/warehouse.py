@@ -130,8 +130,12 @@ class Warehouse:
         return self.publish(silver.clean_customers(bronze_customers), "silver", "customers")
 
     def publish_silver_products(self, bronze_products: DataFrame) -> str:
-        register_discount_func(bronze_products.sparkSession)
-        return self.publish(silver.clean_products(bronze_products), "silver", "products")
+        """Silver products with ``discounted_price`` from the catalog function
+        ``bronze.discount_func`` (created or replaced first)."""
+        spark = bronze_products.sparkSession
+        catalog.ensure_layers(spark)
+        function = register_discount_func(spark, "bronze")
+        return self.publish(silver.clean_products(bronze_products, function), "silver", "products")
 
     def publish_silver_regions(self) -> str:
         """Silver copy of ``bronze.regions`` (read by name) without the rescue column."""

@@ -54,8 +54,8 @@ def _warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _silver_products(spark: SparkSession, folder: str) -> DataFrame:
-    register_discount_func(spark)
-    return silver.clean_products(_read(spark, folder, PRODUCTS))
+    catalog.ensure_layers(spark)
+    return silver.clean_products(_read(spark, folder, PRODUCTS), register_discount_func(spark, "bronze"))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
