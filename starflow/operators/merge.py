@@ -70,10 +70,13 @@ def merge_into(source: DataFrame, name: str, root: str, keys: Sequence[str]) ->
     """Upsert ``source`` into the table ``name`` stored under ``root``; create it when no
     complete version exists. Returns the path of the published version.
 
-    Keys repeated in the source, or in target rows the source does not replace, fail the job
-    with ``DuplicateKeyError`` and leave the target unchanged.
+    Keys repeated in the source fail the job with ``DuplicateKeyError`` before anything is
+    written (the check reads only the key columns, which Catalyst prunes the source plan down
+    to). Keys repeated in target rows the source does not replace are caught on the written
+    version, which is then removed unpublished. Either way the target stays unchanged.
     """
     spark = source.sparkSession
+    check_unique(source.select(*keys), keys, f"merge source for {name}")
     current = catalog.latest_version(spark, root)
     merged = source if current is None else upsert(spark.read.parquet(current), source, keys)
     path = catalog.write_version(merged, root)

@@ -154,10 +154,14 @@ class Warehouse:
         return path
 
     def load_dim_products(self, stage: DataFrame) -> str:
-        """Publish the stage rows and rebuild the product history from them."""
+        """Publish the stage rows and rebuild the product history from them; the history table is
+        declared (created empty) first, so its name resolves before the first rows land."""
         self.publish(stage, "gold", "DimProducts_stage")
         staged = self.current("gold", "DimProducts_stage")
-        return self.publish(dimensions.product_history(staged), "gold", "DimProducts")
+        history = dimensions.product_history(staged)
+        catalog.declare(self.spark, self.name("gold", "DimProducts"), self.table_root("gold", "DimProducts"),
+                        history.schema)
+        return self.publish(history, "gold", "DimProducts")
 
     def stage_products_stream(self) -> dict[str, int]:
         """Stream ``silver.products_silver`` through the quality gate into the stage table

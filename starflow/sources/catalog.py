@@ -103,6 +103,16 @@ def publish(df: DataFrame, name: str, root: str) -> str:
     return path
 
 
+def declare(spark: SparkSession, name: str, root: str, schema) -> str:
+    """Make sure the table ``name`` exists before data arrives: when no complete version is on
+    disk, publish an empty first version with ``schema``. Returns the current version's path."""
+    path = latest_version(spark, root)
+    if path is not None:
+        point_table(spark, name, path)
+        return path
+    return publish(spark.createDataFrame([], schema), name, root)
+
+
 def attach(spark: SparkSession, name: str, root: str) -> str | None:
     """Point ``name`` at the newest complete version under ``root`` if there is one.
 

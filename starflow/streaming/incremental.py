@@ -130,17 +130,16 @@ def maintain_product_history(spark: SparkSession, stage_path: str, stage_schema:
     """
     file_stream(spark, stage_path, stage_schema, max_files_per_trigger).createOrReplaceTempView(view_name)
     stream = spark.table(view_name)
+    empty_history = dimensions.product_history(spark.createDataFrame([], stage_schema))
+    catalog.ensure_layers(spark)
+    catalog.declare(spark, name, dim_root, empty_history.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
         stage = spark.read.schema(stage_schema).parquet(stage_path)
         rows = stage.join(touched, "product_id", "left_semi")
         recomputed = dimensions.product_history(rows)
-        current = catalog.latest_version(spark, dim_root)
-        if current is None:
-            catalog.publish(recomputed, name, dim_root)
-            return
-        dim = spark.read.parquet(current)
+        dim = spark.read.parquet(catalog.latest_version(spark, dim_root))
         kept = dim.join(touched, "product_id", "left_anti")
         catalog.publish(kept.unionByName(recomputed), name, dim_root)
 
