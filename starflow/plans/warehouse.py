@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starflow import fs
 from starflow.functions.catalog_functions import register_discount_func
 from starflow.functions.cleaning import parse_timestamp_text
+from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
 from starflow.plans import dimensions, facts, reports, silver
 from starflow.session import ensure_utc
 from starflow.sources import catalog
@@ -50,6 +51,7 @@ class Warehouse:
 
     root: str
     session: SparkSession | None = field(default=None, repr=False)
+    quality_metrics: dict[str, int] = field(default_factory=dict, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -163,6 +165,13 @@ class Warehouse:
                         history.schema)
         return self.publish(history, "gold", "DimProducts")
 
+    def gate_and_load_products(self, silver_products: DataFrame) -> dict[str, int]:
+        """Quality-gate silver products into the stage, rebuild the product history, and return
+        how many rows each rule rejected (observed while the stage is written, no extra pass)."""
+        observed, observation = observe_rule_failures(silver_products, PRODUCT_RULES, "product_rules")
+        self.load_dim_products(expect_all_or_drop(observed, PRODUCT_RULES))
+        return {key: int(value) for key, value in observation.get.items()}
+
     def stage_products_stream(self) -> dict[str, int]:
         """Stream ``silver.products_silver`` through the quality gate into the stage table
         (``gold.DimProducts_stage``) and return the rows each rule rejected in this run."""
@@ -233,7 +242,7 @@ class Warehouse:
         self.publish_silver_products(self.bronze("products"))
         self.publish_silver_regions()
         self.load_dim_customers(self.bronze("customers"), as_of)
-        self.load_dim_products(dimensions.product_stage(self.current("silver", "products")))
+        self.quality_metrics = self.gate_and_load_products(self.current("silver", "products"))
         self.maintain_fact_orders()
 
     # --- checks ------------------------------------------------------------------------------
