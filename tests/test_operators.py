@@ -165,6 +165,7 @@ def test_merge_rejects_duplicate_source_keys_and_keeps_target(spark):
     merge_into(spark.createDataFrame([(1, "a")], "k long, v string"), name, root, ["k"])
     with pytest.raises(DuplicateKeyError):
         merge_into(spark.createDataFrame([(2, "x"), (2, "y")], "k long, v string"), name, root, ["k"])
+    assert len(catalog.versions(spark, root)) == 1
     assert spark.read.parquet(catalog.latest_version(spark, root)).collect() == [(1, "a")]
     merge_into(spark.createDataFrame([(1, "b"), (3, "c")], "k long, v string"), name, root, ["k"])
     again = catalog.latest_version(spark, root)
