@@ -81,9 +81,12 @@ def attribute_changes(rows: DataFrame, key: str, order: Sequence[Column], tracke
     column_name, old_value, new_value (values as text).
 
     A row equal to its predecessor produces nothing, so comparing with the previous row equals
-    comparing with the previous row that was kept.
+    comparing with the previous row that was kept. Exact copies of a row are therefore dropped
+    first, with a partial aggregate before the shuffle, so a large group of copies never reaches
+    the per-key window as more than one row.
     """
     tracked = list(tracked)
+    rows = rows.distinct()
     w = Window.partitionBy(key).orderBy(*order)
     values = F.struct(*[F.col(c).cast("string").alias(c) for c in tracked])
     with_prev = rows.select(key, changed_at, values.alias("_sf_new"),
