@@ -17,6 +17,7 @@ Every replaced or merged table is published as a new complete version (see
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,12 +85,13 @@ class Warehouse:
         """Point every table name at its newest complete version, e.g. in a new session."""
         for (layer, table) in TABLES:
             self.current(layer, table)
-        sink = self.silver_orders_sink()
-        if fs.exists(self.spark, f"{sink}/_spark_metadata"):
-            catalog.point_table(self.spark, self.name("silver", "orders"), sink)
+        for dataset in DATASETS:
+            sink = self.silver_sink(dataset)
+            if fs.exists(self.spark, f"{sink}/_spark_metadata"):
+                catalog.point_table(self.spark, self.name("silver", dataset), sink)
 
-    def silver_orders_sink(self) -> str:
-        return f"{self.table_root('silver', 'orders')}/appended"
+    def silver_sink(self, dataset: str) -> str:
+        return f"{self.table_root('silver', dataset)}/appended"
 
     # --- bronze and silver ------------------------------------------------------------------
 
@@ -117,16 +119,21 @@ class Warehouse:
     def publish_silver_orders(self, bronze_orders: DataFrame) -> str:
         return self.publish(silver.clean_orders(bronze_orders), "silver", "orders")
 
-    def append_silver_orders(self) -> None:
-        """Clean the bronze order rows that arrived since the last run and append them to
-        ``silver.orders_silver`` (a checkpointed stream into a Parquet sink). The table equals a
-        full rebuild from bronze, while each run only touches the new rows."""
+    def append_silver(self, dataset: str) -> None:
+        """Clean the bronze rows of ``dataset`` that arrived since the last run and append them to
+        its silver table (a checkpointed stream into a Parquet sink). The table equals a full
+        rebuild from bronze, while each run only touches the new rows."""
         from starflow.streaming.incremental import append_transformed, bronze_stream
 
         spark = self.spark
-        stream = bronze_stream(spark, self.bronze_root("orders"), self.schema_dir("orders"))
-        append_transformed(stream, silver.clean_orders, self.silver_orders_sink(),
-                           self.checkpoint("silver", "orders"), self.name("silver", "orders"))
+        catalog.ensure_layers(spark)
+        if dataset == "products":
+            transform = partial(silver.clean_products, discount_function=register_discount_func(spark, "bronze"))
+        else:
+            transform = {"orders": silver.clean_orders, "customers": silver.clean_customers}[dataset]
+        stream = bronze_stream(spark, self.bronze_root(dataset), self.schema_dir(dataset))
+        append_transformed(stream, transform, self.silver_sink(dataset),
+                           self.checkpoint("silver", dataset), self.name("silver", dataset))
 
     def publish_silver_customers(self, bronze_customers: DataFrame) -> str:
         return self.publish(silver.clean_customers(bronze_customers), "silver", "customers")
@@ -228,8 +235,8 @@ class Warehouse:
     # --- whole loads -------------------------------------------------------------------------
 
     def load(self, landing_root: str, regions_path: str, as_of: datetime | str) -> None:
-        """One warehouse run: ingest new landing files and the regions table, append the new order
-        rows to silver and rebuild the other silver tables, load both dimensions, and bring the
+        """One warehouse run: ingest new landing files and the regions table, append the new rows
+        of each dataset to silver (regions is copied whole), load both dimensions, and bring the
         fact up to date from the order rows that arrived since the last run. Initial or incremental mode follows from what the root already holds,
         so a rerun after a stop resumes from disk."""
         spark = self.spark
@@ -237,12 +244,11 @@ class Warehouse:
         self.reopen()
         self.ingest(landing_root)
         self.ingest_regions(spark.read.parquet(regions_path))
-        self.append_silver_orders()
-        self.publish_silver_customers(self.bronze("customers"))
-        self.publish_silver_products(self.bronze("products"))
+        for dataset in DATASETS:
+            self.append_silver(dataset)
         self.publish_silver_regions()
         self.load_dim_customers(self.bronze("customers"), as_of)
-        self.quality_metrics = self.gate_and_load_products(self.current("silver", "products"))
+        self.quality_metrics = self.gate_and_load_products(spark.table(self.name("silver", "products")))
         self.maintain_fact_orders()
 
     # --- checks ------------------------------------------------------------------------------
