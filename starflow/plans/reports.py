@@ -234,16 +234,11 @@ ROW_CHECKS = ["date_null", "date_unparsed", "customer_null", "product_null", "cu
               "product_unknown", "amount_null"]
 
 
-def order_validation_report(flags: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rows failing each check; ``repeated_row`` is rows minus distinct rows."""
-    counts = flags.agg(*[F.count_if(c).alias(c) for c in ROW_CHECKS])
-    stack = ", ".join(f"'{n}', `{n}`" for n in ROW_CHECKS)
-    per_check = counts.select(F.expr(f"stack({len(ROW_CHECKS)}, {stack}) AS (check_name, failing_rows)"))
-    repeats = (orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_sf_n"))
-               .agg(F.lit("repeated_row").alias("check_name"),
-                    F.coalesce(F.sum(F.col("_sf_n") - 1), F.lit(0)).alias("failing_rows")))
-    return (per_check.unionByName(repeats)
-            .select("check_name", F.col("failing_rows").cast("long")))
+def repeated_rows(orders: DataFrame) -> int:
+    """Rows that equal an earlier row in every column: row count minus distinct row count."""
+    total = (orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_sf_n"))
+             .agg(F.coalesce(F.sum(F.col("_sf_n") - 1), F.lit(0)).alias("r")).collect()[0]["r"])
+    return int(total)
 
 
 def quarantine_rows(flags: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ Every replaced or merged table is published as a new complete version (see
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import partial
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starflow import fs
 from starflow.functions.catalog_functions import register_discount_func
@@ -254,11 +255,20 @@ class Warehouse:
     # --- checks ------------------------------------------------------------------------------
 
     def validate_orders(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-        """Count order rows failing each check and write the failing rows to quarantine."""
-        flags = reports.order_validation_flags(orders, customers, products,
-                                               parse_timestamp_text("order_date")).cache()
-        self.publish(reports.quarantine_rows(flags), "gold", "order_quarantine")
-        return reports.order_validation_report(flags, orders)
+        """Count order rows failing each check and write the failing rows to quarantine.
+
+        The per-check counts are observed while the quarantine table is written, so the orders
+        are flagged and scanned once; only the repeated-row count needs its own aggregate.
+        """
+        spark = orders.sparkSession
+        flags = reports.order_validation_flags(orders, customers, products, parse_timestamp_text("order_date"))
+        observation = Observation("order_checks")
+        observed = flags.observe(observation, *[F.count_if(c).alias(c) for c in reports.ROW_CHECKS])
+        self.publish(reports.quarantine_rows(observed), "gold", "order_quarantine")
+        counts = observation.get
+        rows = [(name, int(counts[name])) for name in reports.ROW_CHECKS]
+        rows.append(("repeated_row", reports.repeated_rows(orders)))
+        return spark.createDataFrame(rows, "check_name string, failing_rows long")
 
 
 def load_warehouse(spark: SparkSession, landing_root: str, root: str, regions_path: str,
