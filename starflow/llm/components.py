@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.session import checkpoint_root
+from starflow.llm.tables import stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,8 +17,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     the longest chain. Links stay distributed; a node with very many links is only ever joined to
     its own single minimum, which adaptive execution can split.
     """
-    checkpoint_root(links.sparkSession)
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct().checkpoint()
+    edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -27,7 +26,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = edges.join(lowest, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = edges.select("e.*").where("u <> v").distinct().checkpoint()
+        edges = stored(edges.select("e.*").where("u <> v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

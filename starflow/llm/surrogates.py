@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starflow.llm.tables import stored
 from starflow.session import checkpoint_root
 
 _WORD = r"[\p{L}\p{N}._%+-]"
@@ -122,10 +123,10 @@ def assign(entities: DataFrame, key: str, max_draws: int = 30) -> DataFrame:
     real = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
     rows = entities.select("kind", "entity", F.lit(0).alias("draw"))
     for _ in range(max_draws):
-        rows = rows.withColumn("surrogate", _candidate(key)).checkpoint()
+        rows = stored(rows.withColumn("surrogate", _candidate(key)))
         first = rows.groupBy("kind", "surrogate").agg(F.min(F.struct("draw", "entity")).alias("first"), F.count("*").alias("n"))
-        taken = first.join(real, ["kind", "surrogate"], "left").where("n > 1 OR real").select(
-            "kind", "surrogate", F.when(F.col("real"), F.lit(None)).otherwise(F.col("first.entity")).alias("keeper")).checkpoint()
+        taken = stored(first.join(real, ["kind", "surrogate"], "left").where("n > 1 OR real").select(
+            "kind", "surrogate", F.when(F.col("real"), F.lit(None)).otherwise(F.col("first.entity")).alias("keeper")))
         if taken.isEmpty():
             return rows.select("kind", "entity", "surrogate")
         again = F.col("hit") & (F.col("keeper").isNull() | (F.col("keeper") != F.col("entity")))
@@ -172,7 +173,6 @@ def pseudonymise(docs: DataFrame, text: str, key: str, count: str | None = None)
     replaced = F.transform(F.transform(found, typed), lambda m: F.element_at("_map", F.concat_ws("\x1f", m["kind"], m["mention"])))
     joined = F.array_join(F.flatten(F.zip_with(gaps, replaced, lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
     rows = docs.select(*[F.col(f"`{c}`") for c in kept])
-    changed = rows.where(has).select(F.struct("*").alias("_row"), F.sha2(whole, 256).alias("_text"), gaps.alias("_gaps"))
     changed = rows.where(has).withColumn("_text", F.sha2(whole, 256)).join(of_text, "_text").select(
         *[joined.alias(c) if c == text else F.col(f"`{c}`") for c in kept], *[F.size(found).alias(c) for c in added])
     return rows.where(~has).select("*", *[F.lit(0).alias(c) for c in added]).unionByName(changed)
