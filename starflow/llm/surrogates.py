@@ -17,23 +17,25 @@ from starflow.session import checkpoint_root
 
 _WORD = r"[\p{L}\p{N}._%+-]"
 _TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Господин"}
-_NAME = r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?"
-#: Types and their patterns, the first match wins. Look-behinds start each only at a boundary, so
-#: long runs of one kind of character are read once.
+_NAMES = r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?"
+_LABEL = r"""(?:password|passwd|token|secret|api_key)\s?[=:]\s?["']?"""
+#: What a mention may begin with that is no part of the entity.
+_LEAD = rf"(?:{_LABEL}|(?:{_TITLES['f']}|{_TITLES['m']})\.? )"
+#: Mentions by type; the first match wins.
 PATTERNS = {
-    "email": rf"(?<!{_WORD}){_WORD}{{1,128}}@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}})+",
-    "secret": r"""(?<=(?:password|passwd|token|secret|api_key)\s?[=:]\s?["']?)[A-Za-z0-9+/_-]{6,256}"""
-              r"|(?<![A-Za-z0-9])AKIA[A-Z0-9]{12,20}(?![A-Za-z0-9])|(?<![A-Za-z0-9])(?=[a-f]{0,40}[0-9])(?=[0-9]{0,40}[a-f])[0-9a-f]{32,128}(?![A-Za-z0-9])",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
-             r"|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
-    "number": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "name_f": rf"(?<=(?<!\p{{L}})(?:{_TITLES['f']})\.? ){_NAME}",
-    "name_m": rf"(?<=(?<!\p{{L}})(?:{_TITLES['m']})\.? ){_NAME}",
+    "name": rf"(?:{_TITLES['f']}|{_TITLES['m']})\.? {_NAMES}",
+    "secret": rf"{_LABEL}[A-Za-z0-9+/_-]{{6,256}}|AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
+              r"|(?=[a-f]{0,40}[0-9])(?=[0-9]{0,40}[a-f])[0-9a-f]{32,128}(?![A-Za-z0-9])",
+    "email": rf"{_WORD}{{1,128}}+@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}})+",
+    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "ip": r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
+    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
+             r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+    "number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
+    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Mentions begin where no letter or digit stands before them, so the rest is tried there alone.
+ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 #: First names by gender and script, and syllables of which last names are made.
 FIRST_NAMES = {("f", False): "Anna Clara Elena Emma Ida Julia Laura Maria Nora Olivia Rosa Sofia".split(),
                ("m", False): "Adam Daniel Emil Felix Hugo Jonas Leo Martin Oscar Paul Simon Victor".split(),
@@ -44,10 +46,19 @@ SYLLABLES = {False: "ba den fol gar hul kem lin mor nas pel ric sten tav vor wil
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def may_hold_entity(text: Column) -> Column:
+    """A quick test that every text with an entity passes."""
+    found = text.rlike("[0-9@=:]")
+    for title in "Mr", "Ms", "Miss", "Frau", "Madame", "Herr", "Monsieur", "Señor", "Госпо":
+        found = found | text.contains(title)
+    return found
+
+
 def type_of(mention: Column) -> Column:
     """The entity type of a matched piece of text, by its own form."""
     m = mention
-    return (F.when(m.contains("@"), "email").when(m.rlike(r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"), "ip")
+    return (F.when(m.rlike(rf"\A(?:{_TITLES['f']})\.? "), "name_f").when(m.rlike(rf"\A(?:{_TITLES['m']})\.? "), "name_m")
+            .when(m.rlike(rf"\A{_LABEL}"), "secret").when(m.contains("@"), "email").when(m.rlike(r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"), "ip")
             .when(m.rlike(r"\A[+(]"), "phone").when(m.rlike(r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"), "number")
             .when(m.rlike(r"\A[0-9](?:[ -]?[0-9]){12,18}\z"), "card")
             .when(m.rlike(r"\A[A-Z]{2}[0-9]{2}[ A-Z0-9]+\z") & ~m.startswith("AKIA"), "iban").otherwise("secret"))
@@ -154,23 +165,16 @@ def pseudonymise(docs: DataFrame, text: str, key: str, count: str | None = None)
     checkpoint_root(docs.sparkSession)
     kept, added = [c for c in docs.columns if c != count], [count] if count else []
     whole = F.col(text)
-    has = F.coalesce(whole.rlike(ANY), F.lit(False))
-    titled = {g: rf"(?<!\p{{L}})(?:{t})\.? \z" for g, t in _TITLES.items()}
+    has = F.coalesce(may_hold_entity(whole) & whole.rlike(ANY), F.lit(False))
     gaps, found = F.split(whole, ANY, -1), F.regexp_extract_all(whole, F.lit(ANY), 0)
-
-    def typed(mention: Column, i: Column) -> Column:
-        before = F.substring(F.get(gaps, i), -12, 12)
-        kind = F.when(mention.rlike(rf"\A{_NAME}\z") & before.rlike(titled["f"]), "name_f").when(
-            mention.rlike(rf"\A{_NAME}\z") & before.rlike(titled["m"]), "name_m").otherwise(type_of(mention))
-        return F.struct(kind.alias("kind"), mention.alias("mention"))
-
-    marked = docs.where(has).select(F.sha2(whole, 256).alias("_text"), F.transform(found, typed).alias("m"))
-    mentions = marked.select("_text", F.explode(F.array_distinct("m")).alias("m")).distinct().select(
-        "_text", "m.kind", "m.mention", content_of(F.col("m.kind"), F.col("m.mention")).alias("entity")).checkpoint()
+    mentions = docs.where(has).select(F.sha2(whole, 256).alias("_text"), F.explode(F.array_distinct(found)).alias("mention"))
+    lead = F.regexp_extract("mention", rf"\A{_LEAD}", 0)
+    mentions = mentions.distinct().select("_text", "mention", type_of(F.col("mention")).alias("kind"), lead.alias("lead")).withColumn(
+        "own", F.expr("substring(mention, length(lead) + 1)")).withColumn("entity", content_of(F.col("kind"), F.col("own"))).checkpoint()
     surrogates = assign(mentions.select("kind", "entity").distinct(), key)
     of_text = mentions.join(surrogates, ["kind", "entity"]).groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.concat_ws("\x1f", "kind", "mention"), laid_out(F.col("kind"), F.col("mention"), F.col("surrogate"))))).alias("_map"))
-    replaced = F.transform(F.transform(found, typed), lambda m: F.element_at("_map", F.concat_ws("\x1f", m["kind"], m["mention"])))
+        "mention", F.concat("lead", laid_out(F.col("kind"), F.col("own"), F.col("surrogate")))))).alias("_map"))
+    replaced = F.transform(found, lambda m: F.element_at("_map", m))
     joined = F.array_join(F.flatten(F.zip_with(gaps, replaced, lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
     rows = docs.select(*[F.col(f"`{c}`") for c in kept])
     changed = rows.where(has).withColumn("_text", F.sha2(whole, 256)).join(of_text, "_text").select(
