@@ -29,8 +29,8 @@ COMMON_WORDS = 1 << 17
 COMMON_GRAMS = 1 << 20
 #: Text bytes scored or counted in one step, and distinct keys a counting task holds before it
 #: passes them on.
-STEP_BYTES = 8_000_000
-HELD_KEYS = 6_000_000
+STEP_BYTES = 4_000_000
+HELD_KEYS = 3_000_000
 
 
 def grams(data: np.ndarray, depth: int = DEPTH) -> np.ndarray:
