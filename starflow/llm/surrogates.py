@@ -49,8 +49,8 @@ _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHI
 def may_hold_entity(text: Column) -> Column:
     """A quick test that every text with an entity passes."""
     found = text.rlike("[0-9@=:]")
-    for title in "Mr", "Ms", "Miss", "Frau", "Madame", "Herr", "Monsieur", "Señor", "Госпо":
-        found = found | text.contains(title)
+    for start in "AKIA", "Mr", "Ms", "Miss", "Frau", "Madame", "Herr", "Monsieur", "Señor", "Госпо":
+        found = found | text.contains(start)
     return found
 
 
