@@ -27,9 +27,9 @@ MAX_CONTEXTS = 1 << 21
 #: Words that tasks receive with their counts: those with at least 1/COMMON_WORDS of all tokens.
 COMMON_WORDS = 1 << 17
 COMMON_GRAMS = 1 << 20
-#: Text bytes scored or counted in one step, and distinct keys a counting task holds before it
+#: Text bytes counted and scored in one step, and distinct keys a counting task holds before it
 #: passes them on.
-STEP_BYTES = 4_000_000
+COUNT_BYTES, SCORE_BYTES = 2_000_000, 1_000_000
 HELD_KEYS = 3_000_000
 
 
@@ -86,7 +86,7 @@ def _count_keys(batches):
                                           ["kind", "key", "n"])
 
     for batch in batches:
-        for part in steps(byte_values(batch.column(0)), STEP_BYTES):
+        for part in steps(byte_values(batch.column(0)), COUNT_BYTES):
             data = stream(part)
             start, end, _ = words(data)
             for kind, keys in ((0, grams(data)), (1, SpanHashes(data)(start, end).view(np.int64))):
@@ -244,7 +244,7 @@ def score(text: Column, model: LanguageModel) -> Column:
     @arrow_udf(RESULT)
     def of_texts(texts: pa.Array) -> pa.Array:
         model, columns = shared.value, [[np.empty(0)], [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)], []]
-        for part in steps(byte_values(texts), STEP_BYTES):
+        for part in steps(byte_values(texts), SCORE_BYTES):
             data, n = stream(part), len(part)
             sums = model.text_log10(data)
             start, end, owner = words(data)

@@ -54,7 +54,7 @@ def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start[real], closed[real], text[real]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to ``size`` of the hash base and of its inverse, modulo 2**64."""
     def upto(base: int) -> np.ndarray:
@@ -69,7 +69,7 @@ class SpanHashes:
     """64-bit hashes of any spans of a stream: equal bytes have equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        weights, self._shift = _powers(1 << max(len(data), 1).bit_length())
+        weights, self._shift = _powers(max(1 << 20, 1 << max(len(data), 1).bit_length()))
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weights[: len(data)], out=self._sums[1:])
 
