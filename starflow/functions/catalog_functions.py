@@ -1,18 +1,12 @@
 """Functions published in the catalog for SQL callers.
 
-``discount_func`` is a SQL function: Catalyst inlines its body, so calls cost the same as the
-arithmetic itself. ``upper_func`` is the Python-callable upper-casing function; it is an
-Arrow-batched pandas UDF because Python's ``str.upper`` applies the full Unicode case
-mapping ('ß' becomes 'SS'), which is the behaviour callers of the function rely on. Jobs that
-only need upper-casing inside the JVM use :func:`upper_builtin` instead.
+Both are SQL functions: Catalyst inlines their bodies, so a call costs the same as the built-in
+expression itself.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import SparkSession
 
 # Share of the list price charged after the catalog discount.
 DISCOUNT_FACTOR = "0.90"
@@ -33,22 +27,7 @@ def register_discount_func(spark: SparkSession, schema: str | None = None) -> st
     return name
 
 
-def make_upper_func():
-    """The Arrow-batched upper-casing UDF. Built inside a function so that its code travels to
-    the Python workers with it, whether or not the package is installed there."""
-
-    def upper(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: v.upper() if isinstance(v, str) else None)
-
-    return F.pandas_udf(upper, StringType())
-
-
 def register_upper_func(spark: SparkSession) -> str:
-    """Register ``upper_func(STRING) RETURNS STRING`` for SQL; NULL in gives NULL out."""
-    spark.udf.register("upper_func", make_upper_func())
+    """Create (or replace) ``upper_func(STRING) RETURNS STRING``; NULL in gives NULL out."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION upper_func(p STRING) RETURNS STRING RETURN upper(p)")
     return "upper_func"
-
-
-def upper_builtin(c: str | Column) -> Column:
-    """JVM-side upper-casing for hot paths where the full Unicode mapping is not required."""
-    return F.upper(F.col(c) if isinstance(c, str) else c)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # Accepted order-date text, after trimming: a calendar date yyyy-MM-dd, optionally followed by
 # a space or 'T' and a time HH:mm:ss with an optional fraction, optionally followed by 'Z' or a
 # +HH:mm / -HH:mm offset. Anything else is not a date.
-ORDER_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+ORDER_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -19,10 +19,10 @@ def _col(c: str | Column) -> Column:
 def parse_timestamp_text(c: str | Column) -> Column:
     """Text to a TIMESTAMP instant, or NULL when the text is not a valid date/time.
 
-    The text is trimmed and must match ``ORDER_DATE_PATTERN``; impossible calendar values
-    (e.g. 2023-02-30) give NULL. Text without a zone is read in the session zone (UTC).
+    White space around the text is ignored and it must match ``ORDER_DATE_PATTERN``; impossible calendar values
+    (e.g. 2023-02-30) give NULL. A fraction is cut to microseconds. Text without a zone is read in the session zone (UTC).
     """
-    text = F.trim(_col(c))
+    text = F.regexp_replace(F.regexp_replace(_col(c), r"^\s+|\s+$", ""), r"(\.\d{6})\d+", "$1")
     return F.when(text.rlike(ORDER_DATE_PATTERN), text.try_cast("timestamp"))
 
 

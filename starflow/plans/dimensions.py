@@ -85,7 +85,8 @@ def max_key(existing: DataFrame) -> int:
 
 def incremental_customer_dimension(current: DataFrame, existing: DataFrame,
                                    as_of: datetime | str | Column) -> DataFrame:
-    """The existing dimension after a type-1 load of ``current`` (one row per customer)."""
+    """The existing dimension after a type-1 load of ``current`` (one row per customer). Columns
+    that only ``current`` has are added at the end."""
     t = timestamp_literal(as_of)
     new, known = split_new_existing(lookup_existing(current, existing))
     matched = (known.withColumnRenamed("_sf_key", CUSTOMER_KEY)
@@ -93,8 +94,7 @@ def incremental_customer_dimension(current: DataFrame, existing: DataFrame,
                .withColumn("update_date", t))
     new_rows = (number_by_key(new, "customer_id", CUSTOMER_KEY, start=max_key(existing))
                 .withColumns({"create_date": t, "update_date": t}))
-    changes = matched.select(*existing.columns).unionByName(new_rows.select(*existing.columns))
-    return upsert(existing, changes, ["customer_id"]).select(*existing.columns)
+    return upsert(existing, matched.unionByName(new_rows), ["customer_id"])
 
 
 def load_dim_customers(bronze_customers: DataFrame, root: str, as_of: datetime | str | None = None,

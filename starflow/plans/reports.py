@@ -18,7 +18,7 @@ from starflow.functions.cleaning import month_start
 from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import as_of as history_as_of
 from starflow.operators.history import attribute_changes, value_changes
-from starflow.operators.ordinals import BROADCAST_ROW_LIMIT, add_value_ranks, row_numbers, value_ranks
+from starflow.operators.ordinals import add_value_ranks, row_numbers
 from starflow.plans.dimensions import CUSTOMER_KEY, PRODUCT_KEY, timestamp_literal
 
 RANK_COLUMNS = ["order_id", "source_file", "landed_at", "year", "total_amount"]
@@ -98,34 +98,30 @@ def order_amount_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def top_orders_per_year(current: DataFrame, k: int = 10) -> DataFrame:
-    """Orders ranked at most ``k`` by amount within their year, ties at the cut kept."""
-    eligible = current.where(F.col("year").isNotNull() & F.col("total_amount").isNotNull())
-    ranks = (value_ranks(eligible, ["year"], "total_amount", rank_name="amount_rank", dense_name=None)
-             .where(F.col("amount_rank") <= k).drop("_sf_rows"))
-    return (eligible.join(ranks, ["year", "total_amount"], "inner")
-            .select("year", "order_id", "total_amount", "amount_rank"))
+    """Orders ranked at most ``k`` by amount within their year, ties at the cut kept.
+
+    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default) every task
+    passes on its own top ``k`` only; a larger one brings a year's orders together.
+    """
+    amount_rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("total_amount").desc()))
+    return (current.where(F.col("year").isNotNull() & F.col("total_amount").isNotNull())
+            .select("year", "order_id", "total_amount", amount_rank.alias("amount_rank"))
+            .where(F.col("amount_rank") <= k))
 
 
 def top_customers_by_revenue(current: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` customers with the highest revenue (rounded to cents), ties at the cut kept.
 
-    The cut value comes from a distributed top-k (``orderBy().limit()`` plans as a per-partition
-    take-ordered); every customer at or above it is kept, so ties are never dropped.
+    As in ``top_orders_per_year``, every task passes on its own top ``k`` for ``k`` up to 1,000.
     """
     per_customer = (current.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("orders"),
                          F.round(F.sum("total_amount"), 2).alias("revenue"))
                     .where(F.col("revenue").isNotNull()))
-    top = per_customer.orderBy(F.col("revenue").desc()).limit(k).agg(F.min("revenue").alias("cut"))
-    cut = top.collect()[0]["cut"]
-    kept = per_customer.where(F.col("revenue") >= F.lit(cut)) if cut is not None else per_customer.limit(0)
-    if kept.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        # k rows plus the ties at the cut, counted: small enough for one window task.
-        ranked = kept.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.col("revenue").desc())))
-    else:
-        ranked = add_value_ranks(kept, [], "revenue", rank_name="revenue_rank", dense_name=None)
-    return ranked.select("customer_id", "orders", "revenue", F.col("revenue_rank").cast("int"))
+    revenue_rank = F.rank().over(Window.orderBy(F.col("revenue").desc()))
+    return (per_customer.select("customer_id", "orders", "revenue", revenue_rank.alias("revenue_rank"))
+            .where(F.col("revenue_rank") <= k))
 
 
 def customer_cohorts(current: DataFrame) -> DataFrame:

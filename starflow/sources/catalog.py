@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starflow import fs
 
@@ -53,6 +54,14 @@ def point_table(spark: SparkSession, name: str, location: str, fmt: str = "parqu
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}'")
 
 
+def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Give the table ``name`` the columns of ``schema`` that it lacks; older files read as NULL there."""
+    present = {c.lower() for c in spark.table(name).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in present]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+
+
 def _qualified(spark: SparkSession, location: str) -> str:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)

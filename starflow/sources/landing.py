@@ -23,7 +23,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from starflow import fs
 
@@ -86,37 +86,47 @@ def file_schemas(files: DataFrame) -> list[tuple[StructType, list[str]]]:
 def widen(remembered: StructType | None, incoming: Iterable[StructType]) -> StructType:
     """The remembered schema plus every column first seen in ``incoming``, appended in order.
 
-    A column that exists keeps its remembered type. The rescue column is never part of it.
+    Names are compared without case. A column that exists keeps its remembered name and type. The rescue column is never part of it.
     """
     fields = list(remembered.fields) if remembered is not None else []
-    names = {f.name for f in fields}
+    names = {f.name.lower() for f in fields}
     for schema in incoming:
         for f in schema.fields:
-            if f.name not in names and f.name != RESCUE_COLUMN:
+            if f.name.lower() not in names and f.name != RESCUE_COLUMN:
                 fields.append(StructField(f.name, f.dataType, True))
-                names.add(f.name)
+                names.add(f.name.lower())
     return StructType(fields)
 
 
 def conform(df: DataFrame, target: StructType) -> DataFrame:
-    """Rows of ``df`` in the columns and types of ``target``, plus ``_rescued_data``."""
-    source = {f.name: f.dataType for f in df.schema.fields}
+    """Rows of ``df`` in the columns and types of ``target``, plus ``_rescued_data``.
+
+    Columns are matched by name without case. A value that doesn't convert, or a number that isn't
+    the same number afterwards, becomes NULL and is kept in ``_rescued_data``, beside what the file
+    already had there.
+    """
+    source = {f.name.lower(): f for f in df.schema.fields}
     cols: list[Column] = []
     rescue: list[Column] = []
     for f in target.fields:
-        if f.name not in source:
+        own = source.get(f.name.lower())
+        if own is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif source[f.name] == f.dataType:
-            cols.append(F.col(f.name))
+        elif own.dataType == f.dataType:
+            cols.append(F.col(own.name).alias(f.name))
         else:
-            converted = F.col(f.name).try_cast(f.dataType)
+            value = F.col(own.name)
+            converted = value.try_cast(f.dataType)
+            if isinstance(own.dataType, NumericType) and isinstance(f.dataType, NumericType):
+                converted = F.when(converted.try_cast(own.dataType).eqNullSafe(value), converted)
             cols.append(converted.alias(f.name))
-            rescue += [F.lit(f.name),
-                       F.when(F.col(f.name).isNotNull() & converted.isNull(), F.col(f.name).cast("string"))]
-    incoming = F.col(RESCUE_COLUMN).cast("string") if RESCUE_COLUMN in source else F.lit(None).cast("string")
+            rescue += [F.lit(f.name), F.when(value.isNotNull() & converted.isNull(), value.cast("string"))]
+    incoming = F.col(RESCUE_COLUMN).cast("string") if RESCUE_COLUMN.lower() in source else F.lit(None).cast("string")
     if rescue:
         kept = F.map_filter(F.create_map(*rescue), lambda k, v: v.isNotNull())
-        rescued = F.when(F.size(kept) > 0, F.to_json(kept)).otherwise(incoming)
+        earlier = F.map_filter(F.coalesce(F.from_json(incoming, "map<string,string>"), F.create_map().cast("map<string,string>")),
+                               lambda k, v: ~F.map_contains_key(kept, k))
+        rescued = F.when(F.size(kept) > 0, F.to_json(F.map_concat(kept, earlier))).otherwise(incoming)
     else:
         rescued = incoming
     return df.select(*cols, rescued.alias(RESCUE_COLUMN))

@@ -22,12 +22,13 @@ from starflow.operators.multiset import expand_counts
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
 from starflow.plans import dimensions, facts
 from starflow.sources import catalog, landing
+from starflow.streaming.ingest import ANY_AGE, partial_folders
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet rows appended under ``path`` (any depth) since the last run of the consumer."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -35,11 +36,16 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
 
 def bronze_stream(spark: SparkSession, bronze: str, schema_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """New bronze rows, in the remembered schema plus ``_rescued_data``."""
+    """New bronze rows, in the remembered schema plus ``_rescued_data``. Rows in folders that a
+    stopped run left unfinished are passed over; the retried batch brings them once."""
     schema = landing.load_schema(spark, schema_dir)
     if schema is None:
         raise FileNotFoundError(f"nothing has been ingested into {bronze}")
-    return file_stream(spark, bronze, landing.with_rescue(schema), max_files_per_trigger)
+    rows = file_stream(spark, bronze, landing.with_rescue(schema), max_files_per_trigger)
+    partial = partial_folders(spark, bronze)
+    if partial:
+        rows = rows.where(~F.regexp_extract("_metadata.file_path", r"/(batch-[^/]+)/[^/]*$", 1).isin(partial))
+    return rows
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink_path: str | None = None,
@@ -57,12 +63,15 @@ def run_available(stream: DataFrame, checkpoint: str, sink_path: str | None = No
 
 def append_transformed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_path: str,
                        checkpoint: str, name: str | None = None):
-    """Append ``transform(stream)`` to the Parquet table at ``sink_path`` and register it."""
-    query = run_available(transform(stream), checkpoint, sink_path=sink_path)
+    """Append ``transform(stream)`` to the Parquet table at ``sink_path`` and register it; columns
+    that are new since the last run are added to the registered table."""
+    rows = transform(stream)
+    query = run_available(rows, checkpoint, sink_path=sink_path)
     if name:
         spark = stream.sparkSession
         catalog.ensure_layers(spark)
         catalog.point_table(spark, name, sink_path)
+        catalog.add_missing_columns(spark, name, rows.schema)
     return query
 
 
@@ -76,7 +85,7 @@ def keep_table_rows(spark: SparkSession, table: str, kept_root: str, checkpoint:
     kept twice while rows the table itself repeats keep their multiplicity. The kept multiset is
     stored as (row, count) in versioned tables under ``kept_root`` and returned expanded.
     """
-    stream = spark.readStream.table(table)
+    stream = spark.readStream.option("maxFileAge", ANY_AGE).table(table)
     columns = stream.columns
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +113,7 @@ def stage_products(spark: SparkSession, silver_table: str, stage_path: str, chec
 
     Returns the rows failing each rule in this run, taken from the query's observed metrics.
     """
-    stream = spark.readStream.table(silver_table)
+    stream = spark.readStream.option("maxFileAge", ANY_AGE).table(silver_table)
     observed, metric = observe_rule_failures(stream, rules, "product_rules")
     query = append_transformed(observed, lambda df: expect_all_or_drop(df, rules), stage_path, checkpoint, name)
     totals: dict[str, int] = {}
@@ -171,7 +180,7 @@ def maintain_fact_orders(spark: SparkSession, bronze: str, schema_dir: str, dim_
             return
         stored = spark.read.parquet(current)
         same = stored.join(new.select("order_id"), "order_id", "left_semi")
-        winners = latest_per_key(same.unionByName(new), "order_id", ARRIVAL)
-        catalog.publish(upsert(stored, winners, ["order_id"]).select(*stored.columns), name, fact_root)
+        winners = latest_per_key(same.unionByName(new, allowMissingColumns=True), "order_id", ARRIVAL)
+        catalog.publish(upsert(stored, winners, ["order_id"]), name, fact_root)
 
     run_available(stream, checkpoint, batch_function=apply)

@@ -27,6 +27,9 @@ from starflow import fs
 from starflow.session import listing_parallelism, scoped_conf
 from starflow.sources import landing
 
+#: Landing files count as new however old their dates are; by default a file stream skips those
+#: dated over a week before the newest one.
+ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # Upper bound on the files one micro-batch takes, so a large backfill is drained in bounded
 # batches and the per-batch file list stays small on the driver.
@@ -44,10 +47,11 @@ class IngestResult:
 
 
 def landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of new Parquet files under ``landing_dir``: one row per file (path, modification
-    time). The work per micro-batch grows with the number of files, not of rows."""
+    """Stream of new files under ``landing_dir``, whatever their names and dates: one row per file
+    (path, modification time). Names starting with ``_`` or ``.`` are hidden. The work per
+    micro-batch grows with the number of files, not of rows."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_dir).select("path", "modificationTime")
@@ -67,6 +71,13 @@ def batch_folders(spark: SparkSession, bronze: str) -> list[str]:
     return [chosen[n] for n in sorted(chosen)]
 
 
+def partial_folders(spark: SparkSession, bronze: str) -> list[str]:
+    """Names of batch folders that a stopped run left unfinished; their rows are in a later folder
+    of the same batch, or will be once the batch is retried."""
+    chosen = {path.rsplit("/", 1)[-1] for path in batch_folders(spark, bronze)}
+    return [name for name in fs.list_dirs(spark, bronze) if _BATCH.match(name) and name not in chosen]
+
+
 def read_bronze(spark: SparkSession, bronze: str, schema_dir: str) -> DataFrame:
     """The bronze table: every ingested row in the (widened) remembered schema."""
     schema = landing.load_schema(spark, schema_dir)

@@ -124,6 +124,27 @@ def test_order_date_parsing(spark, text, expected):
     assert row.y == (expected.year if expected else None)
 
 
+def test_order_date_with_other_white_space_and_long_fraction(spark):
+    df = spark.createDataFrame([("\t2024-01-01 00:00:00\n",), ("2024-01-01 00:00:00.1234567891",)], "t string")
+    got = [r.p for r in df.select(parse_timestamp_text("t").cast("string").alias("p")).collect()]
+    assert got == ["2024-01-01 00:00:00", "2024-01-01 00:00:00.123456"]
+
+
+def test_numbers_that_would_change_are_rescued(spark):
+    target = StructType([StructField("quantity", LongType()), StructField("other", StringType())])
+    df = spark.createDataFrame([(2.7, '{"x":"1"}'), (3.0, None), (None, '{"x":"2"}')], "Quantity double, _rescued_data string")
+    got = [(r.quantity, r._rescued_data) for r in conform(df, target).collect()]
+    assert got == [(None, '{"quantity":"2.7","x":"1"}'), (3, None), (None, '{"x":"2"}')]
+    assert widen(target, [df.schema]) == target
+
+
+def test_top_k_reports_cut_before_the_shuffle(spark):
+    orders = spark.range(50).selectExpr("id order_id", "id % 7 customer_id", "2024 + id % 2 year", "CAST(id AS DOUBLE) total_amount")
+    for report in reports.top_orders_per_year(orders, 3), reports.top_customers_by_revenue(orders, 3):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
 def test_discount_and_upper_functions(spark):
     register_discount_func(spark)
     register_upper_func(spark)

@@ -3,8 +3,12 @@ redelivery and incremental history maintenance."""
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starflow.session import scratch_dir
@@ -103,3 +107,28 @@ def test_quality_stage_stream_reports_rule_failures(spark):
     assert failures == {"rule1": 2, "rule2": 2, "any": 3, "checked_rows": 5}
     assert sorted(r.product_id for r in spark.table("gold.stage_test").collect()) == [1, 5]
     assert spark.table("gold.stage_test").where(F.col("product_id").isNull()).count() == 0
+
+
+def test_landing_files_of_any_date_and_name_arrive_once(spark, tmp_path):
+    landing_dir, bronze, checkpoint = tmp_path / "landing", str(tmp_path / "bronze"), str(tmp_path / "checkpoint")
+    landing_dir.mkdir()
+    pq.write_table(pa.table({"id": [1]}), landing_dir / "a.parquet")
+    ingest(spark, str(landing_dir), bronze, checkpoint)
+    pq.write_table(pa.table({"id": [2]}), landing_dir / "orders_0001")
+    month_ago = time.time() - 30 * 86400
+    os.utime(landing_dir / "orders_0001", (month_ago, month_ago))
+    for _ in range(2):
+        ingest(spark, str(landing_dir), bronze, checkpoint)
+    assert sorted(r.id for r in read_bronze(spark, bronze, f"{checkpoint}/schema").collect()) == [1, 2]
+
+
+def test_consumers_pass_over_an_unfinished_batch(spark, tmp_path):
+    landing_dir, bronze, checkpoint = tmp_path / "landing", tmp_path / "bronze", str(tmp_path / "checkpoint")
+    landing_dir.mkdir()
+    pq.write_table(pa.table({"id": [1, 2]}), landing_dir / "a.parquet")
+    (bronze / "batch-000000000").mkdir(parents=True)
+    pq.write_table(pa.table({"id": [1]}), bronze / "batch-000000000" / "part-0.parquet")
+    ingest(spark, str(landing_dir), str(bronze), checkpoint)
+    stream = incremental.bronze_stream(spark, str(bronze), f"{checkpoint}/schema")
+    incremental.append_transformed(stream, lambda rows: rows, str(tmp_path / "silver"), str(tmp_path / "silver-checkpoint"))
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "silver")).collect()) == [1, 2]
