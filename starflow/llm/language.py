@@ -88,10 +88,15 @@ def train(labelled: DataFrame, text: str, language: str, key: str,
     if not names:
         return LanguageModel([], np.zeros((0, 15)), np.zeros((FEATURES, 15)))
     code = codewords(len(names))
-    x = rows[1].combine_chunks().values.to_numpy().reshape(-1, FEATURES).astype(np.float64)
+    x = rows[1].combine_chunks().values.to_numpy().reshape(-1, FEATURES)
     label = np.searchsorted(names, rows[0].to_pylist())
     weight = (len(label) / len(names) / np.bincount(label, minlength=len(names)))[label][:, None]
-    weights = np.linalg.solve(x.T @ (x * weight) + ridge * np.eye(FEATURES), x.T @ (code[label] * weight))
+    squares, target = ridge * np.eye(FEATURES), np.zeros((FEATURES, code.shape[1]))
+    for at in range(0, len(x), 500):  # only a part of the sample is held in double precision
+        part, of_row = x[at : at + 500].astype(np.float64), weight[at : at + 500]
+        squares += part.T @ (part * of_row)
+        target += part.T @ (code[label[at : at + 500]] * of_row)
+    weights = np.linalg.solve(squares, target)
     return LanguageModel(names, code, weights)
 
 
@@ -120,4 +125,5 @@ def identify(text: Column, model: LanguageModel, min_lead: float = 0.1) -> Colum
 
     undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"),
                             F.lit(True).alias("ambiguous"))
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), score(text)).otherwise(undetermined)
+    once = score.asNondeterministic()  # else a filter on the result scores every text again
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), once(text)).otherwise(undetermined)
