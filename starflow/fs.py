@@ -6,6 +6,8 @@ listings and existence checks live here; data is always read and written with Sp
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,14 +37,20 @@ def is_complete(spark: SparkSession, uri: str) -> bool:
 
 
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
-    """Write one small text file (e.g. a schema document) atomically enough for readers
-    that check existence: the file is created complete and never rewritten."""
+    """Write one small new text file (e.g. a schema document). It appears under its name only when
+    complete, so a stop while writing leaves nothing that a reader would take for the file."""
     fs, path = _path(spark, uri)
-    out = fs.create(path, False)
+    if fs.exists(path):
+        raise FileExistsError(uri)
+    folder, name = uri.rsplit("/", 1)
+    partial = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{name}.{uuid.uuid4().hex}")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(partial, path):
+        raise FileExistsError(uri)
 
 
 def read_text(spark: SparkSession, uri: str) -> str:
@@ -62,12 +70,6 @@ def list_files(spark: SparkSession, uri: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isFile())
 
 
-def delete_own(spark: SparkSession, uri: str) -> None:
-    """Remove a folder this job wrote in the same run (never pass a path from elsewhere)."""
-    fs, path = _path(spark, uri)
-    fs.delete(path, True)
-
-
 def count_files(spark: SparkSession, uri: str, suffix: str = ".parquet") -> int:
     """Number of files ending in ``suffix`` under ``uri``, at any depth (0 when it does not
     exist). Folders whose name starts with '_' or '.' (metadata, temporary output) are skipped."""

@@ -6,11 +6,10 @@ UPDATE * WHEN NOT MATCHED INSERT * as long as keys are unique on both sides, whi
 ``merge_into`` checks before anything is written. Keys are matched NULL-safely, so a row
 whose key holds a NULL matches the row with the same NULL key instead of being inserted again.
 
-The plan is one full outer join of target and source on the key, i.e. one shuffle of each
-side (or a broadcast when adaptive execution measures a side as small). The result is written as a new table version (see ``starflow.sources.catalog``)
-and checked for repeated keys by reading back only the key columns; a version that fails the
-check is removed before anyone can read it and the target stays as it was. The source plan is
-therefore evaluated once.
+The source is written to the session's scratch folder once, so its plan runs once and Spark knows
+its size: the anti join that finds the rows to keep is a broadcast for a small source, and the
+target is then read without a shuffle. A merge that would repeat a key fails before a table version
+is written.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow import fs
 from starflow.sources import catalog
+from starflow.sources.files import written_once
 
 
 class DuplicateKeyError(ValueError):
@@ -41,48 +40,40 @@ def check_unique(df: DataFrame, keys: Sequence[str], side: str) -> None:
         raise DuplicateKeyError(f"{side} holds duplicate keys {list(keys)}, e.g. {sample[0].asDict()}")
 
 
+def untouched_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose key (NULL-safe) does not occur in the source."""
+    t, s = target.alias("_t"), source.select(*keys).alias("_s")
+    return t.join(s, [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys], "left_anti")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is absent from the source, plus every source row.
 
-    One full outer join on the keys (NULL-safe) reads each side once; a source row wins where
-    both sides have the key. Columns are aligned by name: the target's columns first, then
-    columns only the source has; a column missing on one side is NULL for that side's rows.
+    Columns are aligned by name: the target's columns first, then columns only the source has; a
+    column missing on one side is NULL for that side's rows.
     """
-    keys = list(keys)
-    t = target.alias("_t")
-    s = source.withColumn("_sf_src", F.lit(True)).alias("_s")
-    joined = t.join(s, [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys], "full_outer")
-    from_source = F.col("_s._sf_src").isNotNull()
-    columns = [*target.columns, *[c for c in source.columns if c not in target.columns]]
-    out = []
-    for c in columns:
-        if c in target.columns and c in source.columns:
-            value = F.when(from_source, F.col(f"_s.{c}")).otherwise(F.col(f"_t.{c}"))
-        elif c in source.columns:
-            value = F.when(from_source, F.col(f"_s.{c}"))
-        else:
-            value = F.when(~from_source, F.col(f"_t.{c}"))
-        out.append(value.alias(c))
-    return joined.select(*out)
+    source = written_once(source)
+    return untouched_rows(target, source, keys).unionByName(source, allowMissingColumns=True)
 
 
 def merge_into(source: DataFrame, name: str, root: str, keys: Sequence[str]) -> str:
     """Upsert ``source`` into the table ``name`` stored under ``root``; create it when no
-    complete version exists. Returns the path of the published version.
+    complete version exists. Returns the path of the current version.
 
-    Keys repeated in the source fail the job with ``DuplicateKeyError`` before anything is
-    written (the check reads only the key columns, which Catalyst prunes the source plan down
-    to). Keys repeated in target rows the source does not replace are caught on the written
-    version, which is then removed unpublished. Either way the target stays unchanged.
+    Keys that repeat in the source, or in target rows that the source does not replace, fail the
+    job with ``DuplicateKeyError`` before anything is written. A source without rows or new columns
+    leaves the current version in place.
     """
     spark = source.sparkSession
-    check_unique(source.select(*keys), keys, f"merge source for {name}")
+    source = written_once(source)
+    check_unique(source, keys, f"merge source for {name}")
     current = catalog.latest_version(spark, root)
-    merged = source if current is None else upsert(spark.read.parquet(current), source, keys)
-    path = catalog.write_version(merged, root)
-    sample = duplicate_keys(spark.read.parquet(path).select(*keys), keys).limit(1).collect()
-    if sample:
-        fs.delete_own(spark, path)
-        raise DuplicateKeyError(f"merge into {name} would repeat keys {list(keys)}, e.g. {sample[0].asDict()}")
-    catalog.point_table(spark, name, path)
-    return path
+    if current is None:
+        return catalog.publish(source, name, root)
+    target = spark.read.parquet(current)
+    if set(source.columns) <= set(target.columns) and source.isEmpty():
+        catalog.point_table(spark, name, current)
+        return current
+    kept = untouched_rows(target, source, keys)
+    check_unique(kept, keys, f"target {name}")
+    return catalog.publish(kept.unionByName(source, allowMissingColumns=True), name, root)

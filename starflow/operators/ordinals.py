@@ -5,7 +5,7 @@ column such as a year, moves every row through one task. The operators here expr
 same results with a distributed range sort instead:
 
 1. range-partition on the sort key and sort inside each partition (what ``ORDER BY`` does),
-2. take a running sum inside each partition,
+2. take each row's position, or a running sum, inside its partition,
 3. collect one total per partition (a few numbers per partition reach the driver) and add the
    sum of all earlier partitions to every row.
 
@@ -32,10 +32,47 @@ _PART = "_sf_part"
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# monotonically_increasing_id() holds the partition above this bit and the row's position below it.
+_POSITION_BITS = 33
+
+
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _range_sorted(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """``df`` sorted over all partitions. Without an explicit count, adaptive execution sizes the
+    range partitions to the data; it only merges neighbouring ranges, so their order holds."""
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    return ranged.sortWithinPartitions(*order)
+
+
+def _offset(totals: dict[int, int], partition: Column) -> Column:
+    """Sum of the totals of all partitions before ``partition``."""
+    offsets, running = [], 0
+    for p in range(max(totals, default=-1) + 1):
+        offsets.append(F.lit(running).cast("long"))
+        running += totals.get(p, 0)
+    return F.element_at(F.array(*offsets), partition.cast("int") + 1) if offsets else F.lit(0).cast("long")
+
+
+def global_positions(df: DataFrame, order_by: Sequence[str | Column], name: str,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the number of rows before the row in the order ``order_by``, with one shuffle.
+
+    Tied rows are placed in an arbitrary but fixed order. The result is materialised in the
+    checkpoint folder.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = (_range_sorted(df, [_as_col(c) for c in order_by], num_partitions)
+              .withColumn(_PART, F.monotonically_increasing_id()).checkpoint(eager=True))
+    part = F.shiftright(_PART, _POSITION_BITS)
+    totals = {row["part"]: row["count"] for row in placed.groupBy(part.alias("part")).count().collect()}
+    inside = F.col(_PART).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return placed.withColumn(name, _offset(totals, part) + inside).drop(_PART)
+
+
 def global_prefix_sums(df: DataFrame, order_by: Sequence[str | Column],
                        weights: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
     """Add, for each ``name -> weight``, the column ``name`` holding the sum of ``weight``
@@ -50,11 +87,7 @@ def global_prefix_sums(df: DataFrame, order_by: Sequence[str | Column],
     weight_names = list(weights)
     tmp = {name: f"_sf_w_{i}" for i, name in enumerate(weight_names)}
     weighted = df.withColumns({tmp[name]: w.cast("long") for name, w in weights.items()})
-    # Without an explicit count, adaptive execution sizes the range partitions to the data; it
-    # only merges neighbouring ranges, so partition order still follows the sort order.
-    ranged = (weighted.repartitionByRange(num_partitions, *order) if num_partitions
-              else weighted.repartitionByRange(*order))
-    ranged = ranged.sortWithinPartitions(*order).withColumn(_PART, F.spark_partition_id())
+    ranged = _range_sorted(weighted, order, num_partitions).withColumn(_PART, F.spark_partition_id())
     local = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumns({
         f"{tmp[name]}_before": F.coalesce(F.sum(tmp[name]).over(local), F.lit(0))
@@ -63,17 +96,9 @@ def global_prefix_sums(df: DataFrame, order_by: Sequence[str | Column],
     totals = (ranged.groupBy(_PART)
               .agg(*[F.sum(tmp[name]).alias(name) for name in weight_names])
               .collect())
-    by_part = {row[_PART]: row for row in totals}
-    n_parts = max(by_part) + 1 if by_part else 0
     out = ranged
     for name in weight_names:
-        offsets, running = [], 0
-        for p in range(n_parts):
-            offsets.append(running)
-            row = by_part.get(p)
-            running += int(row[name] or 0) if row is not None else 0
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
-                              F.col(_PART) + 1) if offsets else F.lit(0).cast("long")
+        offset = _offset({row[_PART]: int(row[name] or 0) for row in totals}, F.col(_PART))
         out = out.withColumn(name, F.col(f"{tmp[name]}_before") + offset)
     drop = [_PART, *tmp.values(), *[f"{t}_before" for t in tmp.values()]]
     return out.drop(*drop)
@@ -90,7 +115,7 @@ def dense_keys(df: DataFrame, key: str, key_name: str = "surrogate_key", start:
     """Number the distinct non-NULL values of ``key`` ``start+1, start+2, ...`` in ascending
     order, with no gap or repeat. Returns (key, key_name)."""
     ids = df.select(key).where(F.col(key).isNotNull()).distinct()
-    positioned = global_prefix_sums(ids, [F.col(key).asc()], {"_sf_pos": F.lit(1)}, num_partitions)
+    positioned = global_positions(ids, [F.col(key).asc()], "_sf_pos", num_partitions)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return positioned.select(key, (F.col("_sf_pos") + 1 + start_col.cast("long")).alias(key_name))
 
@@ -103,8 +128,8 @@ def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
     part_order = [F.col(c).asc_nulls_first() for c in partition_by]
     tiebreak = F.monotonically_increasing_id()
     keyed = df.withColumn("_sf_tb", tiebreak)
-    positioned = global_prefix_sums(keyed, [*part_order, *order_by, F.col("_sf_tb").asc()],
-                                    {"_sf_pos": F.lit(1)}, num_partitions)
+    positioned = global_positions(keyed, [*part_order, *order_by, F.col("_sf_tb").asc()],
+                                  "_sf_pos", num_partitions)
     return _relative_to_partition(positioned, partition_by, {"_sf_pos": name}).drop("_sf_tb")
 
 

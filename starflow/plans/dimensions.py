@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import scd2_history
 from starflow.operators.merge import upsert
-from starflow.operators.ordinals import global_prefix_sums
+from starflow.operators.ordinals import global_positions
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop
 from starflow.plans.silver import RESCUE_COLUMN, clean_customers
 from starflow.sources import catalog
@@ -54,7 +54,7 @@ def current_customers(bronze_customers: DataFrame) -> DataFrame:
 
 def number_by_key(df: DataFrame, key: str, name: str, start: int = 0) -> DataFrame:
     """``df`` (unique, non-NULL ``key``) with ``name`` = start + position of ``key`` ascending."""
-    positioned = global_prefix_sums(df, [F.col(key).asc()], {"_sf_pos": F.lit(1)})
+    positioned = global_positions(df, [F.col(key).asc()], "_sf_pos")
     return positioned.withColumn(name, F.col("_sf_pos") + F.lit(start + 1).cast("long")).drop("_sf_pos")
 
 
@@ -127,11 +127,6 @@ def product_history(stage: DataFrame) -> DataFrame:
     return scd2_history(stage, "product_id", "updated_at", PRODUCT_TRACKED)
 
 
-def load_dim_products(stage: DataFrame, root: str, name: str = "gold.DimProducts") -> str:
-    """Rebuild the product history from all stage rows and publish it."""
-    return catalog.publish(product_history(stage), name, root)
-
-
 def current_products(history: DataFrame) -> DataFrame:
     """Ids of products that have a current version, as the product key of the fact."""
     return history.where(F.col("is_current")).select(F.col("product_id").alias(PRODUCT_KEY))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.cleaning import month_start
-from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import as_of as history_as_of
 from starflow.operators.history import attribute_changes, value_changes
 from starflow.operators.ordinals import add_value_ranks, row_numbers
@@ -201,11 +200,6 @@ def filter_domains(silver_customers: DataFrame, domains: list[str]) -> DataFrame
             .select(F.col("domains").alias("filter_domain"), *silver_customers.columns))
 
 
-def split_by_domain(silver_customers: DataFrame, domains: list[str]) -> dict[str, DataFrame]:
-    """One frame per chosen domain (exact, case-sensitive comparison)."""
-    return {d: silver_customers.where(F.col("domains") == F.lit(d)) for d in domains}
-
-
 # --- checks --------------------------------------------------------------------------------
 
 def order_validation_flags(orders: DataFrame, customers: DataFrame, products: DataFrame,
@@ -358,21 +352,7 @@ def orders_rankings(silver_orders: DataFrame, kinds: tuple[str, ...] = ("flag",
     return df.select(*(columns or RANK_COLUMNS), *wanted)
 
 
-def window_rankings(df: DataFrame, partition_by: list[str], order_by: list[Column],
-                    kinds: tuple[str, ...] = ("dense_rank", "rank", "row_number")) -> DataFrame:
-    """The plain window-function form of the rankings, for frames whose partitions are known to
-    be small (each partition is processed by one task)."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    funcs = {"dense_rank": F.dense_rank(), "rank": F.rank(), "row_number": F.row_number()}
-    return df.withColumns({k: funcs[k].over(w) for k in kinds})
-
-
 def preview(df: DataFrame, order_by: list[Column], n: int = 2) -> DataFrame:
     """The first ``n`` rows in a stated order: a sorted limit, so the preview is reproducible
     (a bare ``limit`` returns arbitrary rows). Plans as a distributed take-ordered."""
     return df.orderBy(*order_by).limit(n)
-
-
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """Latest arrival per order id with all columns unchanged."""
-    return latest_per_key(orders, "order_id")

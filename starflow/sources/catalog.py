@@ -134,12 +134,6 @@ def attach(spark: SparkSession, name: str, root: str) -> str | None:
     return path
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version under ``root`` as a DataFrame, or None."""
-    path = latest_version(spark, root)
-    return spark.read.parquet(path) if path is not None else None
-
-
 def create_temp_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL in this session as ``name``, replacing an earlier view."""
     df.createOrReplaceTempView(name)

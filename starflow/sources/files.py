@@ -1,9 +1,11 @@
-"""Batch scans of Parquet datasets."""
+"""Batch scans of Parquet datasets, and tables that a job keeps between its steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starflow.session import scratch_dir
+
 ORDERS = "shop_orders"
 CUSTOMERS = "shop_customers"
 PRODUCTS = "shop_products"
@@ -18,3 +20,11 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the dataset ``name`` stored as ``<folder>/<name>.parquet``."""
     return scan_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` stored under the shared checkpoint folder and read back: its plan runs once however
+    often the result is used, and joins see its real size."""
+    path = scratch_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

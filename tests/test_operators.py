@@ -11,13 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from starflow import fs
 from starflow.functions.catalog_functions import register_discount_func, register_upper_func
 from starflow.functions.cleaning import email_domain, full_name, parse_timestamp_text
 from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import SequenceConflictError, attribute_changes, scd2_history
 from starflow.operators.merge import DuplicateKeyError, merge_into, upsert
 from starflow.operators.multiset import expand_counts
-from starflow.operators.ordinals import add_value_ranks, dense_keys, global_prefix_sums, row_numbers
+from starflow.operators.ordinals import add_value_ranks, dense_keys, global_positions, global_prefix_sums, row_numbers
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, rule_failures
 from starflow.plans import dimensions, reports
 from starflow.session import scratch_dir
@@ -179,6 +180,51 @@ def test_upsert_replaces_inserts_and_keeps(spark):
         [(1, "a"), (2, "B"), (3, "C"), (None, "N")], key=str)
 
 
+def test_upsert_adds_columns_of_the_source(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    source = spark.createDataFrame([(2, "new")], "k long, extra string")
+    assert sorted(upsert(target, source, ["k"]).collect()) == [(1, "a", None), (2, None, "new")]
+
+
+def test_small_merge_source_does_not_shuffle_the_target(spark):
+    root = scratch_dir(spark, "merge-plan")
+    spark.range(1000).withColumnRenamed("id", "k").write.parquet(root)
+    plan = upsert(spark.read.parquet(root), spark.range(3).toDF("k"), ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_merge_without_rows_keeps_the_version(spark):
+    root, name = scratch_dir(spark, "merge-empty"), f"gold.t_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_layers(spark)
+    first = merge_into(spark.createDataFrame([(1, "a")], "k long, v string"), name, root, ["k"])
+    assert merge_into(spark.createDataFrame([], "k long, v string"), name, root, ["k"]) == first
+    assert len(catalog.versions(spark, root)) == 1
+
+
+def test_merge_refuses_repeated_target_keys_before_writing(spark):
+    root, name = scratch_dir(spark, "merge-target"), f"gold.t_{uuid.uuid4().hex[:8]}"
+    catalog.write_version(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k long, v string"), root)
+    with pytest.raises(DuplicateKeyError):
+        merge_into(spark.createDataFrame([(2, "x")], "k long, v string"), name, root, ["k"])
+    assert len(catalog.versions(spark, root)) == 1
+
+
+def test_positions_need_one_shuffle(spark):
+    df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k"), F.lit(None).cast("string").alias("n"))
+    out = global_positions(df, ["k"], "before", num_partitions=5)
+    assert out.where("k != before").count() == 0 and out.count() == 1000
+    assert global_positions(df.limit(0), ["k"], "before").collect() == []
+
+
+def test_text_files_are_written_once(spark):
+    path = scratch_dir(spark, "text") + "/schema.json"
+    fs.write_text(spark, path, "{}")
+    assert fs.read_text(spark, path) == "{}"
+    with pytest.raises(FileExistsError):
+        fs.write_text(spark, path, "[]")
+    assert fs.list_files(spark, path.rsplit("/", 1)[0]) == ["schema.json"]
+
+
 def test_merge_rejects_duplicate_source_keys_and_keeps_target(spark):
     root = scratch_dir(spark, "merge-test")
     name = f"gold.t_{uuid.uuid4().hex[:8]}"
