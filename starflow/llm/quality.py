@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starflow.llm.training import sample_per_class
+from starflow.llm.training import labelled_texts
 from starflow.llm.wordstream import END, SPACE, SpanHashes, byte_values, steps, stream, words
 
 PASSAGE_WORDS = 50
@@ -132,8 +132,9 @@ def fit(x: np.ndarray, bag: np.ndarray, label: np.ndarray, weight: np.ndarray,
     return QualityModel(scale, parts)
 
 
-def train(labelled: DataFrame, text: str, label: str, key: str, per_class: int = 2000) -> QualityModel:
-    """Learn from about ``per_class`` texts of each label (0 or 1; null labels are ignored).
+def train(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, per_class: int = 2000) -> QualityModel:
+    """Learn from about ``per_class`` texts of each label (0 or 1; others are ignored).
+    ``docs`` holds ``key`` and ``text``, ``labels`` holds ``key`` and ``label``.
 
     Spark tasks encode the sample and the driver fits it. With a single label, or none, every text
     scores close to that label, or 0.5.
@@ -148,7 +149,7 @@ def train(labelled: DataFrame, text: str, label: str, key: str, per_class: int =
                 rows.append(own[keep].astype(np.float32).ravel())
         return pa.array(rows, type=pa.list_(pa.float32()))
 
-    sample = sample_per_class(labelled.select(text, label, key), label, key, per_class)
+    sample = labelled_texts(docs, labels, text, label, key, per_class)
     rows = sample.select(F.col(label).cast("double"), "_weight", encode(F.col(text)).alias("x")).toArrow()
     if not rows.num_rows:
         return QualityModel((np.zeros(WIDTH), np.ones(WIDTH)), [np.zeros(s) for s in (

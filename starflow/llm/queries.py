@@ -25,24 +25,21 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    labels = _table(spark, folder, "labels").select("doc_id", label)
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; one fold of five is held out from training."""
     held_out = fold(F.col("doc_id"), 5) == 0
-    model = quality.train(_labelled(spark, folder, "quality").where(~held_out), "text", "quality", "doc_id")
-    scored = _table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.train(docs, labels.where(~held_out), "text", "quality", "doc_id")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document with its offending sentences; one fold of three is held out."""
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = toxicity.train(_labelled(spark, folder, "toxic").where(~held_out), "text", "toxic", "doc_id")
-    scored = _table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("t"))
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~held_out), "text", "toxic", "doc_id")
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"), "t.sentences")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starflow.llm.training import sample_per_class
+from starflow.llm.training import labelled_texts
 from starflow.llm.wordstream import SpanHashes, byte_values, steps, stream, words
 
 SLOTS = 1 << 18
@@ -108,8 +108,9 @@ def fit(slots: np.ndarray, first: np.ndarray, text: np.ndarray, label: np.ndarra
     return ToxicityModel(weights, bias)
 
 
-def train(labelled: DataFrame, text: str, label: str, key: str, per_class: int = 2000) -> ToxicityModel:
-    """Learn from about ``per_class`` texts of each label (0 or 1; null labels are ignored).
+def train(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, per_class: int = 2000) -> ToxicityModel:
+    """Learn from about ``per_class`` texts of each label (0 or 1; others are ignored).
+    ``docs`` holds ``key`` and ``text``, ``labels`` holds ``key`` and ``label``.
 
     Texts of the sample come to the driver as feature slots. Without toxic examples nothing scores
     as toxic.
@@ -124,7 +125,7 @@ def train(labelled: DataFrame, text: str, label: str, key: str, per_class: int =
         kind = pa.list_(pa.int32())
         return pa.StructArray.from_arrays([pa.array(all_slots, kind), pa.array(all_first, kind)], ["slots", "first"])
 
-    sample = sample_per_class(labelled.select(text, label, key), label, key, per_class)
+    sample = labelled_texts(docs, labels, text, label, key, per_class)
     rows = sample.select(F.col(label).cast("double").alias("y"), "_weight", encode(F.col(text)).alias("x"))
     table = rows.select("y", "_weight", "x.slots", "x.first").toArrow()
     label_of, width = table[0].to_numpy(), 1 + len(PREFIX_BYTES)

@@ -27,3 +27,13 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> D
     of_row = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col(label)]
     chosen = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(_SLOTS)) < of_row * _SLOTS
     return rows.where(chosen).withColumn("_weight", 1.0 / of_row)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, per_class: int) -> DataFrame:
+    """Texts, labels and ``_weight`` of about ``per_class`` documents of each label, 0 or 1.
+
+    The sample is drawn from the labels alone. It is small at any size of the corpus, so it goes to
+    the documents and no text is shuffled.
+    """
+    sample = sample_per_class(labels.select(key, label).where(F.col(label).isin(0, 1)), label, key, per_class)
+    return docs.select(key, text).join(F.broadcast(sample), key)
