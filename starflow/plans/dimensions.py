@@ -30,6 +30,9 @@ CUSTOMER_KEY = "DimCustomerKey"
 PRODUCT_KEY = "DimProductKey"
 PRODUCT_TRACKED = ("product_name", "category", "brand", "price", "discounted_price")
 
+# Columns of the dimension that say how a row came in, not what is known of the customer.
+CUSTOMER_BOOKKEEPING = {"customer_id", CUSTOMER_KEY, "create_date", "update_date", "source_file", "landed_at"}
+
 
 def timestamp_literal(value: datetime | str | Column) -> Column:
     """A TIMESTAMP literal; naive datetimes and zone-less text are read as UTC."""
@@ -117,6 +120,27 @@ def load_dim_customers(bronze_customers: DataFrame, root: str, as_of: datetime |
     return catalog.publish(dim, name, root)
 
 
+def customer_changes(before: DataFrame | None, after: DataFrame, loaded_at: datetime | str) -> DataFrame:
+    """Customers that a load inserted or gave other values: (loaded_at, customer_id, key, change).
+
+    ``before`` and ``after`` are the dimension around the load. Only business values count, NULL
+    equal to NULL; a column that ``before`` lacks counts as NULL there.
+    """
+    def values(dim: DataFrame) -> Column:
+        return F.struct(*[(F.col(f.name) if f.name in dim.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in after.schema.fields if f.name not in CUSTOMER_BOOKKEEPING])
+
+    new = after.select("customer_id", CUSTOMER_KEY, values(after).alias("_sf_new"))
+    if before is None:
+        changed = new.withColumn("change", F.lit("inserted"))
+    else:
+        old = before.select("customer_id", values(before).alias("_sf_old"))
+        changed = new.join(old, "customer_id", "left").withColumn(
+            "change", F.when(F.col("_sf_old").isNull(), "inserted")
+            .when(~F.col("_sf_old").eqNullSafe(F.col("_sf_new")), "updated")).where("change IS NOT NULL")
+    return changed.select(timestamp_literal(loaded_at).alias("loaded_at"), "customer_id", CUSTOMER_KEY, "change")
+
+
 def product_stage(silver_products: DataFrame, rules: dict[str, str] = PRODUCT_RULES) -> DataFrame:
     """Product rows that pass every quality rule, unchanged."""
     return expect_all_or_drop(silver_products, rules)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starflow import fs
 from starflow.functions.catalog_functions import register_discount_func
 from starflow.functions.cleaning import parse_timestamp_text
+from starflow.operators.merge import merge_into
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
 from starflow.plans import dimensions, facts, reports, silver
 from starflow.session import ensure_utc
@@ -163,6 +164,15 @@ class Warehouse:
                                              as_of, self.name("gold", "DimCustomers"), full_refresh)
         return path
 
+    def load_audited_customers(self, bronze_customers: DataFrame, as_of: datetime | str) -> None:
+        """Load the customer dimension and add what the load inserted or overwrote to the table
+        ``DimCustomers_changes``. Earlier loads stay in it; repeating a load adds nothing."""
+        before = self.current("gold", "DimCustomers")
+        self.load_dim_customers(bronze_customers, as_of)
+        changes = dimensions.customer_changes(before, self.current("gold", "DimCustomers"), as_of)
+        merge_into(changes, self.name("gold", "DimCustomers_changes"), self.table_root("gold", "DimCustomers_changes"),
+                   ["loaded_at", "customer_id"])
+
     def load_dim_products(self, stage: DataFrame) -> str:
         """Publish the stage rows and rebuild the product history from them; the history table is
         declared (created empty) first, so its name resolves before the first rows land."""
@@ -205,7 +215,6 @@ class Warehouse:
         the last run into it (a stored row is replaced only by a later arrival), then fill keys of
         orders whose customer or product was unknown and has arrived since. The first run creates
         the fact from all bronze rows."""
-        from starflow.operators.merge import merge_into
         from starflow.streaming.incremental import maintain_fact_orders
 
         spark = self.spark

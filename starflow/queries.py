@@ -240,6 +240,14 @@ def dim_customers_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("gold.DimCustomers")
 
 
+def customer_dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that each of two loads inserted or overwrote with other values, by load time."""
+    wh, customers = _warehouse(spark), _read(spark, folder, CUSTOMERS)
+    wh.load_audited_customers(_landed_before(customers, FIRST_LOAD_CUT), FIRST_LOAD_CUT)
+    wh.load_audited_customers(customers, SECOND_LOAD_AS_OF)
+    return spark.table("gold.DimCustomers_changes")
+
+
 def dim_customers_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Two loads, then an explicit full refresh that renumbers keys and rebuilds the fact."""
     wh = _warehouse(spark)

@@ -143,6 +143,20 @@ keys AS (
 SELECT c.*, k.DimCustomerKey, k.create_date, {AS_OF_SECOND} AS update_date
 FROM latest_customers c JOIN keys k USING (customer_id)"""
 
+CUSTOMER_DIMENSION_CHANGES_SQL = f"""WITH dimension AS ({INCREMENTAL_CUSTOMER_DIMENSION_SQL}),
+early AS (
+  SELECT customer_id, email, segment, region_id, loyalty_tier, string_split(email, '@')[2] AS domains,
+         first_name || ' ' || last_name AS full_name
+  FROM shop_customers WHERE customer_id IS NOT NULL AND landed_at < {CUT}
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_CUSTOMERS_LATEST_FIRST}) = 1)
+SELECT create_date AS loaded_at, customer_id, DimCustomerKey, 'inserted' AS change FROM dimension
+UNION ALL
+SELECT {AS_OF_SECOND}, d.customer_id, d.DimCustomerKey, 'updated'
+FROM dimension d JOIN early e USING (customer_id)
+WHERE d.email IS DISTINCT FROM e.email OR d.segment IS DISTINCT FROM e.segment
+   OR d.region_id IS DISTINCT FROM e.region_id OR d.loyalty_tier IS DISTINCT FROM e.loyalty_tier
+   OR d.domains IS DISTINCT FROM e.domains OR d.full_name IS DISTINCT FROM e.full_name"""
+
 LATEST_CUSTOMER_PER_ID_SQL = f"""SELECT * FROM shop_customers WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_CUSTOMERS_LATEST_FIRST}) = 1"""
 

@@ -209,6 +209,17 @@ def test_merge_refuses_repeated_target_keys_before_writing(spark):
     assert len(catalog.versions(spark, root)) == 1
 
 
+def test_customer_changes_ignore_bookkeeping(spark):
+    kind = "customer_id long, DimCustomerKey long, email string, update_date int"
+    before = spark.createDataFrame([(1, 1, "a", 1), (2, 2, None, 1), (3, 3, "c", 1)], kind)
+    after = spark.createDataFrame([(1, 1, "a", 2), (2, 2, None, 2), (3, 3, "C", 2), (4, 4, None, 2)], kind)
+    found = dimensions.customer_changes(before, after, ts(2)).select("customer_id", "change").collect()
+    assert sorted(found) == [(3, "updated"), (4, "inserted")]
+    assert dimensions.customer_changes(None, after, ts(2)).where("change = 'inserted'").count() == 4
+    wider = after.withColumn("tier", F.lit(None).cast("string"))
+    assert dimensions.customer_changes(after, wider, ts(2)).count() == 0
+
+
 def test_positions_need_one_shuffle(spark):
     df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k"), F.lit(None).cast("string").alias("n"))
     out = global_positions(df, ["k"], "before", num_partitions=5)

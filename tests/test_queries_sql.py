@@ -23,6 +23,7 @@ CASES = {
     "surrogate_keys": (q.surrogate_keys, sql.CUSTOMER_SURROGATE_KEYS_SQL),
     "surrogate_keys_incremental": (q.surrogate_keys_incremental, sql.INCREMENTAL_SURROGATE_KEYS_SQL),
     "dim_customers_initial": (q.dim_customers_initial, sql.INITIAL_CUSTOMER_DIMENSION_SQL),
+    "customer_dimension_changes": (q.customer_dimension_changes, sql.CUSTOMER_DIMENSION_CHANGES_SQL),
     "dim_customers_incremental": (q.dim_customers_incremental, sql.INCREMENTAL_CUSTOMER_DIMENSION_SQL),
     "dim_customers_full_refresh": (q.dim_customers_full_refresh, sql.REFRESHED_CUSTOMER_DIMENSION_SQL),
     "merge_upsert": (q.merge_upsert, sql.LATEST_CUSTOMER_PER_ID_SQL),
