@@ -166,7 +166,8 @@ class Warehouse:
 
     def load_audited_customers(self, bronze_customers: DataFrame, as_of: datetime | str) -> None:
         """Load the customer dimension and add what the load inserted or overwrote to the table
-        ``DimCustomers_changes``. Earlier loads stay in it; repeating a load adds nothing."""
+        ``DimCustomers_changes``. Earlier loads stay in it; repeating a load adds nothing. A stop
+        between the two writes leaves that load's changes out of the table."""
         before = self.current("gold", "DimCustomers")
         self.load_dim_customers(bronze_customers, as_of)
         changes = dimensions.customer_changes(before, self.current("gold", "DimCustomers"), as_of)
