@@ -21,21 +21,21 @@ _NAMES = r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?"
 _LABEL = r"""(?:password|passwd|token|secret|api_key)\s?[=:]\s?["']?"""
 #: What a mention may begin with that is no part of the entity.
 _LEAD = rf"(?:{_LABEL}|(?:{_TITLES['f']}|{_TITLES['m']})\.? )"
-#: Mentions by type; the first match wins.
+#: Mentions by type; the first match wins. Each type says what may not stand before it, so that text
+#: without spaces between words, compound labels and numbers after a letter are covered.
 PATTERNS = {
-    "name": rf"(?:{_TITLES['f']}|{_TITLES['m']})\.? {_NAMES}",
-    "secret": rf"{_LABEL}[A-Za-z0-9+/_-]{{6,256}}|AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
-              r"|(?=[a-f]{0,40}[0-9])(?=[0-9]{0,40}[a-f])[0-9a-f]{32,128}(?![A-Za-z0-9])",
-    "email": rf"{_WORD}{{1,128}}+@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}})+",
-    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "ip": r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
-             r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
-    "number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "name": rf"(?<![\p{{Lu}}\p{{Ll}}])(?:{_TITLES['f']}|{_TITLES['m']})\.? {_NAMES}",
+    "secret": rf"{_LABEL}[A-Za-z0-9+/_-]{{6,256}}|(?<![A-Z0-9])AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
+              r"|(?<![0-9a-f])(?=[a-f]{0,40}[0-9])(?=[0-9]{0,40}[a-f])[0-9a-f]{32,128}(?![A-Za-z0-9])",
+    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}})+",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
+    "phone": r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
+             r"|(?<![0-9])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+    "number": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
+    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
-#: Mentions begin where no letter or digit stands before them, so the rest is tried there alone.
-ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
+ANY = "|".join(PATTERNS.values())
 #: First names by gender and script, and syllables of which last names are made.
 FIRST_NAMES = {("f", False): "Anna Clara Elena Emma Ida Julia Laura Maria Nora Olivia Rosa Sofia".split(),
                ("m", False): "Adam Daniel Emil Felix Hugo Jonas Leo Martin Oscar Paul Simon Victor".split(),
