@@ -19,14 +19,17 @@ _WORD = r"[\p{L}\p{N}._%+-]"
 _TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Господин"}
 _NAMES = r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?"
 _LABEL = r"""(?:password|passwd|token|secret|api_key)\s?[=:]\s?["']?"""
+_IN_SECRET = "[A-Za-z0-9+/_=~!@#$%^*-]"
+#: A run of any length, with dots and colons inside but not at its end, where they close a sentence.
+_SECRET = rf"(?=\.*+{_IN_SECRET}(?:[.:]*+{_IN_SECRET}){{5}})\.*+{_IN_SECRET}++(?:[.:]++{_IN_SECRET}++)*+"
 #: What a mention may begin with that is no part of the entity.
 _LEAD = rf"(?:{_LABEL}|(?:{_TITLES['f']}|{_TITLES['m']})\.? )"
 #: Mentions by type; the first match wins. Each type says what may not stand before it, so that text
 #: without spaces between words, compound labels and numbers after a letter are covered.
 PATTERNS = {
     "name": rf"(?<![\p{{Lu}}\p{{Ll}}])(?:{_TITLES['f']}|{_TITLES['m']})\.? {_NAMES}",
-    "secret": rf"{_LABEL}[A-Za-z0-9+/_-]{{6,256}}|(?<![A-Z0-9])AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
-              r"|(?<![0-9a-f])(?=[a-f]{0,40}[0-9])(?=[0-9]{0,40}[a-f])[0-9a-f]{32,128}(?![A-Za-z0-9])",
+    "secret": rf"{_LABEL}{_SECRET}|(?<![A-Z0-9])AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
+              r"|(?<![0-9a-f])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{32,}+(?![A-Za-z0-9])",
     "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}})+",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
@@ -114,7 +117,9 @@ def _candidate(key: str) -> Column:
     """The surrogate content of columns kind, entity and draw."""
     kind, entity, draw = F.col("kind"), F.col("entity"), F.col("draw")
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(key, entity, draw, i, 254) + 1).cast("string")), ".")
-    drawn = _like(entity, key, entity, draw)
+    # Signs in a secret are drawn anew too: some secrets hold little else.
+    signs = "+/_=~!@#$%^*-"
+    drawn = _like(F.when(kind == "secret", F.translate(entity, signs, "a" * len(signs))).otherwise(entity), key, entity, draw)
     top = F.substring_index(entity, ".", -1)
     email = F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - F.length(top)), top)
     same_start = F.concat(F.substring(entity, 1, 1), F.substring(drawn, F.lit(2), F.length(drawn)))
