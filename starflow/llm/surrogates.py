@@ -5,6 +5,9 @@ and format: digits for digits in the same layout, a valid check digit for card n
 octets for addresses, first names of the same gender and script. One entity has one surrogate in
 the whole corpus, however a mention is laid out, and no two entities share one: collisions, also
 with real entities, are found and drawn again.
+
+Names are found by their title. First names and surnames are entities of their own, and every word
+of a name is replaced wherever it stands in the same text, with a title or without.
 """
 
 from __future__ import annotations
@@ -17,28 +20,36 @@ from starflow.session import checkpoint_root
 
 _WORD = r"[\p{L}\p{N}._%+-]"
 _TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Господин"}
-_NAMES = r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?"
-_LABEL = r"""(?:password|passwd|token|secret|api_key)\s?[=:]\s?["']?"""
+#: Letters of scripts with capitals; others may follow a name without a space.
+_CASED = r"[\p{Lu}\p{Ll}\p{Lt}\p{M}]"
+_NAME = rf"(?!(?:{'|'.join(_TITLES.values())})(?!{_CASED}))\p{{Lu}}(?:{_CASED}|['’-](?={_CASED}{{2}}))++"
+#: Initials and particles within a name; they stay.
+_BETWEEN = (r"(?:(?:\p{Lu}\.|von|van|vom|zu|zum|zur|der|den|de|del|della|di|da|do|dos|das|du|la|las|le|los|el|al|bin|ibn|ten|ter|y|e) )"
+            r"{0,4}+")
+TITLED = rf"(?<!{_CASED})(?:{'|'.join(_TITLES.values())})\.? {_BETWEEN}{_NAME}(?: {_BETWEEN}{_NAME})*+"
+#: Any word that could be part of a name.
+_CAPITALISED = rf"(?<!{_CASED}){_NAME}"
+_LABEL = r"""(?=[past])(?:password|passwd|token|secret|api_key)\s?[=:]\s?["']?"""
 _IN_SECRET = "[A-Za-z0-9+/_=~!@#$%^*-]"
 #: A run of any length, with dots and colons inside but not at its end, where they close a sentence.
 _SECRET = rf"(?=\.*+{_IN_SECRET}(?:[.:]*+{_IN_SECRET}){{5}})\.*+{_IN_SECRET}++(?:[.:]++{_IN_SECRET}++)*+"
-#: What a mention may begin with that is no part of the entity.
-_LEAD = rf"(?:{_LABEL}|(?:{_TITLES['f']}|{_TITLES['m']})\.? )"
-#: Mentions by type; the first match wins. Each type says what may not stand before it, so that text
+#: Mentions by type, but for names; the first match wins. Each type says what may not stand before it, so that text
 #: without spaces between words, compound labels and numbers after a letter are covered.
 PATTERNS = {
-    "name": rf"(?<![\p{{Lu}}\p{{Ll}}])(?:{_TITLES['f']}|{_TITLES['m']})\.? {_NAMES}",
-    "secret": rf"{_LABEL}{_SECRET}|(?<![A-Z0-9])AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
-              r"|(?<![0-9a-f])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{32,}+(?![A-Za-z0-9])",
+    "secret": rf"{_LABEL}{_SECRET}|(?=A)(?<![A-Z0-9])AKIA[A-Z0-9]{{12,20}}(?![A-Za-z0-9])"
+              r"|(?=[0-9a-f]{32})(?<![0-9a-f])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{32,}+(?![A-Za-z0-9])",
     "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}})+",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": r"(?=[A-Z])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
              r"|(?<![0-9])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
     "number": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
-ANY = "|".join(PATTERNS.values())
+_NUMERIC = "ip", "phone", "number", "card"
+#: The first character rules most places out before any look-behind is tried.
+ANY = ("|".join(p for k, p in PATTERNS.items() if k not in _NUMERIC)
+       + "|(?=[0-9+(])(?:" + "|".join(PATTERNS[k] for k in _NUMERIC) + ")")
 #: First names by gender and script, and syllables of which last names are made.
 FIRST_NAMES = {("f", False): "Anna Clara Elena Emma Ida Julia Laura Maria Nora Olivia Rosa Sofia".split(),
                ("m", False): "Adam Daniel Emil Felix Hugo Jonas Leo Martin Oscar Paul Simon Victor".split(),
@@ -60,8 +71,7 @@ def may_hold_entity(text: Column) -> Column:
 def type_of(mention: Column) -> Column:
     """The entity type of a matched piece of text, by its own form."""
     m = mention
-    return (F.when(m.rlike(rf"\A(?:{_TITLES['f']})\.? "), "name_f").when(m.rlike(rf"\A(?:{_TITLES['m']})\.? "), "name_m")
-            .when(m.rlike(rf"\A{_LABEL}"), "secret").when(m.contains("@"), "email").when(m.rlike(r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"), "ip")
+    return (F.when(m.rlike(rf"\A{_LABEL}"), "secret").when(m.contains("@"), "email").when(m.rlike(r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"), "ip")
             .when(m.rlike(r"\A[+(]"), "phone").when(m.rlike(r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"), "number")
             .when(m.rlike(r"\A[0-9](?:[ -]?[0-9]){12,18}\z"), "card")
             .when(m.rlike(r"\A[A-Z]{2}[0-9]{2}[ A-Z0-9]+\z") & ~m.startswith("AKIA"), "iban").otherwise("secret"))
@@ -97,12 +107,12 @@ def _card(digits: Column) -> Column:
     return F.concat(F.substring(digits, F.lit(1), F.length(digits) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _name(entity: Column, key: str, draw: Column, gender: str) -> Column:
-    """First name (if the entity has two parts) and last name in the entity's script."""
+def _name(entity: Column, key: str, draw: Column, gender: str | None = None) -> Column:
+    """A first name of the gender, or a surname if none is given, in the entity's script."""
     def in_script(cyrillic: bool) -> Column:
         pick = lambda words, place: F.element_at(F.array(*[F.lit(w) for w in words]), (_number(key, entity, draw, place, len(words)) + 1).cast("int"))
-        last = F.initcap(F.concat(*[pick(SYLLABLES[cyrillic], i) for i in range(1, 6)]))
-        return F.when(entity.contains(" "), F.concat(pick(FIRST_NAMES[gender, cyrillic], 0), F.lit(" "), last)).otherwise(last)
+        made = F.concat(*[pick(SYLLABLES[cyrillic], i) for i in range(1, 6 if gender else 7)])
+        return F.concat(pick(FIRST_NAMES[gender, cyrillic], 0), made) if gender else F.initcap(made)
     return F.when(entity.rlike(r"\p{IsCyrillic}"), in_script(True)).otherwise(in_script(False))
 
 
@@ -125,7 +135,8 @@ def _candidate(key: str) -> Column:
     same_start = F.concat(F.substring(entity, 1, 1), F.substring(drawn, F.lit(2), F.length(drawn)))
     return (F.when(kind == "ip", octets).when(kind == "email", email).when(kind == "card", _card(same_start))
             .when(kind == "phone", same_start).when(kind == "iban", F.concat(F.substring(entity, 1, 2), F.substring(drawn, F.lit(3), F.length(drawn))))
-            .when(kind == "name_f", _name(entity, key, draw, "f")).when(kind == "name_m", _name(entity, key, draw, "m"))
+            .when(kind == "first_f", _name(entity, key, draw, "f")).when(kind == "first_m", _name(entity, key, draw, "m"))
+            .when(kind == "surname", _name(entity, key, draw))
             .otherwise(drawn))
 
 
@@ -160,28 +171,47 @@ def laid_out(kind: Column, mention: Column, surrogate: Column) -> Column:
             .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate))
 
 
+def _name_words(texts: DataFrame, text: Column) -> DataFrame:
+    """Every word of the titled names of a text once, with its kind: the first of several words is a
+    first name. Columns _text, mention, kind, lead, own and entity."""
+    titled = texts.select("_text", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), 0))).alias("titled"))
+    title = rf"\A(?:{'|'.join(_TITLES.values())})\.? "
+    first = F.when(F.col("titled").rlike(rf"\A(?:{_TITLES['f']})\.? "), "first_f").otherwise("first_m")
+    words = F.regexp_extract_all(F.regexp_replace("titled", title, ""), F.lit(_CAPITALISED), 0)
+    kinds = F.transform(words, lambda w, i: F.struct(w.alias("mention"), F.when((i == 0) & (F.size(words) > 1), first).otherwise("surname").alias("kind")))
+    word = titled.select("_text", F.explode(kinds).alias("w")).groupBy("_text", "w.mention").agg(F.min("w.kind").alias("kind"))
+    return word.select("_text", "mention", "kind", F.lit("").alias("lead"), F.col("mention").alias("own"), F.col("mention").alias("entity"))
+
+
 def pseudonymise(docs: DataFrame, text: str, key: str, count: str | None = None) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all other columns and rows stay.
 
-    ``count`` names a column for the number of replaced mentions. Null and empty texts stay as they
+    ``count`` names a column for the number of replaced mentions, where each word of a name counts. Null and empty texts stay as they
     are, with count 0. The same ``key`` gives the same surrogates on the same corpus; it must be
     kept secret, since whoever has it can test guesses. Only texts with an entity are shuffled.
     """
     checkpoint_root(docs.sparkSession)
     kept, added = [c for c in docs.columns if c != count], [count] if count else []
     whole = F.col(text)
-    has = F.coalesce(may_hold_entity(whole) & whole.rlike(ANY), F.lit(False))
+    has = F.coalesce(may_hold_entity(whole) & (whole.rlike(ANY) | whole.rlike(TITLED)), F.lit(False))
     gaps, found = F.split(whole, ANY, -1), F.regexp_extract_all(whole, F.lit(ANY), 0)
-    mentions = docs.where(has).select(F.sha2(whole, 256).alias("_text"), F.explode(F.array_distinct(found)).alias("mention"))
-    lead = F.regexp_extract("mention", rf"\A{_LEAD}", 0)
+    texts = docs.where(has).withColumn("_text", F.sha2(whole, 256))
+    mentions = texts.select("_text", F.explode(F.array_distinct(found)).alias("mention"))
+    lead = F.regexp_extract("mention", rf"\A{_LABEL}", 0)
     mentions = mentions.distinct().select("_text", "mention", type_of(F.col("mention")).alias("kind"), lead.alias("lead")).withColumn(
-        "own", F.expr("substring(mention, length(lead) + 1)")).withColumn("entity", content_of(F.col("kind"), F.col("own"))).checkpoint()
+        "own", F.expr("substring(mention, length(lead) + 1)")).withColumn("entity", content_of(F.col("kind"), F.col("own"))).unionByName(
+        _name_words(docs.where(whole.rlike(TITLED)).withColumn("_text", F.sha2(whole, 256)), whole)).checkpoint()
     surrogates = assign(mentions.select("kind", "entity").distinct(), key)
     of_text = mentions.join(surrogates, ["kind", "entity"]).groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct(
-        "mention", F.concat("lead", laid_out(F.col("kind"), F.col("own"), F.col("surrogate")))))).alias("_map"))
-    replaced = F.transform(found, lambda m: F.element_at("_map", m))
-    joined = F.array_join(F.flatten(F.zip_with(gaps, replaced, lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
+        "mention", F.concat("lead", laid_out(F.col("kind"), F.col("own"), F.col("surrogate")))))).alias("_map"),
+        F.bool_or(F.col("kind").isin("first_f", "first_m", "surname")).alias("_named"))
+    woven = lambda between, parts: F.array_join(F.flatten(F.zip_with(between, parts, lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
+    capitalised = lambda part: F.regexp_extract_all(part, F.lit(_CAPITALISED), 0)
+    renamed = lambda part: woven(F.split(part, _CAPITALISED, -1), F.transform(capitalised(part), lambda w: F.coalesce(F.element_at("_map", w), w)))
+    joined = woven(F.when(F.col("_named"), F.transform(gaps, renamed)).otherwise(gaps), F.transform(found, lambda m: F.element_at("_map", m)))
+    names = F.aggregate(gaps, F.lit(0), lambda n, part: n + F.size(F.filter(capitalised(part), lambda w: F.element_at("_map", w).isNotNull())))
+    n_replaced = F.size(found) + F.when(F.col("_named"), names).otherwise(0)
     rows = docs.select(*[F.col(f"`{c}`") for c in kept])
     changed = rows.where(has).withColumn("_text", F.sha2(whole, 256)).join(of_text, "_text").select(
-        *[joined.alias(c) if c == text else F.col(f"`{c}`") for c in kept], *[F.size(found).alias(c) for c in added])
+        *[joined.alias(c) if c == text else F.col(f"`{c}`") for c in kept], *[n_replaced.alias(c) for c in added])
     return rows.where(~has).select("*", *[F.lit(0).alias(c) for c in added]).unionByName(changed)
