@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from starflow.llm.tables import stored
 from starflow.llm.wordstream import END, SpanHashes, byte_values, steps, stream, words
 from starflow.session import checkpoint_root
 
 DEPTH = 5
-#: Contexts kept for each depth. A choice made at least 1/MAX_CONTEXTS of the time is always among
-#: them, so the model that tasks receive has this size at most, however large the corpus is.
+#: Contexts of each depth that tasks receive. A choice made at least 1/MAX_CONTEXTS of the time is
+#: always among them; all others stay in distributed tables, where scoring looks them up.
 MAX_CONTEXTS = 1 << 21
 #: Words that tasks receive with their counts: those with at least 1/COMMON_WORDS of all tokens.
 COMMON_WORDS = 1 << 17
@@ -128,12 +129,13 @@ class Lookup:
 
 @dataclass
 class Contexts:
-    """The kept contexts of one depth with the chance of a one and the share of the mixture that
-    stays at this depth."""
+    """The frequent contexts of one depth with the chance of a one and the share of the mixture that
+    stays at this depth. ``complete`` says that there are no others."""
 
     find: Lookup
     one: np.ndarray
     stay: np.ndarray
+    complete: bool
 
 
 @dataclass
@@ -150,19 +152,24 @@ class LanguageModel:
     distinct: int
     texts: int
 
-    def text_log10(self, data: np.ndarray) -> np.ndarray:
-        """log10 probability of every text of a stream."""
+    def text_log10(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of every text of a stream without its open grams, which need rare
+        contexts; then these grams and the text number of each."""
         packed = grams(data)
         place = self.gram(packed)
         logs = self.gram_log10[place]
         other = np.flatnonzero(place < 0)
         unique, which = np.unique(packed[other], return_inverse=True)
-        logs[other] = self.log10_bytes(unique)[which]
-        return np.add.reduceat(logs, np.flatnonzero(np.append(True, data[:-1] == END)))
-
-    def log10_bytes(self, packed: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each gram after the bytes before it."""
-        total = np.zeros(len(packed))
+        values, sure = self.log10_bytes(unique)
+        logs[other] = np.where(sure, values, 0.0)[which]
+        left = other[~sure[which]]
+        starts = np.flatnonzero(np.append(True, data[:-1] == END))
+        return np.add.reduceat(logs, starts), packed[left], np.searchsorted(starts, left, "right") - 1
+
+    def log10_bytes(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of the last byte of each gram after the bytes before it, and whether
+        the contexts at hand suffice for it."""
+        total, sure = np.zeros(len(packed)), np.ones(len(packed), bool)
         last = packed & 0xFF
         for bit in range(8):
             choice = (1 << bit) | (last >> (8 - bit))
@@ -171,6 +178,7 @@ class LanguageModel:
             for depth, contexts in enumerate(self.depths):
                 place = contexts.find((packed[at] & (((1 << (8 * depth)) - 1) << 8)) | choice[at])
                 known = place >= 0
+                sure[at[~known]] &= contexts.complete
                 at, place = at[known], place[known]
                 kept[at], stay = contexts.one[place], contexts.stay[place]
                 chance[at] += rest[at] * stay * kept[at]
@@ -178,39 +186,82 @@ class LanguageModel:
             chance += rest * kept
             one = (last >> (7 - bit)) & 1
             total += np.log10(np.where(one == 1, chance, 1 - chance))
-        return total
+        return total, sure
 
 
-def _tree(counts: DataFrame, n_bytes: int, depth: int, max_contexts: int) -> list[Contexts]:
-    """Weigh the contexts of every depth, deepest first, and keep the frequent ones."""
+@dataclass
+class Counted:
+    """What stays distributed: all words (key, n) and, if tasks lack some contexts, all contexts of
+    each depth (key, chance), with the chance of a one where no deeper context is known."""
+
+    words: DataFrame
+    contexts: list[DataFrame]
+
+    def log10_grams(self, grams: DataFrame) -> DataFrame:
+        """Distinct values of the column gram with their log10 probability, from the deepest known
+        context of each choice."""
+        left = grams.distinct().select("gram", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")).select(
+            "gram", F.expr("shiftleft(1L, bit) | shiftright(gram & 255L, 8 - bit)").alias("choice"),
+            F.expr("shiftright(gram, 7 - bit) & 1L").alias("one"))
+        found = []
+        for d in range(len(self.contexts) - 1, -1, -1):
+            key = F.col("gram").bitwiseAND(F.lit(((1 << (8 * d)) - 1) << 8)).bitwiseOR(F.col("choice"))
+            looked_up = stored(left.withColumn("key", key).join(self.contexts[d], "key", "left").drop("key"))
+            found.append(looked_up.where("chance IS NOT NULL"))
+            left = looked_up.where("chance IS NULL").drop("chance")
+        every = left.withColumn("chance", F.lit(0.5))
+        for part in found:
+            every = every.unionByName(part)
+        return every.groupBy("gram").agg(F.sum(F.log10(F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance")))).alias("log10"))
+
+
+def _chances(levels: list[DataFrame]) -> list[DataFrame]:
+    """From the shortest contexts down, mix the estimates along the path to every context."""
+    done = []
+    for d, level in enumerate(levels):
+        if d:
+            above = done[-1].select(F.col("key").alias("_above"), F.col("past").alias("_past"), F.col("rest").alias("_rest"))
+            level = level.join(above, F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1)) == F.col("_above"))
+        else:
+            level = level.withColumns({"_past": F.lit(0.0), "_rest": F.lit(1.0)})
+        level = level.select("key", "one", (F.col("_past") + F.col("_rest") * F.col("stay") * F.col("one")).alias("past"),
+                             (F.col("_rest") * (1 - F.col("stay"))).alias("rest"))
+        done.append(stored(level.withColumn("chance", F.col("past") + F.col("rest") * F.col("one"))))
+    return [level.select("key", "chance") for level in done]
+
+
+def _tree(counts: DataFrame, n_bytes: int, depth: int, max_contexts: int) -> tuple[list[Contexts], list[DataFrame]]:
+    """Weigh the contexts of every depth, deepest first. Returns the frequent ones, and tables of all
+    if there are others."""
     choices = counts.select(F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"), "key", "n").select(
         F.expr("(key & ~255L) | shiftleft(1L, bit) | shiftright(key & 255L, 8 - bit)").alias("key"),
         F.expr("shiftright(key, 7 - bit) & 1L").alias("one"), "n")
     level = choices.groupBy("key").agg(F.sum(F.expr("n * (1 - one)")).alias("zeros"), F.sum(F.expr("n * one")).alias("ones"),
                                        F.lit(None).cast("double").alias("below"))
-    found = []
+    found, levels = [], []
     for d in range(depth, -1, -1):
         own, half = _log_kt(F.col("zeros"), F.col("ones")), math.log(0.5)
         level = level.withColumn("own", own).withColumn("above", F.greatest("own", "below"))
         mixed = F.col("above") + half + F.log(F.exp(F.col("own") - F.col("above")) + F.exp(F.col("below") - F.col("above")))
         level = level.withColumn("mixed", F.coalesce(mixed, F.col("own"))).select("key", "zeros", "ones", "own", "mixed").checkpoint()
+        one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        stay = F.lit(1.0) if d == depth else F.exp(F.col("own") + half - F.col("mixed"))
+        levels.append(level.select("key", one.alias("one"), stay.alias("stay")))
         kept = level.where((F.col("zeros") + F.col("ones")) * max_contexts >= 8 * n_bytes).select(
-            "key", ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one"),
-            (F.lit(1.0) if d == depth else F.exp(F.col("own") + half - F.col("mixed"))).cast("float").alias("stay")).toArrow()
-        key, one, stay = (kept[i].to_numpy() for i in range(3))
-        found.append(Contexts(Lookup(key), one, stay))
+            "key", one.cast("float").alias("one"), stay.cast("float").alias("stay")).toArrow()
+        found.append(Contexts(Lookup(kept[0].to_numpy()), kept[1].to_numpy(), kept[2].to_numpy(), kept.num_rows == level.count()))
         if d:
             shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1))
             level = level.groupBy(shorter.alias("key")).agg(
                 F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
-    return found[::-1]
+    return found[::-1], [] if all(c.complete for c in found) else _chances(levels[::-1])
 
 
 def train(texts: DataFrame, text: str, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS,
-          common_words: int = COMMON_WORDS) -> tuple[LanguageModel, DataFrame]:
+          common_words: int = COMMON_WORDS) -> tuple[LanguageModel, Counted]:
     """Count every whole text and weigh the context tree.
 
-    Returns the model and the table of all words (key, n), which stays distributed. An empty
+    Returns the model that tasks receive and the tables of all that was counted. An empty
     corpus gives a model that takes every binary choice as even.
     """
     checkpoint_root(texts.sparkSession)
@@ -225,28 +276,31 @@ def train(texts: DataFrame, text: str, depth: int = DEPTH, max_contexts: int = M
     none = np.empty(0, np.int64)
     model = LanguageModel([], Lookup(none), np.zeros(1), Lookup(common[0].to_numpy()), np.append(common[1].to_numpy(), 0),
                           tokens, distinct + (n_texts > 0), n_texts)
+    contexts = []
     if 0 in sums:
         seen = counts.where("kind = 0").select("key", "n")
-        model.depths = _tree(seen, sums[0]["n"], depth, max_contexts)
+        model.depths, contexts = _tree(seen, sums[0]["n"], depth, max_contexts)
         frequent = seen.where(F.col("n") * COMMON_GRAMS >= sums[0]["n"]).select("key").toArrow()[0].to_numpy()
-        model.gram, model.gram_log10 = Lookup(frequent), np.append(model.log10_bytes(frequent), 0.0)
-    return model, vocabulary
+        values, sure = model.log10_bytes(frequent)
+        model.gram, model.gram_log10 = Lookup(frequent[sure]), np.append(values[sure], 0.0)
+    return model, Counted(vocabulary, contexts)
 
 
-RESULT = "struct<log10_probability:double,n_tokens:long,n_common:long,common_log10:double,rare:array<long>>"
+RESULT = "struct<log10_probability:double,n_tokens:long,n_common:long,common_log10:double,rare:array<long>,open:array<long>>"
 
 
 def score(text: Column, model: LanguageModel) -> Column:
     """For each whole text its log10 probability, its number of tokens, the sum of log10(count + 1)
-    over common words and the end, and the keys of its other words. Null counts as empty."""
+    over common words and the end, the keys of its other words, and its grams that need rare contexts,
+    which the probability leaves out. Null counts as empty."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     @arrow_udf(RESULT)
     def of_texts(texts: pa.Array) -> pa.Array:
-        model, columns = shared.value, [[np.empty(0)], [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)], []]
+        model, columns = shared.value, [[np.empty(0)], [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)], [], []]
         for part in steps(byte_values(texts), SCORE_BYTES):
             data, n = stream(part), len(part)
-            sums = model.text_log10(data)
+            sums, left, left_owner = model.text_log10(data)
             start, end, owner = words(data)
             key = SpanHashes(data)(start, end).view(np.int64)
             place = model.word(key)
@@ -259,29 +313,37 @@ def score(text: Column, model: LanguageModel) -> Column:
                                               logs + math.log10(model.texts + 1)), strict=False):
                 into.append(values)
             columns[4].append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(key[rare])))
-        rare = pa.concat_arrays(columns[4]) if columns[4] else pa.array([], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([*(pa.array(np.concatenate(c)) for c in columns[:4]), rare],
-                                          ["log10_probability", "n_tokens", "n_common", "common_log10", "rare"])
+            bounds = np.append(0, np.cumsum(np.bincount(left_owner, minlength=n)))
+            columns[5].append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(left)))
+        lists = [pa.concat_arrays(c) if c else pa.array([], pa.list_(pa.int64())) for c in columns[4:]]
+        return pa.StructArray.from_arrays([*(pa.array(np.concatenate(c)) for c in columns[:4]), *lists],
+                                          ["log10_probability", "n_tokens", "n_common", "common_log10", "rare", "open"])
 
     return of_texts(text)
 
 
-def compare_with_words(texts: DataFrame, text: str, model: LanguageModel, vocabulary: DataFrame) -> DataFrame:
+def compare_with_words(texts: DataFrame, text: str, model: LanguageModel, counted: Counted) -> DataFrame:
     """Score whole texts and set an add-one word model beside the byte model.
 
     Adds n_tokens (words and one end), n_known (those seen in training), word_log10 (the word
     model's log10 probability) and log10_probability (the byte model's) to the other columns of
-    ``texts``; earlier columns of these names are replaced. Common words are looked up where the
-    text is read; only the keys of rare words, none of which is frequent, are shuffled.
+    ``texts``; earlier columns of these names are replaced. Common words and contexts are looked up
+    where the text is read; only the keys of rare words and of grams with rare contexts are shuffled.
     """
     added = ["n_tokens", "n_known", "word_log10", "log10_probability"]
     scored = texts.withColumn("_s", score(F.col(text), model)).drop(text, *added).withColumn(
         "_row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("_row", F.explode("_s.rare").alias("key")).join(vocabulary, "key").groupBy("_row").agg(
+    rare = scored.select("_row", F.explode("_s.rare").alias("key")).join(counted.words, "key").groupBy("_row").agg(
         F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_log10"))
+    probability = F.col("_s.log10_probability")
+    if counted.contexts:
+        left = scored.select("_row", F.explode("_s.open").alias("gram"))
+        sums = left.join(counted.log10_grams(left.select("gram")), "gram").groupBy("_row").agg(F.sum("log10").alias("_open_log10"))
+        scored = scored.join(sums, "_row", "left")
+        probability = probability + F.coalesce("_open_log10", F.lit(0.0))
     unseen = math.log10(model.tokens + model.distinct + 1)
     return scored.join(rare, "_row", "left").select(
-        *[c for c in scored.columns if c not in ("_s", "_row")], F.col("_s.n_tokens").alias("n_tokens"),
+        *[c for c in scored.columns if c not in ("_s", "_row", "_open_log10")], F.col("_s.n_tokens").alias("n_tokens"),
         (F.col("_s.n_common") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         (F.col("_s.common_log10") + F.coalesce("_log10", F.lit(0.0)) - F.col("_s.n_tokens") * unseen).alias("word_log10"),
-        F.col("_s.log10_probability").alias("log10_probability"))
+        probability.alias("log10_probability"))
