@@ -3,11 +3,14 @@ benchmark. Each takes (spark, folder) and returns a DataFrame."""
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import (contexttree, decontaminate, language, mixing, multiprobe, quality, simhash, surrogates,
-                          toxicity, urlfilter)
+from starflow.llm import (bpe, contexttree, decontaminate, language, manifest, mixing, multiprobe, quality, resampling,
+                          simhash, surrogates, toxicity, urlfilter)
 from starflow.llm.training import fold
 from starflow.llm.urlfilter import ALLOW, BLOCK, Rule
 from starflow.session import checkpoint_root
@@ -19,6 +22,9 @@ URL_RULES = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "example.com", "/en/"), Rule(A
 MIX_WEIGHTS = {"language": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}, "domain": {"note": 1.0, "article": 4.0, "book": 2.0}}
 #: Stands for a secret that the owner of a corpus supplies.
 SURROGATE_KEY = "replace-with-a-secret"
+RESAMPLING_SEED = 2024
+#: Ranks of the byte-level vocabulary, in the folder that TOKENIZER_DIR names.
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +115,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out), "text", "lang", "doc_id")
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.language").alias("lang_pred"), "l.score", "l.ambiguous")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the rank of the tenth drawn by it."""
+    docs, target = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return resampling.resample(docs, "text", "doc_id", target, "text", seed=RESAMPLING_SEED).withColumnRenamed("key", "doc_id")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked against copies of which a third have lower-cased texts."""
+    docs = _table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    seen = F.when(altered, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    row = [manifest.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", manifest.digest(*row, manifest.field(F.col("text"))).alias("leaf"),
+                         manifest.digest(*row, manifest.field(seen)).alias("leaf_seen"))
+    proved = manifest.prove(leaves, "lang", "doc_id", "leaf").withColumn("folded_root", manifest.fold(F.col("leaf_seen"), F.col("merkle.path")))
+    return proved.select("doc_id", "leaf", "merkle.subroot", "merkle.root",
+                         manifest.digest(manifest.siblings(F.col("merkle.path"))).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, with digests of the ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    tokens = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(bpe.packed(F.col("ids")), 256).alias("ids_sha256"),
+                         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
