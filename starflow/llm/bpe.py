@@ -1,17 +1,19 @@
-"""Byte-level BPE: texts to token ids and back, by replaying merges over blocks of a corpus.
+"""Byte-level BPE: texts to token ids and back, by replaying merges over all new words of a batch.
 
-A pattern splits texts into words, and no token crosses a word. All words that a block of texts brings
-for the first time are encoded together: an index lists the places of every pair of neighbouring
-tokens that can merge, merges run through the whole block in rank order, and each one renews only the
-pairs with its two neighbours. Words that the Python worker already knows are looked up.
+A pattern splits texts into words, and no token crosses a word. Words that the Python worker already knows
+are looked up. The others are encoded together: an index lists the places of every pair of neighbouring
+tokens that can merge, merges run through all words at once in rank order, and each one renews only the
+pairs with its neighbours.
 """
 
 from __future__ import annotations
 
 from base64 import b64decode
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,17 @@ from pyspark.sql.functions import arrow_udf
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A single space between two other signs: the patterns above never match across its left side.
 _SEAM = regex.compile(r"(?<=\S) (?=\S)")
-#: Characters split and encoded in one step, and characters of words that a worker remembers.
-BLOCK_CHARS = 1_000_000
-KNOWN_CHARS = 10_000_000
-_NONE = -1
+#: Characters split in one step, and words that a worker remembers from batch to batch.
+PIECE_CHARS = 1_000_000
+KNOWN_WORDS = 2_000_000
+#: Ranks whose places are indexed at once.
+SPAN = 1024
+_NEVER = np.iinfo(np.int32).max
 
 
 class Vocabulary:
-    """Ranks of a tokenizer. A token's rank is its id and its place in the order of merges.
+    """Ranks of a tokenizer trained by byte-pair merges. A token's rank is its id and the place of its
+    merge.
 
     ``lines`` is a rank file: on each line a token in Base64, a space and its rank. It must hold all
     256 single bytes.
@@ -39,130 +44,147 @@ class Vocabulary:
 
     def __init__(self, lines: bytes):
         self.rank = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-        self.token = {rank: token for token, rank in self.rank.items()}
-        singles = [bytes([b]) for b in range(256)]
-        missing = [b for b in singles if b not in self.rank]
+        self.token: list[bytes | None] = [None] * (max(self.rank.values(), default=0) + 1)
+        for token, rank in self.rank.items():
+            self.token[rank] = token
+        missing = [b for b in range(256) if bytes([b]) not in self.rank]
         if missing:
-            raise ValueError(f"the vocabulary lacks {len(missing)} single bytes, {missing[0]!r} among them")
-        self.of_byte = np.array([self.rank[b] for b in singles], np.int32)
-        self.of_bytes = np.array([self.rank.get(a + b, _NONE) for a in singles for b in singles], np.int32)
-
-
-def replay(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
-    """Ids of each non-empty word as packed little-endian 32-bit integers, after all merges.
+            raise ValueError(f"the vocabulary lacks {len(missing)} single bytes, {missing[0]} among them")
+        self.of_byte = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
+        self.size = len(self.token)
+        rank_of = self.rank.get
+        pairs = sorted((left * self.size + right, rank) for token, rank in self.rank.items() for cut in range(1, len(token))
+                       if (left := rank_of(token[:cut])) is not None and (right := rank_of(token[cut:])) is not None)
+        self._pairs, self._merged = np.array([*pairs, (1 << 62, _NEVER)], np.int64).T.copy()
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair of tokens forms, _NEVER if there is none."""
+        pair = left.astype(np.int64) * self.size + right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._merged[at], _NEVER).astype(np.int32)
+
+
+class _Places:
+    """Index from the rank that a pair would merge to, to the places of such pairs."""
+
+    def __init__(self) -> None:
+        self.ranks: list[int] = []
+        self._of: dict[int, list[np.ndarray]] = {}
+
+    def add(self, ranks: np.ndarray, at: np.ndarray) -> None:
+        by_rank = np.argsort(ranks, kind="stable")
+        ranks, at = ranks[by_rank], at[by_rank]
+        starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()] if len(ranks) else []
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+            if rank not in self._of:
+                self._of[rank] = []
+                heappush(self.ranks, rank)
+            self._of[rank].append(at[start:end])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and its places in ascending order."""
+        rank = heappop(self.ranks)
+        found = self._of.pop(rank)
+        return rank, found[0] if len(found) == 1 else np.sort(np.concatenate(found))
+
+
+def _without_overlap(at: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """Places whose pairs share no token: of pairs in a chain, the first, the third and so on."""
+    chained = np.append(False, middle[:-1] == at[1:])
+    if not chained.any():
+        return at
+    n = np.arange(len(at))
+    return at[(n - np.maximum.accumulate(np.where(chained, 0, n))) % 2 == 0]
+
+
+def replay(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all ``words`` (none empty) after all merges in one array, and how many each word has.
 
     In every word the merge with the lowest rank goes first, and of equal ones the leftmost.
     """
-    data, rank_of = b"".join(words), vocabulary.rank.get
-    size = len(data)
-    raw = np.frombuffer(data, np.uint8)
-    ends = np.cumsum([len(w) for w in words])
-    forms = np.full(size, _NONE, np.int32)  # rank of the token that the pair starting here would form
-    forms[:-1] = vocabulary.of_bytes[raw[:-1].astype(np.int32) * 256 + raw[1:]]
-    forms[ends - 1] = _NONE
-    paired = np.flatnonzero(forms != _NONE)
-    paired = paired[np.argsort(forms[paired], kind="stable")]
-    ranks, first = np.unique(forms[paired], return_index=True)
-    order = ranks.tolist()
-    places = {rank: at.tolist() for rank, at in zip(order, np.split(paired, first[1:]))}
-
-    opens = bytearray(size + 1)  # 1 where a word starts, and behind the last one
-    np.frombuffer(opens, np.uint8)[np.append(0, ends)] = 1
-    live = bytearray(b"\1" * size)  # 1 where a token starts
-    forms, token = forms.tolist(), vocabulary.of_byte[raw].tolist()
-    stop, before = list(range(1, size + 1)), list(range(-1, size - 1))  # end of the token that starts here; start of the one before
-
-    while order:
-        rank = heappop(order)
-        queue = sorted(places.pop(rank))
-        for done, at in enumerate(queue, 1):
-            if forms[at] != rank:
-                continue  # an earlier merge took one of the two tokens
+    data = np.frombuffer(b"".join(words), np.uint8)
+    size, ends = len(data), np.cumsum([len(w) for w in words])
+    opens = np.zeros(size + 1, bool)  # where words start, and behind the last one
+    opens[0] = opens[ends] = True
+    token, live = vocabulary.of_byte[data], np.ones(size, bool)
+    stop, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+    rank_at = np.full(size, _NEVER, np.int32)  # of the merge with the next token
+    inner = np.flatnonzero(~opens[1:])
+    rank_at[inner] = vocabulary.merged(token[inner], token[inner + 1])
+    for bound in range(SPAN, vocabulary.size + SPAN, SPAN):
+        places = _Places()
+        due = np.flatnonzero(rank_at < bound)
+        places.add(rank_at[due], due)
+        while places.ranks:
+            rank, at = places.pop()
+            at = at[rank_at[at] == rank]  # earlier merges may have taken one of the two tokens
+            at = _without_overlap(at, stop[at])
             middle = stop[at]
-            end = stop[at] = stop[middle]
-            token[at], live[middle], forms[middle] = rank, 0, _NONE
-            if opens[end]:
-                forms[at] = _NONE
-            else:
-                before[end] = at
-                new = forms[at] = rank_of(data[at : stop[end]], _NONE)
-                if new in places:
-                    places[new].append(at)
-                elif new != _NONE:
-                    places[new] = [at]
-                    heappush(order, new)
-            if not opens[at]:
-                left = before[at]
-                new = forms[left] = rank_of(data[left:end], _NONE)
-                if new in places:
-                    places[new].append(left)
-                elif new != _NONE:
-                    places[new] = [left]
-                    heappush(order, new)
-            if order and order[0] < rank:  # a longer token that goes first
-                places[rank] = queue[done:]
-                heappush(order, rank)
-                break
-
-    live = np.frombuffer(live, bool)
-    ids = np.array(token, "<u4")[live].tobytes()
-    bounds = np.append(0, np.cumsum(live)[ends - 1] * 4).tolist()
-    return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            end = stop[middle]
+            token[at], stop[at], live[middle] = rank, end, False
+            rank_at[at] = rank_at[middle] = _NEVER
+            right = at[~opens[end]]
+            before[stop[right]] = right
+            changed = np.concatenate([before[at[~opens[at]]], right])
+            new = vocabulary.merged(token[changed], token[stop[changed]])
+            rank_at[changed] = new
+            soon = new < bound
+            if soon.any():
+                places.add(new[soon], changed[soon])
+    return token[live], np.diff(np.append(0, np.cumsum(live)[ends - 1]))
 
 
 def _pieces(text: str) -> Iterator[str]:
-    """``text`` in pieces of about BLOCK_CHARS that split into the same words as the whole."""
+    """``text`` in pieces of about PIECE_CHARS that split into the same words as the whole."""
     start = 0
-    while len(text) - start > BLOCK_CHARS and (seam := _SEAM.search(text, start + BLOCK_CHARS)):
+    while len(text) - start > PIECE_CHARS and (seam := _SEAM.search(text, start + PIECE_CHARS)):
         yield text[start : seam.start()]
         start = seam.start()
     yield text[start:]
 
 
 class Encoder:
-    """Encodes texts one block after another and remembers the words it has met."""
+    """Encodes batches of texts and remembers the words it has met."""
 
     def __init__(self, vocabulary: Vocabulary, words: str = WORDS):
         self.vocabulary = vocabulary
-        self.split = regex.compile(words).findall
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def _learn(self, words: set[str]) -> None:
-        todo = []
-        for word in words:
-            data = word.encode()
-            rank = self.vocabulary.rank.get(data)
-            if rank is None:
-                todo.append((word, data))
-            else:
-                self.known[word] = rank.to_bytes(4, "little")
-        if todo:
-            self.known.update(zip([w for w, _ in todo], replay([d for _, d in todo], self.vocabulary)))
-
-    def _encode_block(self, block: list[tuple[int, str]], out: list[bytearray]) -> None:
-        found = [self.split(piece) for _, piece in block]
-        if self.held > KNOWN_CHARS:
-            self.known, self.held = {}, 0
-        new = set().union(*found).difference(self.known)
-        self.held += sum(map(len, new))
-        self._learn(new)
-        for (i, _), words in zip(block, found):
-            out[i] += b"".join(map(self.known.__getitem__, words))
-
-    def __call__(self, texts: list[str | None]) -> list[bytearray]:
-        """Packed ids of each text; none for null and empty texts."""
-        out = [bytearray() for _ in texts]
-        block, size = [], 0
-        for i, text in enumerate(texts):
-            for piece in _pieces(text or ""):
-                block.append((i, piece))
-                size += len(piece)
-                if size >= BLOCK_CHARS:
-                    self._encode_block(block, out)
-                    block, size = [], 0
-        self._encode_block(block, out)
-        return out
+        self._split = regex.compile(words).findall
+        self._forget()
+
+    def _forget(self) -> None:
+        self._number: dict[str, int] = defaultdict()
+        self._number.default_factory = self._number.__len__  # words are numbered as they come
+        self._ids, self._first, self._count = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def _learn(self) -> None:
+        """Encode the words that were numbered last. One that is a token as a whole stays whole."""
+        new = [w.encode() for w in islice(self._number, len(self._first), None)]
+        whole = np.array([self.vocabulary.rank.get(w, -1) for w in new], np.int32)
+        parted = whole < 0
+        counts = np.ones(len(new), np.int32)
+        ids, counts[parted] = replay([w for w, p in zip(new, parted) if p], self.vocabulary) if parted.any() else (whole[:0], 0)
+        out = np.empty(counts.sum(), np.int32)
+        of_parted = np.repeat(parted, counts)
+        out[of_parted], out[~of_parted] = ids, whole[~parted]
+        self._first = np.concatenate([self._first, (len(self._ids) + np.cumsum(counts) - counts).astype(np.int32)])
+        self._count = np.concatenate([self._count, counts])
+        self._ids = np.concatenate([self._ids, out])
+
+    def _look_up(self, words: np.ndarray) -> np.ndarray:
+        counts = self._count[words]
+        ends = np.cumsum(counts, dtype=np.int32)
+        place = np.repeat(self._first[words] - ends + counts, counts)
+        place += np.arange(len(place), dtype=np.int32)
+        return self._ids[place]
+
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; none for null and empty texts."""
+        if len(self._number) > KNOWN_WORDS:
+            self._forget()
+        number = self._number.__getitem__
+        words = [np.concatenate([np.fromiter(map(number, self._split(p)), np.int32) for p in _pieces(t or "")]) for t in texts]
+        self._learn()
+        return [self._look_up(w) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -182,8 +204,8 @@ def encode(text: Column, ranks: bytes, words: str = WORDS) -> Column:
     @arrow_udf("array<int>")
     def of_texts(texts: pa.Array) -> pa.Array:
         ids = _encoder(ranks, words)(texts.to_pylist())
-        offsets = np.append(0, np.cumsum([len(i) // 4 for i in ids])).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return of_texts(text)
 

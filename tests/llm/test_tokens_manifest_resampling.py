@@ -43,15 +43,17 @@ def test_ids_equal_a_reference_encoder_and_decode_to_the_text(spark, ranks):
 def test_blocks_split_long_texts_at_word_ends_only(ranks, monkeypatch):
     texts = [" ".join(t or "-" for t in ODD_TEXTS), "x" * 300, None]
     whole = bpe.Encoder(bpe.Vocabulary(ranks))(texts)
-    monkeypatch.setattr(bpe, "BLOCK_CHARS", 10)
-    monkeypatch.setattr(bpe, "KNOWN_CHARS", 50)
-    assert bpe.Encoder(bpe.Vocabulary(ranks))(texts) == whole
+    monkeypatch.setattr(bpe, "PIECE_CHARS", 10)
+    monkeypatch.setattr(bpe, "KNOWN_WORDS", 3)
+    encoder = bpe.Encoder(bpe.Vocabulary(ranks))
+    for _ in range(2):
+        assert all(np.array_equal(a, b) for a, b in zip(encoder(texts), whole, strict=True))
 
 
 def test_overlapping_pairs_merge_from_the_left():
     vocabulary = bpe.Vocabulary(b"\n".join(bpe_line(bytes([b]), b) for b in range(256)) + b"\n" + bpe_line(b"aa", 256) + b"\n" + bpe_line(b"aab", 257))
-    ids = [np.frombuffer(i, "<u4").tolist() for i in bpe.replay([b"aaaaa", b"aaab", b"ba", b"a"], vocabulary)]
-    assert ids == [[256, 256, 97], [256, 97, 98], [98, 97], [97]]
+    ids, counts = bpe.replay([b"aaaaa", b"aaab", b"ba", b"a"], vocabulary)
+    assert ids.tolist() == [256, 256, 97, 256, 97, 98, 98, 97, 97] and counts.tolist() == [3, 3, 2, 1]
 
 
 def bpe_line(token: bytes, rank: int) -> bytes:
