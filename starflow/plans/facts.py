@@ -29,10 +29,14 @@ def current_orders(bronze_orders: DataFrame) -> DataFrame:
     return clean_orders(latest_per_key(bronze_orders.drop(RESCUE_COLUMN), FACT_KEY))
 
 
-def resolve_keys(orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Swap customer_id/product_id for DimCustomerKey/DimProductKey (NULL when unresolved)."""
+def resolve_keys(orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame | None) -> DataFrame:
+    """Swap customer_id/product_id for DimCustomerKey/DimProductKey (NULL when unresolved). Without a
+    product dimension no product is known yet."""
     customers = dim_customers.select(F.col("customer_id").alias("_sf_cid"), F.col(CUSTOMER_KEY))
-    products = current_products(product_history)
+    if product_history is None:
+        products = orders.select(F.col("product_id").alias(PRODUCT_KEY)).limit(0)
+    else:
+        products = current_products(product_history)
     fact = (orders
             .join(customers, orders["customer_id"] == customers["_sf_cid"], "left")
             .join(products, orders["product_id"] == products[PRODUCT_KEY], "left"))
@@ -40,12 +44,12 @@ def resolve_keys(orders: DataFrame, dim_customers: DataFrame, product_history: D
     return fact.select(*keep, CUSTOMER_KEY, PRODUCT_KEY)
 
 
-def build_fact(bronze_orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame) -> DataFrame:
+def build_fact(bronze_orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame | None) -> DataFrame:
     """The fact rows for the current orders among the landed ``bronze_orders``."""
     return resolve_keys(current_orders(bronze_orders), dim_customers, product_history)
 
 
-def load_fact_orders(bronze_orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame,
+def load_fact_orders(bronze_orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame | None,
                      root: str, name: str = "gold.FactOrders", keys: list[str] | None = None) -> str:
     """Create the fact on the first load, upsert it afterwards (by order id unless ``keys``
     says otherwise; NULL keys match NULL-safely). Duplicate source keys fail the load."""
@@ -54,7 +58,7 @@ def load_fact_orders(bronze_orders: DataFrame, dim_customers: DataFrame, product
 
 
 def refresh_unresolved_keys(fact: DataFrame, bronze_orders: DataFrame, dim_customers: DataFrame,
-                            product_history: DataFrame) -> DataFrame | None:
+                            product_history: DataFrame | None) -> DataFrame | None:
     """Fact rows whose missing customer or product key can now be resolved, with the keys filled.
 
     Only orders with a NULL key are looked up again: their current landed row is found with a

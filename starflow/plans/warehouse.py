@@ -16,9 +16,10 @@ Every replaced or merged table is published as a new complete version (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ from starflow.functions.catalog_functions import register_discount_func
 from starflow.functions.cleaning import parse_timestamp_text
 from starflow.operators.merge import merge_into
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
+from starflow.operators.reconcile import reconcile
 from starflow.plans import dimensions, facts, reports, silver
 from starflow.session import ensure_utc
-from starflow.sources import catalog
+from starflow.sources import catalog, landing
 from starflow.streaming.ingest import MAX_FILES_PER_BATCH, ingest, read_bronze
 
 DATASETS = ("orders", "customers", "products")
@@ -90,7 +92,9 @@ class Warehouse:
         for dataset in DATASETS:
             sink = self.silver_sink(dataset)
             if fs.exists(self.spark, f"{sink}/_spark_metadata"):
-                catalog.point_table(self.spark, self.name("silver", dataset), sink)
+                landed = landing.load_schema(self.spark, self.schema_dir(dataset))
+                rows = self.silver_transform(dataset)(self.spark.createDataFrame([], landing.with_rescue(landed)))
+                catalog.point_table(self.spark, self.name("silver", dataset), sink, schema=rows.schema)
 
     def silver_sink(self, dataset: str) -> str:
         return f"{self.table_root('silver', dataset)}/appended"
@@ -110,6 +114,16 @@ class Warehouse:
             ingest(self.spark, f"{landing_root.rstrip('/')}/{dataset}", self.bronze_root(dataset),
                    self.checkpoint("bronze", dataset), max_files_per_trigger or MAX_FILES_PER_BATCH)
 
+    def ingestion_audit(self, landed: dict[str, DataFrame]) -> DataFrame:
+        """Compare bronze with the rows that landed, per dataset and ``source_file``: row counts, landed
+        rows that bronze lacks and bronze rows that never landed."""
+        parts = []
+        for dataset, rows in landed.items():
+            found = reconcile(rows, self.bronze(dataset), ["source_file"], rows.columns)
+            parts.append(found.select(F.lit(dataset).alias("dataset"), "source_file", F.col("expected_rows").alias("landed_rows"),
+                                      F.col("actual_rows").alias("bronze_rows"), "missing_rows", "surplus_rows"))
+        return reduce(DataFrame.unionByName, parts)
+
     def bronze(self, dataset: str) -> DataFrame:
         """Every ingested row of a dataset, in its remembered (widened) schema."""
         return read_bronze(self.spark, self.bronze_root(dataset), self.schema_dir(dataset))
@@ -121,20 +135,21 @@ class Warehouse:
     def publish_silver_orders(self, bronze_orders: DataFrame) -> str:
         return self.publish(silver.clean_orders(bronze_orders), "silver", "orders")
 
+    def silver_transform(self, dataset: str) -> Callable[[DataFrame], DataFrame]:
+        """The row-level cleaning between a dataset's bronze and silver tables."""
+        if dataset == "products":
+            catalog.ensure_layers(self.spark)
+            return partial(silver.clean_products, discount_function=register_discount_func(self.spark, "bronze"))
+        return {"orders": silver.clean_orders, "customers": silver.clean_customers}[dataset]
+
     def append_silver(self, dataset: str) -> None:
         """Clean the bronze rows of ``dataset`` that arrived since the last run and append them to
         its silver table (a checkpointed stream into a Parquet sink). The table equals a full
         rebuild from bronze, while each run only touches the new rows."""
         from starflow.streaming.incremental import append_transformed, bronze_stream
 
-        spark = self.spark
-        catalog.ensure_layers(spark)
-        if dataset == "products":
-            transform = partial(silver.clean_products, discount_function=register_discount_func(spark, "bronze"))
-        else:
-            transform = {"orders": silver.clean_orders, "customers": silver.clean_customers}[dataset]
-        stream = bronze_stream(spark, self.bronze_root(dataset), self.schema_dir(dataset))
-        append_transformed(stream, transform, self.silver_sink(dataset),
+        stream = bronze_stream(self.spark, self.bronze_root(dataset), self.schema_dir(dataset))
+        append_transformed(stream, self.silver_transform(dataset), self.silver_sink(dataset),
                            self.checkpoint("silver", dataset), self.name("silver", dataset))
 
     def publish_silver_customers(self, bronze_customers: DataFrame) -> str:
@@ -262,6 +277,16 @@ class Warehouse:
         self.quality_metrics = self.gate_and_load_products(spark.table(self.name("silver", "products")))
         self.maintain_fact_orders()
 
+    def load_sales(self, landing_root: str, as_of: datetime | str) -> None:
+        """A warehouse run without products and regions: customers and orders only."""
+        catalog.ensure_layers(self.spark)
+        self.reopen()
+        self.ingest(landing_root, ("customers", "orders"))
+        for dataset in ("customers", "orders"):
+            self.append_silver(dataset)
+        self.load_dim_customers(self.bronze("customers"), as_of)
+        self.maintain_fact_orders()
+
     # --- checks ------------------------------------------------------------------------------
 
     def validate_orders(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

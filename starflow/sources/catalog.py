@@ -2,7 +2,7 @@
 
 Parquet has no transaction log, so a table that is replaced or merged is written to a new
 numbered folder ``<table root>/version-NNNNNN`` and only then published: the catalog entry is
-pointed at the new folder. A reader therefore sees either the previous or the new complete
+pointed at the new folder and gets its columns. A reader therefore sees either the previous or the new complete
 version, never a partial write, and a merge never overwrites the folder it reads from.
 
 A folder counts as a version only when Spark's ``_SUCCESS`` marker is present, so the folder
@@ -43,21 +43,37 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     return True
 
 
-def point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    """Register ``name`` at ``location``, repointing an existing entry."""
+def quoted(column: str) -> str:
+    """A column name as SQL text that means this column, whatever signs it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
+                schema: StructType | None = None) -> None:
+    """Register ``name`` at ``location`` with the columns stored there, repointing an existing entry.
+
+    ``schema`` saves reading the columns from the files. Columns that are new to the entry are added to
+    it; if others are gone or have another type, the entry is made anew. Data is never touched.
+    """
+    schema = schema or spark.read.format(fmt).load(location).schema
     if table_exists(spark, name):
-        current = _location(spark, name)
-        if current is None or current.rstrip("/") != _qualified(spark, location).rstrip("/"):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}'")
+        stored = {f.name.lower(): f.dataType for f in schema.fields}
+        if all(stored.get(f.name.lower()) == f.dataType for f in spark.table(name).schema.fields):
+            current = _location(spark, name)
+            if current is None or current.rstrip("/") != _qualified(spark, location).rstrip("/"):
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            add_missing_columns(spark, name, schema)
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} LOCATION '{location}'")
 
 
 def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
     """Give the table ``name`` the columns of ``schema`` that it lacks; older files read as NULL there."""
     present = {c.lower() for c in spark.table(name).columns}
-    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in present]
+    new = [f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in present]
     if new:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
 
@@ -108,7 +124,7 @@ def write_version(df: DataFrame, root: str) -> str:
 def publish(df: DataFrame, name: str, root: str) -> str:
     """Write ``df`` as the next version of the table ``name`` and point the name at it."""
     path = write_version(df, root)
-    point_table(df.sparkSession, name, path)
+    point_table(df.sparkSession, name, path, schema=df.schema)
     return path
 
 

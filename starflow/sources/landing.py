@@ -1,9 +1,8 @@
 """Landing files: schema discovery, the remembered schema, and conforming rows to it.
 
 Landing files may disagree with each other: a later file can add a column or carry a column
-with another type. ``file_schemas`` finds the schema of every new file in one distributed job
-(each task reads only Parquet footers), files are then read in groups that share a schema, and
-``conform`` maps every group onto the remembered schema:
+with another type. ``file_schemas`` puts new files into groups without such clashes, and ``conform``
+maps every group onto the remembered schema:
 
 * a column the remembered schema lacks is added to it (at the end), so the schema widens;
 * a column with another type keeps the remembered type; values that do not convert are set to
@@ -20,67 +19,48 @@ import json
 import re
 from collections.abc import Iterable
 
-import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
 from starflow import fs
+from starflow.sources.catalog import quoted
 
 RESCUE_COLUMN = "_rescued_data"
 _SCHEMA_DOC = re.compile(r"^schema-(\d{6,})\.json$")
 
 
-def arrow_uri(path: str) -> str:
-    """A Hadoop-style path or URI in the form Arrow's file systems accept."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    if "://" not in path:
-        return "file://" + path
-    return path
-
-
-def _footer_reader():
-    """mapInPandas function adding the schema text of the Parquet file named in ``path``. Built
-    in a function so that it travels to the Python workers by value."""
-
-    def read(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        for pdf in batches:
-            texts = []
-            for path in pdf["path"]:
-                if path.startswith("file:") and not path.startswith("file://"):
-                    path = "file://" + path[len("file:"):]
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                texts.append(pq.read_schema(inner, filesystem=filesystem).remove_metadata().to_string())
-            yield pdf.assign(schema_text=texts)
-
-    return read
+def _merged_schema(spark: SparkSession, paths: list[str]) -> StructType | None:
+    """One schema with the columns of all files, or None if a column has two types among them."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except (Py4JJavaError, PySparkException) as clash:  # Spark passes this error on as it is
+        if "CANNOT_MERGE" not in str(clash):
+            raise
+        return None
 
 
 def file_schemas(files: DataFrame) -> list[tuple[StructType, list[str]]]:
-    """Group the files listed in ``files`` (columns ``path`` and ``modificationTime``) by schema.
+    """Groups of the files listed in ``files`` (columns ``path`` and ``modificationTime``) that can be
+    read together, as (schema, paths), oldest first.
 
-    Returns (Spark schema, paths) per distinct schema, ordered by each group's earliest file
-    (modification time, then path). One Spark job reads the footers; only the file list and one
-    schema per group reach the driver.
+    Spark reads the footers, in parallel and from any store that the session can reach. Files are halved,
+    in the order of their dates, only while a column has several types among them, so the number of jobs
+    grows with the number of type changes over time. Just the file list reaches the driver.
     """
     spark = files.sparkSession
-    spread = max(spark.sparkContext.defaultParallelism, 1) * 2
-    listed = (files.select("path", "modificationTime").repartition(spread)
-              .mapInPandas(_footer_reader(), "path string, modificationTime timestamp, schema_text string")
-              .collect())
-    groups: dict[str, list[tuple]] = {}
-    for row in listed:
-        groups.setdefault(row["schema_text"], []).append((row["modificationTime"], row["path"]))
-    ordered = sorted(groups.values(), key=lambda members: min(members))
-    out = []
-    for members in ordered:
-        paths = [p for _, p in sorted(members)]
-        out.append((spark.read.parquet(paths[0]).schema, paths))
-    return out
+    listed = sorted((r["modificationTime"], r["path"]) for r in files.select("path", "modificationTime").collect())
+    groups, pending = [], [[path for _, path in listed]] if listed else []
+    while pending:
+        paths = pending.pop()
+        schema = _merged_schema(spark, paths)
+        if schema is not None:
+            groups.append((schema, paths))
+        else:
+            pending += [paths[len(paths) // 2 :], paths[: len(paths) // 2]]
+    return groups
 
 
 def widen(remembered: StructType | None, incoming: Iterable[StructType]) -> StructType:
@@ -98,12 +78,35 @@ def widen(remembered: StructType | None, incoming: Iterable[StructType]) -> Stru
     return StructType(fields)
 
 
+def _converts(spark: SparkSession, source: DataType, target: DataType) -> bool:
+    """Whether Spark has a conversion between two types at all."""
+    try:
+        spark.createDataFrame([], StructType([StructField("v", source)])).select(F.col("v").try_cast(target))
+    except AnalysisException:
+        return False
+    return True
+
+
+def _fitted(spark: SparkSession, value: Column, source: DataType, target: DataType) -> Column:
+    """``value`` in the type ``target``, or NULL where that would change it."""
+    if not _converts(spark, source, target):
+        return F.lit(None).cast(target)
+    converted = value.try_cast(target)
+    if isinstance(source, StringType):
+        if isinstance(target, DateType):  # a time of day doesn't fit into a date
+            return F.when(value.try_cast("timestamp").eqNullSafe(converted.cast("timestamp")), converted)
+        return converted
+    if not _converts(spark, target, source):
+        return F.lit(None).cast(target)
+    return F.when(converted.try_cast(source).eqNullSafe(value), converted)
+
+
 def conform(df: DataFrame, target: StructType) -> DataFrame:
     """Rows of ``df`` in the columns and types of ``target``, plus ``_rescued_data``.
 
-    Columns are matched by name without case. A value that doesn't convert, or a number that isn't
-    the same number afterwards, becomes NULL and is kept in ``_rescued_data``, beside what the file
-    already had there.
+    Columns are matched by name without case. A value that doesn't convert, or isn't the same when
+    converted back, becomes NULL and is kept as text in ``_rescued_data``, beside what the file already
+    had there.
     """
     source = {f.name.lower(): f for f in df.schema.fields}
     cols: list[Column] = []
@@ -112,16 +115,15 @@ def conform(df: DataFrame, target: StructType) -> DataFrame:
         own = source.get(f.name.lower())
         if own is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif own.dataType == f.dataType:
-            cols.append(F.col(own.name).alias(f.name))
+            continue
+        value = F.col(f"landed.{quoted(own.name)}")  # not the new column of the same name
+        if own.dataType == f.dataType:
+            cols.append(value.alias(f.name))
         else:
-            value = F.col(own.name)
-            converted = value.try_cast(f.dataType)
-            if isinstance(own.dataType, NumericType) and isinstance(f.dataType, NumericType):
-                converted = F.when(converted.try_cast(own.dataType).eqNullSafe(value), converted)
-            cols.append(converted.alias(f.name))
-            rescue += [F.lit(f.name), F.when(value.isNotNull() & converted.isNull(), value.cast("string"))]
-    incoming = F.col(RESCUE_COLUMN).cast("string") if RESCUE_COLUMN.lower() in source else F.lit(None).cast("string")
+            fitted = _fitted(df.sparkSession, value, own.dataType, f.dataType)
+            cols.append(fitted.alias(f.name))
+            rescue += [F.lit(f.name), F.when(value.isNotNull() & fitted.isNull(), value.cast("string"))]
+    incoming = F.col(f"landed.{RESCUE_COLUMN}").cast("string") if RESCUE_COLUMN.lower() in source else F.lit(None).cast("string")
     if rescue:
         kept = F.map_filter(F.create_map(*rescue), lambda k, v: v.isNotNull())
         earlier = F.map_filter(F.coalesce(F.from_json(incoming, "map<string,string>"), F.create_map().cast("map<string,string>")),
@@ -129,7 +131,7 @@ def conform(df: DataFrame, target: StructType) -> DataFrame:
         rescued = F.when(F.size(kept) > 0, F.to_json(F.map_concat(kept, earlier))).otherwise(incoming)
     else:
         rescued = incoming
-    return df.select(*cols, rescued.alias(RESCUE_COLUMN))
+    return df.alias("landed").select(*cols, rescued.alias(RESCUE_COLUMN))
 
 
 def with_rescue(schema: StructType) -> StructType:

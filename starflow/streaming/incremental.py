@@ -70,8 +70,7 @@ def append_transformed(stream: DataFrame, transform: Callable[[DataFrame], DataF
     if name:
         spark = stream.sparkSession
         catalog.ensure_layers(spark)
-        catalog.point_table(spark, name, sink_path)
-        catalog.add_missing_columns(spark, name, rows.schema)
+        catalog.point_table(spark, name, sink_path, schema=rows.schema)
     return query
 
 
@@ -161,7 +160,7 @@ ARRIVAL = ["landed_at", "source_file"]
 
 
 def maintain_fact_orders(spark: SparkSession, bronze: str, schema_dir: str, dim_customers: DataFrame,
-                         product_history: DataFrame, fact_root: str, checkpoint: str,
+                         product_history: DataFrame | None, fact_root: str, checkpoint: str,
                          name: str = "gold.FactOrders", max_files_per_trigger: int | None = None) -> None:
     """Keep the order fact current from the bronze orders stream, upserting by order id.
 
