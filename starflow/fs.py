@@ -53,6 +53,31 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         raise FileExistsError(uri)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files. ``target`` appears only when complete; if it exists, nothing happens."""
+    fs, to = _path(spark, target)
+    if fs.exists(to):
+        return
+    from_fs, origin = _path(spark, source)
+    jvm = spark.sparkContext._jvm
+    partial = jvm.org.apache.hadoop.fs.Path(f"{target}.{uuid.uuid4().hex}")
+    fs.mkdirs(to.getParent())
+    jvm.org.apache.hadoop.fs.FileUtil.copy(from_fs, origin, fs, partial, False, spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(partial, to):
+        raise FileExistsError(target)
+
+
+def retire(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Mark folders under ``root`` as no longer in use. Their files stay."""
+    for name in set(names) - retired(spark, root):
+        write_text(spark, f"{root.rstrip('/')}/_retired/{name}", "")
+
+
+def retired(spark: SparkSession, root: str) -> set[str]:
+    """Names of the folders under ``root`` that were retired."""
+    return set(list_files(spark, f"{root.rstrip('/')}/_retired"))
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     fs, path = _path(spark, uri)
     stream = fs.open(path)

@@ -30,10 +30,10 @@ from starflow.functions.cleaning import parse_timestamp_text
 from starflow.operators.merge import merge_into
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
 from starflow.operators.reconcile import reconcile
-from starflow.plans import dimensions, facts, reports, silver
+from starflow.plans import dimensions, facts, loads, reports, silver
 from starflow.session import ensure_utc
 from starflow.sources import catalog, landing
-from starflow.streaming.ingest import MAX_FILES_PER_BATCH, ingest, read_bronze
+from starflow.streaming.ingest import MAX_FILES_PER_BATCH, compact, ingest, read_bronze
 
 DATASETS = ("orders", "customers", "products")
 TABLES = {
@@ -46,6 +46,7 @@ TABLES = {
     ("gold", "DimProducts_stage"): "gold.DimProducts_stage",
     ("gold", "DimProducts"): "gold.DimProducts",
     ("gold", "FactOrders"): "gold.FactOrders",
+    ("gold", "DimCustomers_changes"): "gold.DimCustomers_changes",
     ("gold", "order_quarantine"): "gold.order_quarantine",
 }
 
@@ -69,7 +70,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/landing/{dataset}"
 
     def checkpoint(self, layer: str, dataset: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/_checkpoints/{dataset}"
+        return f"{self.root.rstrip('/')}/{layer}/_checkpoints{self._era()}/{dataset}"
+
+    def _era(self) -> str:
+        """Part of the paths of streams and what they append to, which start anew at every rollback."""
+        number = loads.last_rollback(self.spark, self.root)
+        return f"-{number:06d}" if number else ""
 
     def name(self, layer: str, table: str) -> str:
         return TABLES.get((layer, table), f"{layer}.{table}")
@@ -86,7 +92,12 @@ class Warehouse:
         return spark.read.parquet(path) if path else None
 
     def reopen(self) -> None:
-        """Point every table name at its newest complete version, e.g. in a new session."""
+        """Point every table name at its newest complete version, e.g. in a new session. A rollback that
+        was stopped midway is finished first."""
+        loads.finish_rollback(self)
+        self.point_names()
+
+    def point_names(self) -> None:
         for (layer, table) in TABLES:
             self.current(layer, table)
         for dataset in DATASETS:
@@ -97,7 +108,7 @@ class Warehouse:
                 catalog.point_table(self.spark, self.name("silver", dataset), sink, schema=rows.schema)
 
     def silver_sink(self, dataset: str) -> str:
-        return f"{self.table_root('silver', dataset)}/appended"
+        return f"{self.table_root('silver', dataset)}/appended{self._era()}"
 
     # --- bronze and silver ------------------------------------------------------------------
 
@@ -276,6 +287,16 @@ class Warehouse:
         self.load_dim_customers(self.bronze("customers"), as_of)
         self.quality_metrics = self.gate_and_load_products(spark.table(self.name("silver", "products")))
         self.maintain_fact_orders()
+        loads.record(self)
+
+    def roll_back(self, load: int) -> None:
+        """Return every table and the streams' progress to their state after the load of this number, the
+        first being 1 (see ``starflow.plans.loads``)."""
+        loads.roll_back(self, load)
+
+    def compact_bronze(self, dataset: str) -> None:
+        """Merge the small files of a dataset's bronze batches for batch readers."""
+        compact(self.spark, self.bronze_root(dataset), self.schema_dir(dataset))
 
     def load_sales(self, landing_root: str, as_of: datetime | str) -> None:
         """A warehouse run without products and regions: customers and orders only."""
@@ -286,6 +307,7 @@ class Warehouse:
             self.append_silver(dataset)
         self.load_dim_customers(self.bronze("customers"), as_of)
         self.maintain_fact_orders()
+        loads.record(self)
 
     # --- checks ------------------------------------------------------------------------------
 

@@ -7,7 +7,8 @@ version, never a partial write, and a merge never overwrites the folder it reads
 
 A folder counts as a version only when Spark's ``_SUCCESS`` marker is present, so the folder
 of a stopped write is ignored. Version numbers always grow past every folder present,
-complete or not, so an interrupted write is never reused or overwritten. The session catalog
+complete or not, so an interrupted write is never reused or overwritten. Versions that a rollback
+retired are passed over. The session catalog
 may be in memory; ``attach`` re-registers the newest complete version in a new session.
 """
 
@@ -104,9 +105,10 @@ def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version under ``root``, or None."""
+    """Path of the newest complete version under ``root`` that wasn't retired, or None."""
+    retired = fs.retired(spark, root)
     for _, path in reversed(versions(spark, root)):
-        if fs.is_complete(spark, path):
+        if path.rsplit("/", 1)[-1] not in retired and fs.is_complete(spark, path):
             return path
     return None
 
