@@ -14,11 +14,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflow.functions.cleaning import month_start
+from starflow.functions.cleaning import month_start, parse_timestamp_text
+from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import as_of as history_as_of
 from starflow.operators.history import attribute_changes, value_changes
 from starflow.operators.ordinals import add_value_ranks, row_numbers
 from starflow.plans.dimensions import CUSTOMER_KEY, PRODUCT_KEY, timestamp_literal
+from starflow.sources.files import written_once
 
 RANK_COLUMNS = ["order_id", "source_file", "landed_at", "year", "total_amount"]
 
@@ -73,6 +75,40 @@ def monthly_revenue_by_channel(current: DataFrame) -> DataFrame:
                  F.sum("total_amount").alias("revenue")))
 
 
+def revenue_restatements(landed: DataFrame) -> DataFrame:
+    """Orders and revenue of each order month as they were known at the end of every month in which
+    rows landed: (order_month, known_month, orders, revenue), where at least one order was known.
+
+    ``landed`` holds every landed order row. The last row of an order in a month adds its amount from that
+    month on and takes back the one it replaces, so the work grows with the rows, not with rows times
+    months. Sums are exact to ten decimal places.
+    """
+    columns = ["order_id", "source_file", "landed_at", *[c for c in landed.columns if c not in ("order_id", "source_file", "landed_at")]]
+    monthly = latest_per_key(landed.select(*columns, month_start("landed_at").alias("known_month")), ["order_id", "known_month"])
+    state = F.struct(month_start(parse_timestamp_text("order_date")).alias("order_month"),
+                     F.col("total_amount").try_cast("decimal(28,10)").alias("amount"))
+    states = monthly.select("order_id", "known_month", state.alias("now")).withColumn(
+        "before", F.lag("now").over(Window.partitionBy("order_id").orderBy("known_month")))
+    changed = states.where(~F.col("now").eqNullSafe(F.col("before")))
+    steps = F.filter(F.array(F.struct("now", F.lit(1).alias("sign")), F.struct(F.col("before").alias("now"), F.lit(-1).alias("sign"))),
+                     lambda step: step["now"].isNotNull())
+    deltas = changed.select("known_month", F.explode(steps).alias("s")).groupBy(F.col("s.now.order_month").alias("order_month"), "known_month").agg(
+        F.sum("s.sign").alias("orders"), F.sum(F.col("s.now.amount") * F.col("s.sign")).cast("decimal(38,10)").alias("amount"),
+        F.sum(F.when(F.col("s.now.amount").isNotNull(), F.col("s.sign"))).alias("amounts"))
+    deltas = written_once(deltas)
+    months = [r[0] for r in landed.select(month_start("landed_at").alias("m")).distinct().orderBy("m").collect()]
+    if not months:
+        return deltas.select("order_month", "known_month", "orders", F.col("amount").cast("double").alias("revenue"))
+    every = F.explode(F.array(*[F.lit(m) for m in months])).alias("known_month")
+    grid = deltas.select("order_month").distinct().select("order_month", every)
+    known = Window.partitionBy("order_month").orderBy("known_month")
+    totals = grid.unionByName(deltas, allowMissingColumns=True).groupBy("order_month", "known_month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "amount", "amounts")])
+    totals = totals.select("order_month", "known_month", *[F.sum(c).over(known).alias(c) for c in ("orders", "amount", "amounts")])
+    return totals.where("orders > 0").select("order_month", "known_month", "orders",
+                                             F.when(F.col("amounts") > 0, F.col("amount").cast("double")).alias("revenue"))
+
+
 def customer_order_summary(current: DataFrame) -> DataFrame:
     """Per customer: orders, revenue, first and last order time, distinct products."""
     return (current.where(F.col("customer_id").isNotNull())

@@ -369,6 +369,11 @@ def monthly_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_revenue_by_channel(_current_orders(spark, folder))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order month's orders and revenue as known at the end of every month in which rows landed."""
+    return reports.revenue_restatements(_read(spark, folder, ORDERS))
+
+
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: current orders, revenue, first and last order, distinct products."""
     return reports.customer_order_summary(_current_orders(spark, folder))

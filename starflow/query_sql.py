@@ -388,3 +388,10 @@ CUSTOMER_DIMENSION_PREVIEW_SQL = f"""WITH {LATEST_CUSTOMERS_CTE}
 SELECT *, row_number() OVER (ORDER BY customer_id) AS DimCustomerKey,
        {AS_OF_SECOND} AS create_date, {AS_OF_SECOND} AS update_date
 FROM latest_customers ORDER BY customer_id LIMIT 2"""
+
+REVENUE_RESTATEMENTS_SQL = f"""WITH months AS (SELECT DISTINCT CAST(date_trunc('month', landed_at) AS DATE) AS known_month FROM shop_orders),
+known AS (
+  SELECT m.known_month, o.* FROM months m JOIN shop_orders o ON CAST(date_trunc('month', o.landed_at) AS DATE) <= m.known_month
+  QUALIFY row_number() OVER (PARTITION BY m.known_month, order_id ORDER BY {_ORDERS_LATEST_FIRST}) = 1)
+SELECT CAST(date_trunc('month', {_PARSED}) AS DATE) AS order_month, known_month, count(*) AS orders, sum(total_amount) AS revenue
+FROM known GROUP BY 1, 2"""
