@@ -78,7 +78,7 @@ def roll_back(wh: Warehouse, load: int) -> None:
     now = _folders(wh)
     lost = {root: sorted(set(names) - set(now.get(root, []))) for root, names in kept.items()}
     if any(lost.values()):
-        raise ValueError(f"load {load} was itself rolled back: {lost}")
+        raise ValueError(f"folders of load {load} were rolled back or erased: {lost}")
     gone = {root: sorted(set(names) - set(kept.get(root, []))) for root, names in now.items()}
     newest = max(_numbers(spark, wh.root, "load"))
     last = last_rollback(spark, wh.root)

@@ -30,7 +30,7 @@ from starflow.functions.cleaning import parse_timestamp_text
 from starflow.operators.merge import merge_into
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
 from starflow.operators.reconcile import reconcile
-from starflow.plans import dimensions, facts, loads, reports, silver
+from starflow.plans import dimensions, erasure, facts, loads, reports, silver
 from starflow.session import ensure_utc
 from starflow.sources import catalog, landing
 from starflow.streaming.ingest import MAX_FILES_PER_BATCH, compact, ingest, read_bronze
@@ -70,13 +70,18 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/landing/{dataset}"
 
     def checkpoint(self, layer: str, dataset: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/_checkpoints{self._era()}/{dataset}"
+        return f"{self.root.rstrip('/')}/{layer}/_checkpoints{self._era()}/{dataset}{self._erasures(layer, dataset)}"
 
     def _era(self) -> str:
         """Part of the paths of streams and what they append to, which start anew at every rollback."""
         number = loads.last_rollback(self.spark, self.root)
         return f"-{number:06d}" if number else ""
 
+    def _erasures(self, layer: str, dataset: str) -> str:
+        """The same for silver customers, which also start anew when personal data are erased."""
+        number = erasure.last_erasure(self) if (layer, dataset) == ("silver", "customers") else 0
+        return f"-erased-{number:06d}" if number else ""
+
     def name(self, layer: str, table: str) -> str:
         return TABLES.get((layer, table), f"{layer}.{table}")
 
@@ -92,9 +97,10 @@ class Warehouse:
         return spark.read.parquet(path) if path else None
 
     def reopen(self) -> None:
-        """Point every table name at its newest complete version, e.g. in a new session. A rollback that
-        was stopped midway is finished first."""
+        """Point every table name at its newest complete version, e.g. in a new session. A rollback or
+        an erasure that was stopped midway is finished first."""
         loads.finish_rollback(self)
+        erasure.finish_erasure(self)
         self.point_names()
 
     def point_names(self) -> None:
@@ -108,7 +114,7 @@ class Warehouse:
                 catalog.point_table(self.spark, self.name("silver", dataset), sink, schema=rows.schema)
 
     def silver_sink(self, dataset: str) -> str:
-        return f"{self.table_root('silver', dataset)}/appended{self._era()}"
+        return f"{self.table_root('silver', dataset)}/appended{self._era()}{self._erasures('silver', dataset)}"
 
     # --- bronze and silver ------------------------------------------------------------------
 
@@ -294,6 +300,11 @@ class Warehouse:
         first being 1 (see ``starflow.plans.loads``)."""
         loads.roll_back(self, load)
 
+    def erase_customers(self, requests: DataFrame) -> list[str]:
+        """Erase the personal data of the customers in ``requests``; returns the replaced folders, which
+        the caller removes (see ``starflow.plans.erasure``)."""
+        return erasure.erase_customers(self, requests)
+
     def compact_bronze(self, dataset: str) -> None:
         """Merge the small files of a dataset's bronze batches for batch readers."""
         compact(self.spark, self.bronze_root(dataset), self.schema_dir(dataset))

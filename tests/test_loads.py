@@ -1,7 +1,9 @@
-"""Rollbacks and compaction on a small warehouse of customers and orders that the tests make up."""
+"""Rollbacks, compaction and erasure on a small warehouse of customers and orders that the tests make up."""
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import datetime, timezone
 
 import pytest
@@ -81,3 +83,32 @@ def test_compaction_keeps_rows_and_leaves_streams_alone(spark, two_loads):
     assert tables(spark)[1] == [(1, 5.0), (2, 6.0), (2, 600.0), (3, 700.0), (4, 1.0)]
     wh.roll_back(1)  # to before the compaction
     assert sorted(r.order_id for r in wh.bronze("orders").collect()) == [1, 2]
+
+
+def test_erased_values_are_in_no_file_that_stays(spark, two_loads, monkeypatch):
+    root, wh, _ = two_loads
+    fact = tables(spark)[0]
+    requests = spark.createDataFrame([(10,), (None,), (99,)], "customer_id long")
+    real, calls = fs.retire, []
+
+    def stop_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise InterruptedError
+        real(*args)
+
+    monkeypatch.setattr(fs, "retire", stop_once)
+    with pytest.raises(InterruptedError):
+        wh.erase_customers(requests)
+    for replaced in wh.erase_customers(requests):  # finishes the first attempt, then repeats it
+        shutil.rmtree(replaced.removeprefix("file:"))
+    expected = [(10, 1, None), (20, 2, "y")]
+    assert (tables(spark)[0], tables(spark)[2]) == (fact, expected)
+    assert sorted((r.customer_id, r.domains, r.full_name) for r in spark.table("silver.customers_silver").collect()) == [
+        (10, None, None), (10, None, None), (20, "y", "C D")]
+    wh.load_sales(f"{root}/landing", "2024-01-03")
+    assert (tables(spark)[0], tables(spark)[2]) == (fact, expected)
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(wh.root.removeprefix("file:")) for name in names if name.endswith(".parquet")]
+    assert files
+    for path in files:
+        assert not {"a@x", "a@z", "x", "z", "A B"} & {v for r in spark.read.parquet(f"file:{path}").collect() for v in r if isinstance(v, str)}, path
