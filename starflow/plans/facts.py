@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.operators.arrival import latest_per_key
+from starflow.operators.arrival import ARRIVAL_COLUMNS, latest_per_key
 from starflow.operators.merge import merge_into
 from starflow.plans.dimensions import CUSTOMER_KEY, PRODUCT_KEY, current_products
 from starflow.plans.silver import RESCUE_COLUMN, clean_orders
+from starflow.sources.files import written_once
 
 FACT_KEY = "order_id"
+NATURAL_IDS = ("customer_id", "product_id")
+PENDING_COLUMNS = (FACT_KEY, *ARRIVAL_COLUMNS, *NATURAL_IDS)
 
 
 def current_orders(bronze_orders: DataFrame) -> DataFrame:
@@ -29,9 +32,9 @@ def current_orders(bronze_orders: DataFrame) -> DataFrame:
     return clean_orders(latest_per_key(bronze_orders.drop(RESCUE_COLUMN), FACT_KEY))
 
 
-def resolve_keys(orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame | None) -> DataFrame:
-    """Swap customer_id/product_id for DimCustomerKey/DimProductKey (NULL when unresolved). Without a
-    product dimension no product is known yet."""
+def resolve_keys(orders: DataFrame, dim_customers: DataFrame, product_history: DataFrame | None, keep_ids: bool = False) -> DataFrame:
+    """Swap customer_id/product_id for DimCustomerKey/DimProductKey (NULL when unresolved), or add the
+    keys if ``keep_ids``. Without a product dimension no product is known yet."""
     customers = dim_customers.select(F.col("customer_id").alias("_sf_cid"), F.col(CUSTOMER_KEY))
     if product_history is None:
         products = orders.select(F.col("product_id").alias(PRODUCT_KEY)).limit(0)
@@ -40,7 +43,7 @@ def resolve_keys(orders: DataFrame, dim_customers: DataFrame, product_history: D
     fact = (orders
             .join(customers, orders["customer_id"] == customers["_sf_cid"], "left")
             .join(products, orders["product_id"] == products[PRODUCT_KEY], "left"))
-    keep = [c for c in orders.columns if c not in ("customer_id", "product_id", RESCUE_COLUMN)]
+    keep = [c for c in orders.columns if c != RESCUE_COLUMN and (keep_ids or c not in NATURAL_IDS)]
     return fact.select(*keep, CUSTOMER_KEY, PRODUCT_KEY)
 
 
@@ -57,21 +60,22 @@ def load_fact_orders(bronze_orders: DataFrame, dim_customers: DataFrame, product
     return merge_into(fact, name, root, keys or [FACT_KEY])
 
 
-def refresh_unresolved_keys(fact: DataFrame, bronze_orders: DataFrame, dim_customers: DataFrame,
-                            product_history: DataFrame | None) -> DataFrame | None:
-    """Fact rows whose missing customer or product key can now be resolved, with the keys filled.
+def pending_orders(resolved: DataFrame) -> DataFrame:
+    """The orders among ``resolved`` (with their natural ids) whose customer or product may still arrive."""
+    waits = (F.col(CUSTOMER_KEY).isNull() & F.col("customer_id").isNotNull()) | (F.col(PRODUCT_KEY).isNull() & F.col("product_id").isNotNull())
+    return resolved.where(waits).select(*PENDING_COLUMNS)
 
-    Only orders with a NULL key are looked up again: their current landed row is found with a
-    semi join on the order id, and keys are resolved against the current dimensions. Returns
-    None when no key was missing. The result is meant to be upserted by order id.
+
+def fill_pending_keys(fact: DataFrame, pending: DataFrame, dim_customers: DataFrame,
+                      product_history: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(fact rows that got a key, orders that go on waiting).
+
+    Only the ``pending`` orders are looked up in the dimensions. One whose fact row has been replaced by a
+    later arrival no longer counts.
     """
-    missing = fact.where(F.col(CUSTOMER_KEY).isNull() | F.col(PRODUCT_KEY).isNull()).select(FACT_KEY)
-    if not missing.limit(1).collect():
-        return None
-    landed = bronze_orders.join(missing, FACT_KEY, "left_semi")
-    resolved = resolve_keys(current_orders(landed), dim_customers, product_history)
-    stored = fact.select(FACT_KEY, F.col(CUSTOMER_KEY).alias("_sf_c"), F.col(PRODUCT_KEY).alias("_sf_p"))
-    changed = (resolved.join(stored, FACT_KEY)
-               .where(~F.col(CUSTOMER_KEY).eqNullSafe(F.col("_sf_c")) | ~F.col(PRODUCT_KEY).eqNullSafe(F.col("_sf_p")))
-               .drop("_sf_c", "_sf_p"))
-    return changed.select(*fact.columns)
+    rows = fact.drop(CUSTOMER_KEY, PRODUCT_KEY).join(pending, [FACT_KEY, *ARRIVAL_COLUMNS])
+    resolved = written_once(resolve_keys(rows, dim_customers, product_history, keep_ids=True))
+    before = fact.select(FACT_KEY, F.col(CUSTOMER_KEY).alias("_sf_c"), F.col(PRODUCT_KEY).alias("_sf_p"))
+    changed = (resolved.join(before, FACT_KEY)
+               .where(~F.col(CUSTOMER_KEY).eqNullSafe(F.col("_sf_c")) | ~F.col(PRODUCT_KEY).eqNullSafe(F.col("_sf_p"))))
+    return changed.select(*fact.columns), pending_orders(resolved)

@@ -47,6 +47,7 @@ TABLES = {
     ("gold", "DimProducts"): "gold.DimProducts",
     ("gold", "FactOrders"): "gold.FactOrders",
     ("gold", "DimCustomers_changes"): "gold.DimCustomers_changes",
+    ("gold", "pending_orders"): "gold.pending_orders",
     ("gold", "order_quarantine"): "gold.order_quarantine",
 }
 
@@ -246,24 +247,27 @@ class Warehouse:
     def maintain_fact_orders(self, max_files_per_trigger: int | None = None) -> None:
         """Bring the fact up to date incrementally: stream the bronze order rows that arrived since
         the last run into it (a stored row is replaced only by a later arrival), then fill keys of
-        orders whose customer or product was unknown and has arrived since. The first run creates
-        the fact from all bronze rows."""
+        orders whose customer or product was unknown and has arrived since. Those orders wait in
+        ``gold.pending_orders``, so bronze isn't searched for them. The first run creates the fact from
+        all bronze rows."""
         from starflow.streaming.incremental import maintain_fact_orders
 
         spark = self.spark
         catalog.ensure_layers(spark)
         dim_c = self.current("gold", "DimCustomers")
         dim_p = self.current("gold", "DimProducts")
-        maintain_fact_orders(spark, self.bronze_root("orders"), self.schema_dir("orders"), dim_c, dim_p,
-                             self.table_root("gold", "FactOrders"), self.checkpoint("gold", "FactOrders"),
-                             self.name("gold", "FactOrders"), max_files_per_trigger)
-        fact = self.current("gold", "FactOrders")
-        if fact is None:
+        fact_root, pending_root = self.table_root("gold", "FactOrders"), self.table_root("gold", "pending_orders")
+        if self.current("gold", "FactOrders") is not None and self.current("gold", "pending_orders") is None:
+            orders = facts.current_orders(self.bronze("orders"))  # a fact from before there was such a table
+            self.publish(facts.pending_orders(facts.resolve_keys(orders, dim_c.limit(0), None, keep_ids=True)), "gold", "pending_orders")
+        maintain_fact_orders(spark, self.bronze_root("orders"), self.schema_dir("orders"), dim_c, dim_p, fact_root,
+                             self.checkpoint("gold", "FactOrders"), self.name("gold", "FactOrders"), max_files_per_trigger, pending_root)
+        fact, pending = self.current("gold", "FactOrders"), self.current("gold", "pending_orders")
+        if fact is None or pending is None or pending.isEmpty():
             return
-        filled = facts.refresh_unresolved_keys(fact, self.bronze("orders"), dim_c, dim_p)
-        if filled is not None:
-            merge_into(filled, self.name("gold", "FactOrders"), self.table_root("gold", "FactOrders"),
-                       [facts.FACT_KEY])
+        filled, waiting = facts.fill_pending_keys(fact, pending, dim_c, dim_p)
+        merge_into(filled, self.name("gold", "FactOrders"), fact_root, [facts.FACT_KEY])
+        self.publish(waiting, "gold", "pending_orders")
 
     def full_refresh(self, bronze_customers: DataFrame, bronze_orders: DataFrame,
                      silver_products: DataFrame, as_of: datetime | str) -> None:

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starflow.operators.arrival import latest_per_key
+from starflow.operators.arrival import ARRIVAL_COLUMNS
 from starflow.operators.merge import upsert
 from starflow.operators.multiset import expand_counts
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, observe_rule_failures
 from starflow.plans import dimensions, facts
 from starflow.sources import catalog, landing
-from starflow.streaming.ingest import ANY_AGE, partial_folders
+from starflow.sources.files import written_once
+from starflow.streaming.ingest import ANY_AGE, partial_folders, read_bronze
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -156,30 +157,54 @@ def maintain_product_history(spark: SparkSession, stage_path: str, stage_schema:
 
 # --- order fact ----------------------------------------------------------------------------
 
-ARRIVAL = ["landed_at", "source_file"]
+def _settled(new: DataFrame, stored: DataFrame, landed: Callable[[], DataFrame], resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``new`` with orders that tie with their stored row (same file, other values) built again from all
+    their landed rows, since the fact lacks the landed values that decide a tie."""
+    values = [c for c in stored.columns if c in new.columns and c not in (facts.FACT_KEY, *ARRIVAL_COLUMNS, dimensions.CUSTOMER_KEY, dimensions.PRODUCT_KEY)]
+    n, s = new.alias("n"), stored.alias("s")
+    same_arrival = [F.col(f"n.{c}") == F.col(f"s.{c}") for c in (facts.FACT_KEY, *ARRIVAL_COLUMNS)]
+    differs = ~F.struct(*[F.col(f"n.`{c}`") for c in values]).eqNullSafe(F.struct(*[F.col(f"s.`{c}`") for c in values]))
+    tied = written_once(n.join(s, same_arrival).where(differs).select(F.col("n.order_id").alias("order_id")))
+    if tied.isEmpty():
+        return new
+    again = resolve(landed().join(tied, "order_id", "left_semi"))
+    return new.join(tied, "order_id", "left_anti").unionByName(again, allowMissingColumns=True)
 
 
 def maintain_fact_orders(spark: SparkSession, bronze: str, schema_dir: str, dim_customers: DataFrame,
                          product_history: DataFrame | None, fact_root: str, checkpoint: str,
-                         name: str = "gold.FactOrders", max_files_per_trigger: int | None = None) -> None:
+                         name: str = "gold.FactOrders", max_files_per_trigger: int | None = None,
+                         pending_root: str | None = None) -> None:
     """Keep the order fact current from the bronze orders stream, upserting by order id.
 
     A micro-batch reduces its rows to the latest arrival per order, resolves keys against the
     dimensions, and replaces a stored fact row only when the batch row arrived later
     (``landed_at``, then ``source_file``, then the other columns). Replaying a file or retrying a
-    batch therefore changes nothing.
+    batch therefore changes nothing. Orders with an unknown customer or product are added to the table
+    under ``pending_root``, if given.
     """
     stream = bronze_stream(spark, bronze, schema_dir, max_files_per_trigger)
 
+    def resolve(landed: DataFrame) -> DataFrame:
+        return facts.resolve_keys(facts.current_orders(landed), dim_customers, product_history, keep_ids=True)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = facts.build_fact(batch, dim_customers, product_history)
+        new = written_once(resolve(batch))
         current = catalog.latest_version(spark, fact_root)
-        if current is None:
+        stored = spark.read.parquet(current) if current else None
+        if stored is not None:
+            new = _settled(new, stored, lambda: read_bronze(spark, bronze, schema_dir), resolve)
+        if pending_root:
+            waiting, before = facts.pending_orders(new), catalog.latest_version(spark, pending_root)
+            catalog.write_version(waiting.unionByName(spark.read.parquet(before)).distinct() if before else waiting, pending_root)
+        new = new.drop(*facts.NATURAL_IDS)
+        if stored is None:
             catalog.publish(new, name, fact_root)
             return
-        stored = spark.read.parquet(current)
-        same = stored.join(new.select("order_id"), "order_id", "left_semi")
-        winners = latest_per_key(same.unionByName(new, allowMissingColumns=True), "order_id", ARRIVAL)
-        catalog.publish(upsert(stored, winners, ["order_id"]), name, fact_root)
+        earlier = stored.select("order_id", F.struct(*ARRIVAL_COLUMNS).alias("_sf_at"))
+        winners = written_once(new.join(earlier, "order_id", "left").where(
+            F.col("_sf_at").isNull() | (F.struct(*ARRIVAL_COLUMNS) >= F.col("_sf_at"))).drop("_sf_at"))
+        if not winners.isEmpty():
+            catalog.publish(upsert(stored, winners, ["order_id"]), name, fact_root)
 
     run_available(stream, checkpoint, batch_function=apply)

@@ -112,3 +112,33 @@ def test_erased_values_are_in_no_file_that_stays(spark, two_loads, monkeypatch):
     assert files
     for path in files:
         assert not {"a@x", "a@z", "x", "z", "A B"} & {v for r in spark.read.parquet(f"file:{path}").collect() for v in r if isinstance(v, str)}, path
+
+
+def test_pending_orders_get_their_key_without_a_search_of_bronze(spark, two_loads, monkeypatch):
+    root, wh, _ = two_loads
+    land(spark, root, 3, [(5, 30, 1.0), (6, 40, 2.0), (7, None, 3.0)])
+    wh.load_sales(f"{root}/landing", "2024-01-03")
+    customers = lambda: {r.order_id: r.DimCustomerKey for r in spark.table("gold.FactOrders").collect()}
+    assert customers() == {1: 1, 2: 2, 3: 1, 5: None, 6: None, 7: None}
+    land(spark, root, 4, [(6, 10, 2.5)], [(30, "c@x", "E", "F")])
+    read = Warehouse.bronze
+    monkeypatch.setattr(Warehouse, "bronze", lambda self, dataset: read(self, {"customers": "customers"}[dataset]))
+    wh.load_sales(f"{root}/landing", "2024-01-04")
+    assert customers() == {1: 1, 2: 2, 3: 1, 5: 3, 6: 1, 7: None}
+    # No product has arrived, so all orders go on waiting, but not under the customer of a replaced row.
+    waiting = {(r.order_id, r.customer_id) for r in wh.current("gold", "pending_orders").collect()}
+    assert waiting == {(1, 10), (2, 20), (3, 10), (5, 30), (6, 10), (7, None)}
+
+
+def test_ties_over_two_batches_are_settled_by_landed_values(spark):
+    root = scratch_dir(spark, "t-ties")
+    wh = Warehouse(f"{root}/warehouse", spark)
+    for attempt, rows in (("a", [(1, 20, 10.0), (2, 10, 1.0)]), ("b", [(1, 10, 20.0), (2, 10, 2.0)])):  # the greater customer id wins, then the amount
+        at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+        spark.createDataFrame([(i, c, 1, "2024-01-01", a, "orders_1", at) for i, c, a in rows], ORDER).coalesce(1).write.parquet(f"{root}/landing/orders/{attempt}")
+    land(spark, root, 1, [], [(10, "a@x", "A", "B"), (20, "b@y", "C", "D")])
+    wh.ingest(f"{root}/landing", ("customers",))
+    wh.load_dim_customers(wh.bronze("customers"), "2024-01-01")
+    wh.ingest(f"{root}/landing", ("orders",), max_files_per_trigger=1)
+    wh.maintain_fact_orders(max_files_per_trigger=1)
+    assert sorted((r.order_id, r.DimCustomerKey, r.total_amount) for r in spark.table("gold.FactOrders").collect()) == [(1, 2, 10.0), (2, 1, 2.0)]
