@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import scd2_history
-from starflow.operators.merge import upsert
 from starflow.operators.ordinals import global_positions
 from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop
 from starflow.plans.silver import RESCUE_COLUMN, clean_customers
 from starflow.sources import catalog
+from starflow.sources.files import written_once
 
 CUSTOMER_KEY = "DimCustomerKey"
 PRODUCT_KEY = "DimProductKey"
@@ -69,35 +69,40 @@ def initial_customer_dimension(current: DataFrame, as_of: datetime | str | Colum
 
 
 def lookup_existing(current: DataFrame, existing: DataFrame) -> DataFrame:
-    """``current`` with the stored key and create_date of each customer (NULL when new)."""
-    stored = existing.select("customer_id", F.col(CUSTOMER_KEY).alias("_sf_key"),
-                             F.col("create_date").alias("_sf_created"))
-    return current.join(stored, "customer_id", "left")
+    """Every customer of the load or the dimension as (customer_id, now, stored): the values of the load
+    and the dimension's row, either of them NULL where there is none."""
+    loaded = current.select("customer_id", F.struct(*current.columns).alias("now"))
+    return loaded.join(existing.select("customer_id", F.struct(*existing.columns).alias("stored")), "customer_id", "full_outer")
 
 
 def split_new_existing(looked_up: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new customers, known customers) of a lookup, split on whether a stored key was found."""
-    return (looked_up.where(F.col("_sf_key").isNull()).drop("_sf_key", "_sf_created"),
-            looked_up.where(F.col("_sf_key").isNotNull()))
-
-
-def max_key(existing: DataFrame) -> int:
-    """Largest stored surrogate key, 0 for an empty dimension (a scalar read by the driver)."""
-    return int(existing.agg(F.coalesce(F.max(CUSTOMER_KEY), F.lit(0)).alias("m")).collect()[0]["m"])
+    """(new customers, customers of the dimension) of a lookup, split on whether a stored row was found."""
+    return looked_up.where(F.col("stored").isNull()).select("now.*"), looked_up.where(F.col("stored").isNotNull())
 
 
 def incremental_customer_dimension(current: DataFrame, existing: DataFrame,
                                    as_of: datetime | str | Column) -> DataFrame:
     """The existing dimension after a type-1 load of ``current`` (one row per customer). Columns
-    that only ``current`` has are added at the end."""
+    that only ``current`` has are added at the end.
+
+    The lookup is stored, so the load's rows are computed once and the dimension is read once.
+    """
     t = timestamp_literal(as_of)
-    new, known = split_new_existing(lookup_existing(current, existing))
-    matched = (known.withColumnRenamed("_sf_key", CUSTOMER_KEY)
-               .withColumnRenamed("_sf_created", "create_date")
-               .withColumn("update_date", t))
-    new_rows = (number_by_key(new, "customer_id", CUSTOMER_KEY, start=max_key(existing))
-                .withColumns({"create_date": t, "update_date": t}))
-    return upsert(existing, matched.unionByName(new_rows), ["customer_id"])
+    new, known = split_new_existing(written_once(lookup_existing(current, existing)))
+    loaded = F.col("now").isNotNull()
+
+    def value(column: str) -> Column:
+        stored = F.col(f"stored.{column}") if column in existing.columns else F.lit(None)
+        if column == "update_date":
+            return F.when(loaded, t).otherwise(stored)
+        return F.when(loaded, F.col(f"now.{column}")).otherwise(stored) if column in current.columns else (
+            stored if column in (CUSTOMER_KEY, "create_date") else F.when(~loaded, stored))
+
+    columns = [*existing.columns, *[c for c in current.columns if c not in existing.columns]]
+    kept = known.select(*[value(c).alias(c) for c in columns])
+    start = known.agg(F.coalesce(F.max(f"stored.{CUSTOMER_KEY}"), F.lit(0))).first()[0]
+    new_rows = number_by_key(new, "customer_id", CUSTOMER_KEY, start=start).withColumns({"create_date": t, "update_date": t})
+    return kept.unionByName(new_rows, allowMissingColumns=True)
 
 
 def load_dim_customers(bronze_customers: DataFrame, root: str, as_of: datetime | str | None = None,

@@ -109,6 +109,24 @@ def revenue_restatements(landed: DataFrame) -> DataFrame:
                                              F.when(F.col("amounts") > 0, F.col("amount").cast("double")).alias("revenue"))
 
 
+def source_drift(landed: DataFrame, bookkeeping: tuple[str, ...] = ("source_file", "landed_at")) -> DataFrame:
+    """How each source column changed from one landing month to the next: (landing_month, column_name,
+    rows, null_rows, distinct_values, new_values), a new value being one that no earlier month had.
+
+    Values are compared exactly. Equal values of a month are counted before the shuffle, so common values
+    and NULLs cost no more than rare ones.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                      for c in landed.columns if c not in bookkeeping])
+    values = (landed.select(month_start("landed_at").alias("landing_month"), F.explode(pairs).alias("v"))
+              .groupBy("v.column_name", "v.value", "landing_month").agg(F.count("*").alias("n")))
+    first = F.min("landing_month").over(Window.partitionBy("column_name", "value")) == F.col("landing_month")
+    present = F.col("value").isNotNull()
+    return (values.withColumn("first", first).groupBy("landing_month", "column_name")
+            .agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("null_rows"),
+                 F.count_if(present).alias("distinct_values"), F.count_if(present & F.col("first")).alias("new_values")))
+
+
 def customer_order_summary(current: DataFrame) -> DataFrame:
     """Per customer: orders, revenue, first and last order time, distinct products."""
     return (current.where(F.col("customer_id").isNotNull())

@@ -374,6 +374,13 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_restatements(_read(spark, folder, ORDERS))
 
 
+def source_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, different and new values of every source column per landing month, for all datasets."""
+    parts = [reports.source_drift(_read(spark, folder, table)).select(F.lit(name).alias("dataset"), "*")
+             for name, table in (("orders", ORDERS), ("customers", CUSTOMERS), ("products", PRODUCTS))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: current orders, revenue, first and last order, distinct products."""
     return reports.customer_order_summary(_current_orders(spark, folder))

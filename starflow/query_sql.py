@@ -395,3 +395,14 @@ known AS (
   QUALIFY row_number() OVER (PARTITION BY m.known_month, order_id ORDER BY {_ORDERS_LATEST_FIRST}) = 1)
 SELECT CAST(date_trunc('month', {_PARSED}) AS DATE) AS order_month, known_month, count(*) AS orders, sum(total_amount) AS revenue
 FROM known GROUP BY 1, 2"""
+
+_SOURCE_COLUMNS = {
+    "orders": "order_id customer_id product_id order_date total_amount quantity order_status channel coupon_code",
+    "customers": "customer_id email first_name last_name segment region_id loyalty_tier",
+    "products": "product_id product_name category brand price updated_at"}
+
+SOURCE_DRIFT_SQL = " UNION ALL ".join(f"""SELECT '{dataset}' AS dataset, month AS landing_month, '{column}' AS column_name, count(*) AS rows,
+       count(*) FILTER (v IS NULL) AS null_rows, count(DISTINCT v) AS distinct_values, count(DISTINCT v) FILTER (first = month) AS new_values
+FROM (SELECT *, min(month) OVER (PARTITION BY v) AS first
+      FROM (SELECT {column} AS v, CAST(date_trunc('month', landed_at) AS DATE) AS month FROM shop_{dataset}))
+GROUP BY month""" for dataset, columns in _SOURCE_COLUMNS.items() for column in columns.split())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from conftest import folder
 from starflow import queries as q
 from starflow.operators.ordinals import global_prefix_sums
-from starflow.plans import reports, silver
-from starflow.sources.files import read_dataset
+from starflow.plans import dimensions, reports, silver
+from starflow.sources.files import read_dataset, written_once
 
 
 def plan_of(df) -> str:
@@ -47,3 +47,16 @@ def test_filters_reach_the_scan(spark):
     customers = silver.clean_customers(read_dataset(spark, folder("sf0.001"), "shop_customers"))
     plan = plan_of(customers.where(F.col("segment") == "consumer").select("customer_id"))
     assert "PushedFilters: [IsNotNull(segment), EqualTo(segment,consumer)]" in plan
+
+
+def test_dimension_load_reads_the_dimension_once(spark, tmp_path, monkeypatch):
+    current = spark.createDataFrame([(1, "new"), (3, "c")], "customer_id long, segment string")
+    stored = str(tmp_path / "dimension")
+    spark.sql("""SELECT 1L AS customer_id, 'old' AS segment, 1L AS DimCustomerKey, DATE'2024-01-01' + INTERVAL 0 DAY AS create_date,
+                 DATE'2024-01-01' + INTERVAL 0 DAY AS update_date UNION ALL SELECT 2L, 'b', 2L, NULL, NULL""").withColumns(
+        {c: F.col(c).cast("timestamp") for c in ("create_date", "update_date")}).write.parquet(stored)
+    plans = []
+    monkeypatch.setattr(dimensions, "written_once", lambda df: plans.append(plan_of(df)) or written_once(df))
+    loaded = dimensions.incremental_customer_dimension(current, spark.read.parquet(stored), "2024-02-01")
+    assert plans[0].count("FileScan parquet") == 1 and stored not in plan_of(loaded)
+    assert sorted((r.customer_id, r.segment, r.DimCustomerKey) for r in loaded.collect()) == [(1, "new", 1), (2, "b", 2), (3, "c", 3)]

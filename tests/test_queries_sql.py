@@ -43,6 +43,7 @@ CASES = {
     "revenue_by_region_year": (q.revenue_by_region_year, sql.REVENUE_BY_REGION_YEAR_SQL),
     "monthly_revenue_by_channel": (q.monthly_revenue_by_channel, sql.MONTHLY_REVENUE_BY_CHANNEL_SQL),
     "revenue_restatements": (q.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL),
+    "source_drift_report": (q.source_drift_report, sql.SOURCE_DRIFT_SQL),
     "customer_order_summary": (q.customer_order_summary, sql.CUSTOMER_ORDER_SUMMARY_SQL),
     "duplicate_order_report": (q.duplicate_order_report, sql.DUPLICATE_ORDER_REPORT_SQL),
     "late_arrivals_report": (q.late_arrivals_report, sql.LATE_ARRIVALS_REPORT_SQL),
