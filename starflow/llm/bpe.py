@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 
 #: Words of English-style byte-level vocabularies: contractions, letters, digits and other signs, each
 #: with one space before it, then white space.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORDS = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A single space between two other signs: the patterns above never match across its left side.
 _SEAM = regex.compile(r"(?<=\S) (?=\S)")
 #: Characters split in one step, and words that a worker remembers from batch to batch.
@@ -44,18 +44,22 @@ class Vocabulary:
 
     def __init__(self, lines: bytes):
         self.rank = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-        self.token: list[bytes | None] = [None] * (max(self.rank.values(), default=0) + 1)
+        tokens = [b""] * (max(self.rank.values(), default=0) + 1)
         for token, rank in self.rank.items():
-            self.token[rank] = token
+            tokens[rank] = token
         missing = [b for b in range(256) if bytes([b]) not in self.rank]
         if missing:
             raise ValueError(f"the vocabulary lacks {len(missing)} single bytes, {missing[0]} among them")
         self.of_byte = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
-        self.size = len(self.token)
+        self.size = len(tokens)
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self._length = np.array([len(t) for t in tokens], np.int32)
+        self._first = np.cumsum(self._length, dtype=np.int32) - self._length
         rank_of = self.rank.get
         pairs = sorted((left * self.size + right, rank) for token, rank in self.rank.items() for cut in range(1, len(token))
                        if (left := rank_of(token[:cut])) is not None and (right := rank_of(token[cut:])) is not None)
         self._pairs, self._merged = np.array([*pairs, (1 << 62, _NEVER)], np.int64).T.copy()
+        self.of_bytes = self.merged(np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256))  # for every pair of bytes
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair of tokens forms, _NEVER if there is none."""
@@ -64,6 +68,19 @@ class Vocabulary:
         return np.where(self._pairs[at] == pair, self._merged[at], _NEVER).astype(np.int32)
 
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the tokens stand for."""
+        return _runs(self._bytes, self._first[ids], self._length[ids]).tobytes()
+
+
+def _runs(values: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Runs of ``values`` one behind another, given where each starts and how long it is."""
+    ends = np.cumsum(counts, dtype=np.int64)
+    place = np.repeat(first - ends + counts, counts)
+    place += np.arange(len(place))
+    return values[place]
+
+
 class _Places:
     """Index from the rank that a pair would merge to, to the places of such pairs."""
 
@@ -110,7 +127,7 @@ def replay(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.n
     stop, before = np.arange(1, size + 1), np.arange(-1, size - 1)
     rank_at = np.full(size, _NEVER, np.int32)  # of the merge with the next token
     inner = np.flatnonzero(~opens[1:])
-    rank_at[inner] = vocabulary.merged(token[inner], token[inner + 1])
+    rank_at[inner] = vocabulary.of_bytes[data[inner].astype(np.int32) * 256 + data[inner + 1]]
     for bound in range(SPAN, vocabulary.size + SPAN, SPAN):
         places = _Places()
         due = np.flatnonzero(rank_at < bound)
@@ -171,11 +188,7 @@ class Encoder:
         self._ids = np.concatenate([self._ids, out])
 
     def _look_up(self, words: np.ndarray) -> np.ndarray:
-        counts = self._count[words]
-        ends = np.cumsum(counts, dtype=np.int32)
-        place = np.repeat(self._first[words] - ends + counts, counts)
-        place += np.arange(len(place), dtype=np.int32)
-        return self._ids[place]
+        return _runs(self._ids, self._first[words], self._count[words])
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for null and empty texts."""
@@ -215,8 +228,8 @@ def decode(ids: Column, ranks: bytes) -> Column:
     vocabulary fail."""
     @arrow_udf("binary")
     def of_ids(rows: pa.Array) -> pa.Array:
-        token = _encoder(ranks, WORDS).vocabulary.token.__getitem__
-        return pa.array([b"".join(map(token, r.values.to_numpy().tolist())) if r.is_valid else b"" for r in rows], pa.binary())
+        bytes_of = _encoder(ranks, WORDS).vocabulary.decode
+        return pa.array([bytes_of(r.values.to_numpy()) if r.is_valid else b"" for r in rows], pa.binary())
 
     return of_ids(ids)
 
