@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import islice
@@ -26,9 +26,9 @@ from pyspark.sql.functions import arrow_udf
 WORDS = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A single space between two other signs: the patterns above never match across its left side.
 _SEAM = regex.compile(r"(?<=\S) (?=\S)")
-#: Characters split in one step, and words that a worker remembers from batch to batch.
+#: Characters split in one step, and how many words a worker may still know when a batch begins.
 PIECE_CHARS = 1_000_000
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 200_000
 #: Ranks whose places are indexed at once.
 SPAN = 1024
 _NEVER = np.iinfo(np.int32).max
@@ -190,7 +190,7 @@ class Encoder:
     def _look_up(self, words: np.ndarray) -> np.ndarray:
         return _runs(self._ids, self._first[words], self._count[words])
 
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+    def __call__(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for null and empty texts."""
         if len(self._number) > KNOWN_WORDS:
             self._forget()
@@ -216,7 +216,7 @@ def encode(text: Column, ranks: bytes, words: str = WORDS) -> Column:
     for null and empty texts. ``ranks`` is the content of a rank file (see ``read_ranks``)."""
     @arrow_udf("array<int>")
     def of_texts(texts: pa.Array) -> pa.Array:
-        ids = _encoder(ranks, words)(texts.to_pylist())
+        ids = _encoder(ranks, words)(t.as_py() for t in texts)
         offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
