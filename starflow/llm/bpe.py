@@ -1,8 +1,8 @@
-"""Byte-level BPE: texts to token ids and back, by replaying merges over all new words of a batch.
+"""Byte-level BPE: texts to token ids and back, by replaying merges over many new words at once.
 
 A pattern splits texts into words, and no token crosses a word. Words that the Python worker already knows
 are looked up. The others are encoded together: an index lists the places of every pair of neighbouring
-tokens that can merge, merges run through all words at once in rank order, and each one renews only the
+tokens that can merge, merges run through all of them in rank order, and each one renews only the
 pairs with its neighbours.
 """
 
@@ -28,7 +28,9 @@ WORDS = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s
 _SEAM = regex.compile(r"(?<=\S) (?=\S)")
 #: Characters split in one step, and how many words a worker may still know when a batch begins.
 PIECE_CHARS = 1_000_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 1_000_000
+#: New words encoded together, which bounds the memory of a step.
+REPLAY_WORDS = 60_000
 #: Ranks whose places are indexed at once.
 SPAN = 1024
 _NEVER = np.iinfo(np.int32).max
@@ -179,7 +181,9 @@ class Encoder:
         whole = np.array([self.vocabulary.rank.get(w, -1) for w in new], np.int32)
         parted = whole < 0
         counts = np.ones(len(new), np.int32)
-        ids, counts[parted] = replay([w for w, p in zip(new, parted) if p], self.vocabulary) if parted.any() else (whole[:0], 0)
+        rest = [w for w, p in zip(new, parted) if p]
+        steps = [replay(rest[i : i + REPLAY_WORDS], self.vocabulary) for i in range(0, len(rest), REPLAY_WORDS)]
+        ids, counts[parted] = (np.concatenate(part) for part in zip(*steps)) if steps else (whole[:0], 0)
         out = np.empty(counts.sum(), np.int32)
         of_parted = np.repeat(parted, counts)
         out[of_parted], out[~of_parted] = ids, whole[~parted]
