@@ -1,102 +1,243 @@
 """Language-model scoring by context-tree weighting over bytes.
 
 A text is read as its lower-cased words, each followed by a space, and a closing newline. Every
-byte is eight binary choices. For each choice, the last 0 to ``depth`` bytes name a path of
-contexts; every context keeps a Krichevsky-Trofimov estimate from the whole training corpus, and
-context-tree weighting mixes the estimates of all depths by how well each explains that corpus.
+byte is eight binary choices. For each choice, the last 0 to 5 bytes name a path of contexts; every
+context keeps a Krichevsky-Trofimov estimate from the whole training corpus, and context-tree
+weighting mixes the estimates of all depths by how well each explains that corpus.
+
+A byte's probability depends only on the byte and its context, together a *gram*. So every distinct
+gram of the corpus is counted once and gets its probability once. Grams that share their nearest
+three context bytes meet in one task, which weighs that part of the tree; the few contexts of up to
+two bytes are weighed on the driver. Texts then add up the values of their grams.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starflow.llm.tables import stored
+from starflow.llm.tables import numbered, quoted, restored, stored
 from starflow.llm.wordstream import END, SpanHashes, byte_values, steps, stream, words
-from starflow.session import checkpoint_root
 
 DEPTH = 5
-#: Contexts of each depth that tasks receive. A choice made at least 1/MAX_CONTEXTS of the time is
-#: always among them; all others stay in distributed tables, where scoring looks them up.
-MAX_CONTEXTS = 1 << 21
-#: Words that tasks receive with their counts: those with at least 1/COMMON_WORDS of all tokens.
-COMMON_WORDS = 1 << 17
-COMMON_GRAMS = 1 << 20
-#: Text bytes counted and scored in one step, and distinct keys a counting task holds before it
-#: passes them on.
+#: Contexts up to this many bytes are weighed on the driver. Text in UTF-8 has at most a few million
+#: different sequences of three bytes, whatever its size.
+SHARED_DEPTH = 2
+#: Values of the most frequent grams and words that tasks receive; others are joined to the texts.
+COMMON_GRAMS, COMMON_WORDS = 1 << 20, 1 << 17
+#: Text bytes counted and scored in one step, distinct keys a counting task holds before it passes
+#: them on, and grams weighed in one step.
 COUNT_BYTES, SCORE_BYTES = 2_000_000, 1_000_000
-HELD_KEYS = 3_000_000
+HELD_KEYS, TREE_ROWS = 3_000_000, 500_000
+GRAM, WORD = 0, 1
+#: The key under which the end of a text is counted among the words.
+END_KEY = 0
 
 
-def grams(data: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-    """For every byte of a stream, that byte and the ``depth`` before it in one integer, the latest
-    lowest. Each text begins after imaginary newlines."""
+def grams(data: np.ndarray) -> np.ndarray:
+    """For every byte of a stream, its context and the byte itself in one integer: the nearest
+    context byte highest, the byte lowest. Each text begins after imaginary newlines."""
+    place_of = lambda back: 8 * (DEPTH + 1 - back)
     packed = data.astype(np.int64)
-    for back in range(1, depth + 1):
-        packed[back:] |= data[:-back].astype(np.int64) << (8 * back)
+    for back in range(1, DEPTH + 1):
+        packed[back:] |= data[:-back].astype(np.int64) << place_of(back)
     starts = np.append(0, np.flatnonzero(data[:-1] == END) + 1)
-    for place in range(depth):
-        at = starts[starts + place < len(data)] + place
-        known = (1 << (8 * (place + 1))) - 1
-        newlines = sum(END << (8 * back) for back in range(place + 1, depth + 1))
-        inside = at < np.append(starts[1:], len(data))[: len(at)]
-        at = at[inside]
-        packed[at] = packed[at] & known | newlines
+    ends = np.append(starts[1:], len(data))
+    for place in range(DEPTH):
+        at = (starts + place)[starts + place < ends]
+        known = 0xFF | sum(0xFF << place_of(back) for back in range(1, place + 1))
+        packed[at] = packed[at] & known | sum(END << place_of(back) for back in range(place + 1, DEPTH + 1))
     return packed
 
 
-def _log_gamma(x: Column) -> Column:
-    """ln Γ(x) for x >= 0.5 by Stirling's series after eight steps of the recurrence."""
-    x, steps_up = x.cast("double"), F.lit(0.0)
-    for i in range(0, 8, 4):
-        steps_up = steps_up + F.log((x + i) * (x + i + 1) * (x + i + 2) * (x + i + 3))
-    y = x + 8
-    series = 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + series - steps_up
-
+def word_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words of a stream and the text number of each, and then those of the ends."""
+    start, end, text = words(data)
+    n = int((data == END).sum())
+    return np.append(SpanHashes(data)(start, end).view(np.int64), np.full(n, END_KEY)), np.append(text, np.arange(n))
 
-def _log_kt(zeros: Column, ones: Column) -> Column:
-    """Log probability that the estimator gives any order of these zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
+# --- counting ---------------------------------------------------------------------------------------
 
-def _sums(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    key, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return key, np.bincount(which, np.concatenate([n for _, n in parts])).astype(np.int64)
+def _sums(parts: list[tuple[np.ndarray, np.ndarray, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    key, which = np.unique(np.concatenate([k for k, _, _ in parts]), return_inverse=True)
+    n = np.concatenate([n for _, n, _ in parts])
+    learned = np.concatenate([n * training for _, n, training in parts])
+    return key, np.bincount(which, n).astype(np.int64), np.bincount(which, learned).astype(np.int64)
 
 
-def _count_keys(batches):
-    """Grams (kind 0) and words (kind 1) of a task's texts with their counts, summed up in runs of
-    a bounded size."""
-    held: dict[int, list] = {0: [], 1: []}
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams and words of a task's texts with their counts in all and in training texts, summed up in
+    runs of a bounded size."""
+    held: dict[int, list] = {GRAM: [], WORD: []}
 
     def emptied():
         for kind, parts in held.items():
             if parts:
-                key, n = _sums(parts)
+                sums = _sums(parts)
                 parts.clear()
-                for at in range(0, len(key), 100_000):
-                    k, m = key[at : at + 100_000], n[at : at + 100_000]
-                    yield pa.record_batch([pa.array(np.full(len(k), kind, np.int8)), pa.array(k), pa.array(m)],
-                                          ["kind", "key", "n"])
+                for at in range(0, len(sums[0]), 100_000):
+                    columns = [pa.array(c[at : at + 100_000]) for c in sums]
+                    yield pa.record_batch([pa.array(np.full(len(columns[0]), kind, np.int8)), *columns], ["kind", "key", "n", "learned"])
 
     for batch in batches:
-        for part in steps(byte_values(batch.column(0)), COUNT_BYTES):
-            data = stream(part)
-            start, end, _ = words(data)
-            for kind, keys in ((0, grams(data)), (1, SpanHashes(data)(start, end).view(np.int64))):
-                held[kind].append(np.unique(keys, return_counts=True))
-            if sum(len(k) for parts in held.values() for k, _ in parts) > HELD_KEYS:
-                yield from emptied()
+        training = batch.column(1).to_numpy(zero_copy_only=False)
+        texts = byte_values(batch.column(0))
+        for learns in (False, True):
+            for part in steps([t for t, own in zip(texts, training, strict=True) if own == learns], COUNT_BYTES):
+                data = stream(part)
+                for kind, keys in ((GRAM, grams(data)), (WORD, word_keys(data)[0])):
+                    held[kind].append((*np.unique(keys, return_counts=True), learns))
+                if sum(len(k) for parts in held.values() for k, _, _ in parts) > HELD_KEYS:
+                    yield from emptied()
     yield from emptied()
 
 
+# --- the tree ---------------------------------------------------------------------------------------
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln Γ(x) for x >= 0.5 by Stirling's series after eight steps of the recurrence."""
+    steps_up = sum(np.log((x + i) * (x + i + 1) * (x + i + 2) * (x + i + 3)) for i in (0, 4))
+    y = x + 8
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - steps_up
+
+
+def _nodes(rows: np.ndarray, bit: int) -> np.ndarray:
+    """First row of each node of one binary choice: a context with the bits chosen before."""
+    node = rows >> (8 - bit)
+    return np.flatnonzero(np.append(True, node[1:] != node[:-1])) if len(rows) else np.empty(0, np.int64)
+
+
+def _node_of_rows(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(rows), np.int64)
+    first[starts] = 1
+    return np.cumsum(first) - 1
+
+
+@dataclass
+class Level:
+    """All contexts of one depth. ``rows`` are sorted (context, byte) pairs. For each bit and node, ``one``
+    is the chance of a one and ``stay`` the share of the mixture that stays at this depth, 0 where
+    the training texts never came."""
+
+    rows: np.ndarray
+    one: list[np.ndarray]
+    stay: list[np.ndarray]
+
+
+def weigh(rows: np.ndarray, n: np.ndarray, below: list[np.ndarray] | None) -> tuple[Level, list[np.ndarray]]:
+    """The level of (context, byte) pairs seen ``n`` times, and the log probability of each node's subtree.
+    ``below`` holds the sums of these over the next longer contexts, None at the longest."""
+    level, mixed, half = Level(rows, [], []), [], math.log(0.5)
+    for bit in range(8):
+        starts = _nodes(rows, bit)
+        total = np.add.reduceat(n, starts) if len(rows) else n
+        ones = np.add.reduceat(n * (rows >> (7 - bit) & 1), starts) if len(rows) else n
+        own = _log_gamma(total - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(total + 1.0) - math.log(math.pi)
+        mixed.append(own if below is None else half + np.logaddexp(own, below[bit]))
+        level.one.append((ones + 0.5) / (total + 1))
+        stay = 1.0 if below is None else np.maximum(np.exp(own + half - mixed[bit]), np.finfo(float).tiny)
+        level.stay.append(np.where(total > 0, stay, 0.0))
+    return level, mixed
+
+
+def shorten(rows: np.ndarray, n: np.ndarray, mixed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Rows, counts and sums of ``mixed`` for contexts without their farthest byte."""
+    shorter, parent = np.unique(rows >> 16 << 8 | rows & 0xFF, return_inverse=True)
+    below = []
+    for bit in range(8):
+        starts = _nodes(shorter, bit)
+        above = _node_of_rows(shorter, starts)[parent[_nodes(rows, bit)]]
+        below.append(np.bincount(above, mixed[bit], len(starts)))
+    return shorter, np.bincount(parent, n, len(shorter)).astype(np.int64), below
+
+
+def _weigh_down_to(depth: int, lowest: int, rows: np.ndarray, n: np.ndarray, below: list[np.ndarray] | None):
+    """Levels of ``depth`` down to ``lowest``, longest first, and what the next shorter one starts from."""
+    levels = []
+    for _ in range(depth, lowest - 1, -1):
+        level, mixed = weigh(rows, n, below)
+        levels.append(level)
+        rows, n, below = shorten(rows, n, mixed)
+    return levels, (rows, n, below)
+
+
+def log10_of(keys: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """log10 probability of each gram's byte; ``levels`` are those of depth 0 to DEPTH and hold it."""
+    total, byte = np.zeros(len(keys)), keys & 0xFF
+    row = [np.searchsorted(level.rows, keys >> 8 * (DEPTH + 1 - d) << 8 | byte) for d, level in enumerate(levels)]
+    for bit in range(8):
+        chance, rest, last = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
+        for level, at in zip(levels, row, strict=True):
+            node = _node_of_rows(level.rows, _nodes(level.rows, bit))[at]
+            one, stay = level.one[bit][node], level.stay[bit][node]
+            chance += rest * stay * one
+            rest *= 1 - stay
+            last = np.where(stay > 0, one, last)
+        chance += rest * last
+        total += np.log10(np.where(byte >> (7 - bit) & 1, chance, 1 - chance))
+    return total
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Columns key, n and learned of sorted grams, in steps that never part grams with the same nearest
+    three context bytes. Such a group has at most 256**3 grams."""
+    near, held, size = 8 * (DEPTH - SHARED_DEPTH), [], 0
+    for batch in batches:
+        held.append(np.stack([c.to_numpy() for c in batch.columns]))
+        size += batch.num_rows
+        if size >= TREE_ROWS:
+            rows = np.concatenate(held, axis=1)
+            cut = np.searchsorted(rows[0], rows[0, -1] >> near << near)
+            held, size = [rows[:, cut:]], len(rows[0]) - cut
+            if cut:
+                yield rows[:, :cut]
+    if size:
+        yield np.concatenate(held, axis=1)
+
+
+def _shared_levels(found: DataFrame) -> list[Level]:
+    """The levels of the shortest contexts, from sums over all longer ones."""
+    def sums(batches):
+        for key, _, learned in _whole_groups(batches):
+            _, (rows, n, below) = _weigh_down_to(DEPTH, SHARED_DEPTH + 1, key, learned, None)
+            for bit in range(9):
+                node, value = (rows, n.astype(float)) if bit == 8 else (rows[_nodes(rows, bit)] >> (8 - bit), below[bit])
+                yield pa.record_batch([pa.array(np.full(len(node), bit, np.int8)), pa.array(node), pa.array(value)], ["bit", "node", "value"])
+
+    table = found.mapInArrow(sums, "bit byte, node long, value double").groupBy("bit", "node").agg(F.sum("value").alias("value")).toArrow()
+    bit, node, value = (c.to_numpy() for c in table.columns)
+    order = np.lexsort((node, bit))
+    bit, node, value = bit[order], node[order], value[order]
+    rows, n = node[bit == 8], value[bit == 8].astype(np.int64)
+    levels, _ = _weigh_down_to(SHARED_DEPTH, 0, rows, n, [value[bit == b] for b in range(8)])
+    return levels[::-1]
+
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """Columns key, n and log10 (the log10 probability of the gram's byte after its context) for every row
+    (key, n, learned) of distinct grams."""
+    near = F.shiftright("key", 8 * (DEPTH - SHARED_DEPTH))
+    found = counts.select("key", "n", "learned").repartition(near).sortWithinPartitions("key")
+    shared = counts.sparkSession.sparkContext.broadcast(_shared_levels(found))
+
+    def values(batches):
+        for key, n, learned in _whole_groups(batches):
+            levels, _ = _weigh_down_to(DEPTH, SHARED_DEPTH + 1, key, learned, None)
+            yield pa.record_batch([pa.array(key), pa.array(n), pa.array(log10_of(key, shared.value + levels[::-1]))], ["key", "n", "log10"])
+
+    return found.mapInArrow(values, "key long, n long, log10 double")
+
+
+# --- scoring ----------------------------------------------------------------------------------------
+
 class Lookup:
     """Place of 64-bit keys in an array of distinct keys, by hashing with open addressing."""
 
@@ -128,222 +269,92 @@ class Lookup:
 
 
 @dataclass
-class Contexts:
-    """The frequent contexts of one depth with the chance of a one and the share of the mixture that
-    stays at this depth. ``complete`` says that there are no others."""
+class Common:
+    """Values of the most frequent keys of one kind; the last one stands for absent keys."""
 
     find: Lookup
-    one: np.ndarray
-    stay: np.ndarray
-    complete: bool
-
-
-@dataclass
-class LanguageModel:
-    """``depths`` is the context tree. ``gram`` finds frequent grams in ``gram_log10``, where their
-    probability is worked out beforehand; ``word`` finds common words in ``word_count``."""
-
-    depths: list[Contexts]
-    gram: Lookup
-    gram_log10: np.ndarray
-    word: Lookup
-    word_count: np.ndarray
-    tokens: int
-    distinct: int
-    texts: int
-
-    def text_log10(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """log10 probability of every text of a stream without its open grams, which need rare
-        contexts; then these grams and the text number of each."""
-        packed = grams(data)
-        place = self.gram(packed)
-        logs = self.gram_log10[place]
-        other = np.flatnonzero(place < 0)
-        unique, which = np.unique(packed[other], return_inverse=True)
-        values, sure = self.log10_bytes(unique)
-        logs[other] = np.where(sure, values, 0.0)[which]
-        left = other[~sure[which]]
-        starts = np.flatnonzero(np.append(True, data[:-1] == END))
-        return np.add.reduceat(logs, starts), packed[left], np.searchsorted(starts, left, "right") - 1
-
-    def log10_bytes(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of the last byte of each gram after the bytes before it, and whether
-        the contexts at hand suffice for it."""
-        total, sure = np.zeros(len(packed)), np.ones(len(packed), bool)
-        last = packed & 0xFF
-        for bit in range(8):
-            choice = (1 << bit) | (last >> (8 - bit))
-            chance, rest, kept = np.zeros(len(packed)), np.ones(len(packed)), np.full(len(packed), 0.5)
-            at = np.arange(len(packed))
-            for depth, contexts in enumerate(self.depths):
-                place = contexts.find((packed[at] & (((1 << (8 * depth)) - 1) << 8)) | choice[at])
-                known = place >= 0
-                sure[at[~known]] &= contexts.complete
-                at, place = at[known], place[known]
-                kept[at], stay = contexts.one[place], contexts.stay[place]
-                chance[at] += rest[at] * stay * kept[at]
-                rest[at] *= 1 - stay
-            chance += rest * kept
-            one = (last >> (7 - bit)) & 1
-            total += np.log10(np.where(one == 1, chance, 1 - chance))
-        return total, sure
-
-
-@dataclass
-class Counted:
-    """What stays distributed: all words (key, n) and, if tasks lack some contexts, all contexts of
-    each depth (key, chance), with the chance of a one where no deeper context is known."""
-
-    words: DataFrame
-    contexts: list[DataFrame]
-
-    def log10_grams(self, grams: DataFrame) -> DataFrame:
-        """Distinct values of the column gram with their log10 probability, from the deepest known
-        context of each choice."""
-        left = grams.distinct().select("gram", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")).select(
-            "gram", F.expr("shiftleft(1L, bit) | shiftright(gram & 255L, 8 - bit)").alias("choice"),
-            F.expr("shiftright(gram, 7 - bit) & 1L").alias("one"))
-        found = []
-        for d in range(len(self.contexts) - 1, -1, -1):
-            key = F.col("gram").bitwiseAND(F.lit(((1 << (8 * d)) - 1) << 8)).bitwiseOR(F.col("choice"))
-            looked_up = stored(left.withColumn("key", key).join(self.contexts[d], "key", "left").drop("key"))
-            found.append(looked_up.where("chance IS NOT NULL"))
-            left = looked_up.where("chance IS NULL").drop("chance")
-        every = left.withColumn("chance", F.lit(0.5))
-        for part in found:
-            every = every.unionByName(part)
-        return every.groupBy("gram").agg(F.sum(F.log10(F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance")))).alias("log10"))
-
-
-def _chances(levels: list[DataFrame]) -> list[DataFrame]:
-    """From the shortest contexts down, mix the estimates along the path to every context."""
-    done = []
-    for d, level in enumerate(levels):
-        if d:
-            above = done[-1].select(F.col("key").alias("_above"), F.col("past").alias("_past"), F.col("rest").alias("_rest"))
-            level = level.join(above, F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1)) == F.col("_above"))
-        else:
-            level = level.withColumns({"_past": F.lit(0.0), "_rest": F.lit(1.0)})
-        level = level.select("key", "one", (F.col("_past") + F.col("_rest") * F.col("stay") * F.col("one")).alias("past"),
-                             (F.col("_rest") * (1 - F.col("stay"))).alias("rest"))
-        done.append(stored(level.withColumn("chance", F.col("past") + F.col("rest") * F.col("one"))))
-    return [level.select("key", "chance") for level in done]
-
-
-def _tree(counts: DataFrame, n_bytes: int, depth: int, max_contexts: int) -> tuple[list[Contexts], list[DataFrame]]:
-    """Weigh the contexts of every depth, deepest first. Returns the frequent ones, and tables of all
-    if there are others."""
-    choices = counts.select(F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"), "key", "n").select(
-        F.expr("(key & ~255L) | shiftleft(1L, bit) | shiftright(key & 255L, 8 - bit)").alias("key"),
-        F.expr("shiftright(key, 7 - bit) & 1L").alias("one"), "n")
-    level = choices.groupBy("key").agg(F.sum(F.expr("n * (1 - one)")).alias("zeros"), F.sum(F.expr("n * one")).alias("ones"),
-                                       F.lit(None).cast("double").alias("below"))
-    found, levels = [], []
-    for d in range(depth, -1, -1):
-        own, half = _log_kt(F.col("zeros"), F.col("ones")), math.log(0.5)
-        level = level.withColumn("own", own).withColumn("above", F.greatest("own", "below"))
-        mixed = F.col("above") + half + F.log(F.exp(F.col("own") - F.col("above")) + F.exp(F.col("below") - F.col("above")))
-        level = level.withColumn("mixed", F.coalesce(mixed, F.col("own"))).select("key", "zeros", "ones", "own", "mixed").checkpoint()
-        one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        stay = F.lit(1.0) if d == depth else F.exp(F.col("own") + half - F.col("mixed"))
-        levels.append(level.select("key", one.alias("one"), stay.alias("stay")))
-        kept = level.where((F.col("zeros") + F.col("ones")) * max_contexts >= 8 * n_bytes).select(
-            "key", one.cast("float").alias("one"), stay.cast("float").alias("stay")).toArrow()
-        found.append(Contexts(Lookup(kept[0].to_numpy()), kept[1].to_numpy(), kept[2].to_numpy(), kept.num_rows == level.count()))
-        if d:
-            shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1))
-            level = level.groupBy(shorter.alias("key")).agg(
-                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
-    return found[::-1], [] if all(c.complete for c in found) else _chances(levels[::-1])
-
-
-def train(texts: DataFrame, text: str, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS,
-          common_words: int = COMMON_WORDS) -> tuple[LanguageModel, Counted]:
-    """Count every whole text and weigh the context tree.
-
-    Returns the model that tasks receive and the tables of all that was counted. An empty
-    corpus gives a model that takes every binary choice as even.
+    log10: np.ndarray
+    known: np.ndarray
+
+    def sums(self, keys: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Per text the sum of values, the number of known keys and the list of absent keys."""
+        place = self.find(keys)
+        absent = place < 0
+        order = np.argsort(text[absent], kind="stable")
+        bounds = np.append(0, np.cumsum(np.bincount(text[absent], minlength=n)))
+        return (np.bincount(text, self.log10[place], n), np.bincount(text, self.known[place], n).astype(np.int64),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[absent][order])))
+
+
+def _common(values: DataFrame, limit: int) -> Common:
+    """The most frequent rows of ``values``, at most ``limit``."""
+    size = F.floor(F.log2("n") * 8)
+    room, lowest = limit, math.inf
+    for row in sorted(values.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["size"]
+    table = values.where(size >= F.lit(float(lowest))).select("key", "log10", "known").toArrow()
+    key, log10, known = (c.to_numpy() for c in table.columns)
+    return Common(Lookup(key), np.append(log10, 0.0), np.append(known, False))
+
+
+RESULT = ("struct<n_bytes:long,n_tokens:long,log10_probability:double,word_log10:double,n_known:long,"
+          "grams:array<long>,words:array<long>>")
+
+
+def score(docs: DataFrame, text: str, training: Column) -> DataFrame:
+    """Score every whole text by what the rows where ``training`` holds teach, with an add-one word model
+    beside the byte model.
+
+    Replaces ``text`` by n_tokens (words and one end), n_known (those seen in training), train_tokens
+    (all tokens of training), word_log10 and log10_probability (of the text under either model) and
+    bits_per_byte (code length under the byte model); other columns stay, but for earlier ones of
+    these names. A null text counts as empty, and a null ``training`` as false. Without training
+    rows every binary choice is even.
     """
-    checkpoint_root(texts.sparkSession)
-    counts = texts.select(text).mapInArrow(_count_keys, "kind byte, key long, n long").groupBy("kind", "key").agg(
-        F.sum("n").alias("n")).checkpoint()
-    sums = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("keys")).collect()}
-    n_texts = texts.count()
-    vocabulary = counts.where("kind = 1").select("key", "n")
-    n_words, distinct = (sums[1]["n"], sums[1]["keys"]) if 1 in sums else (0, 0)
-    tokens = n_words + n_texts
-    common = vocabulary.where(F.col("n") * common_words >= tokens).toArrow()
-    none = np.empty(0, np.int64)
-    model = LanguageModel([], Lookup(none), np.zeros(1), Lookup(common[0].to_numpy()), np.append(common[1].to_numpy(), 0),
-                          tokens, distinct + (n_texts > 0), n_texts)
-    contexts = []
-    if 0 in sums:
-        seen = counts.where("kind = 0").select("key", "n")
-        model.depths, contexts = _tree(seen, sums[0]["n"], depth, max_contexts)
-        frequent = seen.where(F.col("n") * COMMON_GRAMS >= sums[0]["n"]).select("key").toArrow()[0].to_numpy()
-        values, sure = model.log10_bytes(frequent)
-        model.gram, model.gram_log10 = Lookup(frequent[sure]), np.append(values[sure], 0.0)
-    return model, Counted(vocabulary, contexts)
-
-
-RESULT = "struct<log10_probability:double,n_tokens:long,n_common:long,common_log10:double,rare:array<long>,open:array<long>>"
-
-
-def score(text: Column, model: LanguageModel) -> Column:
-    """For each whole text its log10 probability, its number of tokens, the sum of log10(count + 1)
-    over common words and the end, the keys of its other words, and its grams that need rare contexts,
-    which the probability leaves out. Null counts as empty."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+    added = ["n_tokens", "n_known", "train_tokens", "word_log10", "log10_probability", "bits_per_byte"]
+    kept = [c for c in docs.columns if c not in (text, *added)]
+    learns = F.coalesce(training, F.lit(False))
+    counts = stored(docs.select(F.col(quoted(text)), learns).mapInArrow(_count_keys, "kind byte, key long, n long, learned long").groupBy(
+        "kind", "key").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")))
+    of_words = counts.where(f"kind = {WORD}")
+    size = of_words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("tokens"), F.count_if(F.col("learned") > 0).alias("distinct")).first()
+    values = stored(gram_values(counts.where(f"kind = {GRAM}")).select(F.lit(GRAM).alias("kind"), "key", "n", "log10", F.lit(False).alias("known")).unionByName(
+        of_words.select(F.lit(WORD).alias("kind"), "key", "n", F.log10(F.col("learned") + 1.0).alias("log10"), (F.col("learned") > 0).alias("known"))))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        [_common(values.where(f"kind = {kind}"), limit) for kind, limit in ((GRAM, COMMON_GRAMS), (WORD, COMMON_WORDS))])
 
     @arrow_udf(RESULT)
     def of_texts(texts: pa.Array) -> pa.Array:
-        model, columns = shared.value, [[np.empty(0)], [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)], [], []]
+        gram, word = shared.value
+        kind = pa.struct([*((c, pa.int64()) for c in ("n_bytes", "n_tokens")), *((c, pa.float64()) for c in ("log10_probability", "word_log10")),
+                          ("n_known", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("grams", "words"))])
+        done = []
         for part in steps(byte_values(texts), SCORE_BYTES):
             data, n = stream(part), len(part)
-            sums, left, left_owner = model.text_log10(data)
-            start, end, owner = words(data)
-            key = SpanHashes(data)(start, end).view(np.int64)
-            place = model.word(key)
-            common = place >= 0
-            known = np.bincount(owner[common], minlength=n)
-            logs = np.bincount(owner[common], np.log10(model.word_count[place[common]] + 1.0), n)
-            rare = ~common
-            bounds = np.append(0, np.cumsum(np.bincount(owner[rare], minlength=n)))
-            for into, values in zip(columns, (sums, np.bincount(owner, minlength=n) + 1, known + (model.texts > 0),
-                                              logs + math.log10(model.texts + 1)), strict=False):
-                into.append(values)
-            columns[4].append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(key[rare])))
-            bounds = np.append(0, np.cumsum(np.bincount(left_owner, minlength=n)))
-            columns[5].append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(left)))
-        lists = [pa.concat_arrays(c) if c else pa.array([], pa.list_(pa.int64())) for c in columns[4:]]
-        return pa.StructArray.from_arrays([*(pa.array(np.concatenate(c)) for c in columns[:4]), *lists],
-                                          ["log10_probability", "n_tokens", "n_common", "common_log10", "rare", "open"])
-
-    return of_texts(text)
-
-
-def compare_with_words(texts: DataFrame, text: str, model: LanguageModel, counted: Counted) -> DataFrame:
-    """Score whole texts and set an add-one word model beside the byte model.
-
-    Adds n_tokens (words and one end), n_known (those seen in training), word_log10 (the word
-    model's log10 probability) and log10_probability (the byte model's) to the other columns of
-    ``texts``; earlier columns of these names are replaced. Common words and contexts are looked up
-    where the text is read; only the keys of rare words and of grams with rare contexts are shuffled.
-    """
-    added = ["n_tokens", "n_known", "word_log10", "log10_probability"]
-    scored = texts.withColumn("_s", score(F.col(text), model)).drop(text, *added).withColumn(
-        "_row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("_row", F.explode("_s.rare").alias("key")).join(counted.words, "key").groupBy("_row").agg(
-        F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_log10"))
-    probability = F.col("_s.log10_probability")
-    if counted.contexts:
-        left = scored.select("_row", F.explode("_s.open").alias("gram"))
-        sums = left.join(counted.log10_grams(left.select("gram")), "gram").groupBy("_row").agg(F.sum("log10").alias("_open_log10"))
-        scored = scored.join(sums, "_row", "left")
-        probability = probability + F.coalesce("_open_log10", F.lit(0.0))
-    unseen = math.log10(model.tokens + model.distinct + 1)
-    return scored.join(rare, "_row", "left").select(
-        *[c for c in scored.columns if c not in ("_s", "_row", "_open_log10")], F.col("_s.n_tokens").alias("n_tokens"),
-        (F.col("_s.n_common") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("_s.common_log10") + F.coalesce("_log10", F.lit(0.0)) - F.col("_s.n_tokens") * unseen).alias("word_log10"),
-        probability.alias("log10_probability"))
+            ended = data == END
+            owner = np.cumsum(ended) - ended
+            probability, _, open_grams = gram.sums(grams(data), owner, n)
+            keys, word_owner = word_keys(data)
+            word_log10, known, open_words = word.sums(keys, word_owner, n)
+            done.append(pa.StructArray.from_arrays([
+                pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(word_owner, minlength=n)), pa.array(probability),
+                pa.array(word_log10), pa.array(known), open_grams, open_words], fields=list(kind)))
+        return pa.concat_arrays(done) if done else pa.array([], kind)
+
+    scored = stored(docs.select(*numbered(kept), of_texts(F.col(quoted(text))).alias("s")).withColumn("row", F.monotonically_increasing_id()))
+    left = scored.select("row", F.lit(GRAM).alias("kind"), F.explode("s.grams").alias("key")).unionByName(
+        scored.select("row", F.lit(WORD).alias("kind"), F.explode("s.words").alias("key")))
+    rest = left.join(values, ["kind", "key"]).groupBy("row").agg(
+        F.sum(F.when(F.col("kind") == GRAM, F.col("log10"))).alias("gram_log10"),
+        F.sum(F.when(F.col("kind") == WORD, F.col("log10"))).alias("word_log10"), F.count_if("known").alias("known"))
+    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
+    unseen = math.log10(size.tokens + size.distinct + 1)
+    probability = plus("s.log10_probability", "gram_log10")
+    return scored.join(rest, "row", "left").select(
+        *restored(kept), F.col("s.n_tokens").alias("n_tokens"), plus("s.n_known", "known").alias("n_known"),
+        F.lit(size.tokens).cast("long").alias("train_tokens"),
+        (plus("s.word_log10", "word_log10") - F.col("s.n_tokens") * unseen).alias("word_log10"),
+        probability.alias("log10_probability"), (-probability * math.log2(10) / F.col("s.n_bytes")).alias("bits_per_byte"))

@@ -78,11 +78,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under byte contexts and under an add-one word model."""
     held_out = fold(F.col("doc_id"), 7) == 2
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model, vocabulary = contexttree.train(docs.where(~held_out), "text")
-    scored = contexttree.compare_with_words(docs.withColumn("held_out", held_out), "text", model, vocabulary)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                         F.col("word_log10").alias("base_score"), F.col("log10_probability").alias("score"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return contexttree.score(docs, "text", ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.col("word_log10").alias("base_score"),
+        F.col("log10_probability").alias("score"), "bits_per_byte")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
