@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from starflow.llm.tables import numbered, quoted, restored
 from starflow.llm.wordstream import SPACE, byte_values
 from starflow.session import checkpoint_root
 
@@ -55,12 +56,15 @@ def _runs(hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
 
 
-def search(text: bytes, automaton: ahocorasick.Automaton | None) -> dict:
-    """Words, runs of hit words, their character spans in ``text``, and the items found."""
+def search(text: bytes, automaton: ahocorasick.Automaton | None, earlier: dict | None = None) -> dict:
+    """Words, runs of hit words, their character spans in ``text``, and the items found, together with
+    what an ``earlier`` search of the same text found."""
     folded = text.translate(_FOLD)
     found = folded.split()
     line = b" " + b" ".join(found) + b" "
     matches = list(automaton.iter(line.decode("latin-1"))) if automaton and found else []
+    if not matches and earlier:
+        return earlier
     if not matches:
         return {"n_words": len(found), "hits": [], "spans": [], "items": []}
     closed = np.flatnonzero(np.frombuffer(line, np.uint8) == SPACE)
@@ -68,6 +72,9 @@ def search(text: bytes, automaton: ahocorasick.Automaton | None) -> dict:
     last = np.searchsorted(closed, [end for end, _ in matches])
     np.add.at(hit, last - [n for _, (n, _) in matches], 1)
     np.add.at(hit, last, -1)
+    for run in earlier["hits"] if earlier else ():
+        hit[run["first"]] += 1
+        hit[run["last"] + 1] -= 1
     first_word, last_word = _runs(np.cumsum(hit)[:-1] > 0)
     raw = np.frombuffer(text, np.uint8)
     start, end = _runs(np.frombuffer(folded, np.uint8) != SPACE)
@@ -76,18 +83,18 @@ def search(text: bytes, automaton: ahocorasick.Automaton | None) -> dict:
             "hits": [{"first": int(a), "last": int(b)} for a, b in zip(first_word, last_word, strict=True)],
             "spans": [{"start": int(characters[start[a]]) - 1, "end": int(characters[end[b]])}
                       for a, b in zip(first_word, last_word, strict=True)],
-            "items": sorted({i for _, (_, ids) in matches for i in ids if i is not None})}
+            "items": sorted({i for _, (_, ids) in matches for i in ids if i is not None}.union(earlier["items"] if earlier else ()))}
 
 
-def _scan(text: Column, automaton) -> Column:
+def _scan(text: Column, earlier: Column, automaton) -> Column:
     @arrow_udf(RESULT)
-    def of_texts(texts: pa.Array) -> pa.Array:
+    def of_texts(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         pair = lambda a, b: pa.list_(pa.struct([(a, pa.int32()), (b, pa.int32())]))
         kind = pa.struct([("n_words", pa.int64()), ("hits", pair("first", "last")), ("spans", pair("start", "end")),
                           ("items", pa.list_(pa.string()))])
-        return pa.array([search(t, automaton.value) for t in byte_values(texts)], kind)
+        return pa.array([search(t, automaton.value, e) for t, e in zip(byte_values(texts), earlier.to_pylist(), strict=True)], kind)
 
-    return of_texts(text)
+    return of_texts(text, earlier)
 
 
 def find_passages(docs: DataFrame, text: str, benchmark: DataFrame, item: str, item_text: str,
@@ -100,21 +107,18 @@ def find_passages(docs: DataFrame, text: str, benchmark: DataFrame, item: str, i
     ``into`` is replaced. An empty benchmark finds nothing.
     """
     spark = docs.sparkSession
+    item, item_text = F.col(quoted(item)), F.col(quoted(item_text))
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     parts = max(1, -(-size // part_bytes))
     part = F.pmod(F.xxhash64(item_text), F.lit(parts))
-    found = []
+    kept = [c for c in docs.columns if c != into]
+    rows_left = docs.select(*numbered(kept), F.col(quoted(text)).alias("text"), F.lit(None).cast(RESULT).alias("found"))
     for i in range(parts):
-        rows = benchmark.where((part == i) & F.col(item_text).isNotNull()).select(F.col(item).cast("string"), item_text)
+        rows = benchmark.where((part == i) & item_text.isNotNull()).select(item.cast("string"), item_text)
         automaton = build([(r[0], r[1].encode()) for r in rows.toLocalIterator()], window)
-        docs = docs.withColumn(f"_part{i}", _scan(F.col(text), spark.sparkContext.broadcast(automaton)))
-        found.append(f"_part{i}")
+        rows_left = rows_left.withColumn("found", _scan(F.col("text"), F.col("found"), spark.sparkContext.broadcast(automaton)))
         if parts > 1:  # one automaton at a time in a task's memory
             checkpoint_root(spark)
-            docs = docs.checkpoint()
-    hit_words = F.array_distinct(F.flatten(F.concat(*[
-        F.transform(f"{c}.hits", lambda h: F.sequence(h["first"], h["last"])) for c in found])))
-    merged = F.struct(F.col("_part0.n_words").alias("n_words"), F.size(hit_words).cast("long").alias("n_hit"),
-                      F.array_sort(F.concat(*[F.col(f"{c}.spans") for c in found])).alias("spans"),
-                      F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.items") for c in found]))).alias("items"))
-    return docs.withColumn(into, merged).drop(*found)
+            rows_left = rows_left.checkpoint()
+    n_hit = F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
+    return rows_left.select(*restored(kept), F.struct("found.n_words", n_hit.alias("n_hit"), "found.spans", "found.items").alias(into))
