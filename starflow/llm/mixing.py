@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from starflow.llm.tables import numbered, quoted, restored
 from starflow.session import checkpoint_root
 
 #: Leaves up to this number are sent to every task; more are joined by a shuffle.
@@ -67,8 +68,8 @@ def mix(docs: DataFrame, text: str, key: str, levels: dict[str, Column], weights
     checkpoint_root(spark)
     names = [f"_{name}" for name in levels]
     node = [F.coalesce(c.cast("string"), F.lit("(none)")).alias(n) for n, c in zip(names, levels.values(), strict=True)]
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`").cast("string"), F.col(f"`{text}`")), 1).alias("_place")
-    rows = docs.select(*node, place, tokens_of(F.col(f"`{text}`")).alias("tokens")).checkpoint()
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(quoted(key)).cast("string"), F.col(quoted(text))), 1).alias("_place")
+    rows = docs.select(*node, place, tokens_of(F.col(quoted(text))).alias("tokens")).checkpoint()
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("own"), F.count("*").alias("docs")).checkpoint()
     total = leaves.agg(F.sum("own")).first()[0] or 0
     shares = allocate(leaves.withColumn("capacity", F.col("own") * max_epochs), names,
@@ -92,5 +93,5 @@ def mix(docs: DataFrame, text: str, key: str, levels: dict[str, Column], weights
     plan = shares.select(*names, "full").join(ends, names, "left").checkpoint()
     kept = [c for c in docs.columns if c != epoch]
     times = F.col("full") + F.coalesce(F.col("_place") <= F.col("end"), F.lit(False)).cast("int")
-    return docs.select(*[F.col(f"`{c}`") for c in kept], *node, place).join(sent(plan), names).withColumn("_times", times).where(
-        "_times > 0").select(*[F.col(f"`{c}`") for c in kept], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias(epoch))
+    return docs.select(*numbered(kept), *node, place).join(sent(plan), names).withColumn("_times", times).where(
+        "_times > 0").select(*restored(kept), F.explode(F.sequence(F.lit(1), F.col("_times"))).alias(epoch))
