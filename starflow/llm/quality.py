@@ -19,8 +19,6 @@ from starflow.llm.training import labelled_texts
 from starflow.llm.wordstream import END, SPACE, SpanHashes, byte_values, steps, stream, words
 
 PASSAGE_WORDS = 50
-#: Passages of one training text; a longer text lends evenly spaced ones. Scoring reads all.
-TRAINING_PASSAGES = 40
 HIDDEN = 12
 
 _SYMBOLS = b"!|*#$%&@=<>{}[]_~^\\/+"
@@ -136,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, p
     """Learn from about ``per_class`` texts of each label (0 or 1; others are ignored).
     ``docs`` holds ``key`` and ``text``, ``labels`` holds ``key`` and ``label``.
 
-    Spark tasks encode the sample and the driver fits it. With a single label, or none, every text
+    Spark tasks encode every passage of the sampled texts and the driver fits them. With a single label, or none, every text
     scores close to that label, or 0.5.
     """
     @arrow_udf("array<float>")
@@ -144,9 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, p
         rows = []
         for part in steps(byte_values(texts)):
             x, bag = passages(part)
-            for own in np.split(x, np.searchsorted(bag, np.arange(1, len(part)))):
-                keep = np.unique(np.linspace(0, len(own) - 1, TRAINING_PASSAGES).astype(int))
-                rows.append(own[keep].astype(np.float32).ravel())
+            rows += [own.astype(np.float32).ravel() for own in np.split(x, np.searchsorted(bag, np.arange(1, len(part))))]
         return pa.array(rows, type=pa.list_(pa.float32()))
 
     sample = labelled_texts(docs, labels, text, label, key, per_class)
