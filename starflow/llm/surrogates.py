@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.tables import stored
+from starflow.llm.tables import numbered, restored, stored
 from starflow.session import checkpoint_root
 
 _WORD = r"[\p{L}\p{N}._%+-]"
-_TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Господин"}
+_TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Господин",
+           "n": "Dr|Prof|Professor|Doctor"}
 #: Letters of scripts with capitals; others may follow a name without a space.
 _CASED = r"[\p{Lu}\p{Ll}\p{Lt}\p{M}]"
 _NAME = rf"(?!(?:{'|'.join(_TITLES.values())})(?!{_CASED}))\p{{Lu}}(?:{_CASED}|['’-](?={_CASED}{{2}}))++"
@@ -42,7 +43,8 @@ PATTERNS = {
     "iban": r"(?=[A-Z])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
-             r"|(?<![0-9])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+             r"|(?<![0-9])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+             r"|(?<![0-9])(?<![0-9][ .-])(?:(?:1[ .-])?[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}|0[0-9]{2,4} [0-9]{3,4} [0-9]{3,4})(?![ .-]?[0-9])",
     "number": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
@@ -50,20 +52,29 @@ _NUMERIC = "ip", "phone", "number", "card"
 #: The first character rules most places out before any look-behind is tried.
 ANY = ("|".join(p for k, p in PATTERNS.items() if k not in _NUMERIC)
        + "|(?=[0-9+(])(?:" + "|".join(PATTERNS[k] for k in _NUMERIC) + ")")
-#: First names by gender and script, and syllables of which last names are made.
-FIRST_NAMES = {("f", False): "Anna Clara Elena Emma Ida Julia Laura Maria Nora Olivia Rosa Sofia".split(),
-               ("m", False): "Adam Daniel Emil Felix Hugo Jonas Leo Martin Oscar Paul Simon Victor".split(),
-               ("f", True): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
-               ("m", True): "Антон Борис Денис Иван Максим Олег Павел Сергей".split()}
-SYLLABLES = {False: "ba den fol gar hul kem lin mor nas pel ric sten tav vor wil zan".split(),
-             True: "бар вел гор дан зим кол лен мар нов пет рос сол тар чер шев яр".split()}
+#: First names by script and gender (n: either), and syllables that lengthen names and make last names.
+LATIN, CYRILLIC, GREEK = "Latin", "Cyrillic", "Greek"
+FIRST_NAMES = {
+    LATIN: {"f": "Anna Clara Elena Emma Ida Julia Laura Maria Nora Olivia Rosa Sofia".split(),
+            "m": "Adam Daniel Emil Felix Hugo Jonas Leo Martin Oscar Paul Simon Victor".split(),
+            "n": "Alexis Charlie Jamie Kim Noel Robin Sascha Toni".split()},
+    CYRILLIC: {"f": "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
+               "m": "Антон Борис Денис Иван Максим Олег Павел Сергей".split(),
+               "n": "Валя Женя Саша Шура".split()},
+    GREEK: {"f": "Άννα Ελένη Ζωή Ιωάννα Μαρία Σοφία".split(),
+            "m": "Ανδρέας Γιάννης Λουκάς Νίκος Πέτρος Σπύρος".split(),
+            "n": "Αλεξ Νικολ Φανι Χαρι".split()},
+}
+SYLLABLES = {LATIN: "ba den fol gar hul kem lin mor nas pel ric sten tav vor wil zan".split(),
+             CYRILLIC: "бар вел гор дан зим кол лен мар нов пет рос сол тар чер шев яр".split(),
+             GREEK: "βα γαρ δεν ζαν θελ κομ λιν μορ νασ πελ ρικ σταν ταβ φολ χαν ψιλ".split()}
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def may_hold_entity(text: Column) -> Column:
     """A quick test that every text with an entity passes."""
     found = text.rlike("[0-9@=:]")
-    for start in "AKIA", "Mr", "Ms", "Miss", "Frau", "Madame", "Herr", "Monsieur", "Señor", "Госпо":
+    for start in "AKIA", "Mr", "Ms", "Miss", "Frau", "Madame", "Herr", "Monsieur", "Señor", "Госпо", "Dr", "Prof", "Doctor":
         found = found | text.contains(start)
     return found
 
@@ -73,7 +84,7 @@ def type_of(mention: Column) -> Column:
     m = mention
     return (F.when(m.rlike(rf"\A{_LABEL}"), "secret").when(m.contains("@"), "email").when(m.rlike(r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"), "ip")
             .when(m.rlike(r"\A[+(]"), "phone").when(m.rlike(r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"), "number")
-            .when(m.rlike(r"\A[0-9](?:[ -]?[0-9]){12,18}\z"), "card")
+            .when(m.rlike(r"\A[0-9](?:[ -]?[0-9]){12,18}\z"), "card").when(m.rlike(r"\A[0-9]{1,5}[ .-][0-9 .-]+\z"), "phone")
             .when(m.rlike(r"\A[A-Z]{2}[0-9]{2}[ A-Z0-9]+\z") & ~m.startswith("AKIA"), "iban").otherwise("secret"))
 
 
@@ -108,12 +119,16 @@ def _card(digits: Column) -> Column:
 
 
 def _name(entity: Column, key: str, draw: Column, gender: str | None = None) -> Column:
-    """A first name of the gender, or a surname if none is given, in the entity's script."""
-    def in_script(cyrillic: bool) -> Column:
+    """A first name of the gender, or a surname if none is given, in the entity's script. Each further
+    draw lengthens it by a syllable, so that names are as short as distinctness allows."""
+    def in_script(script: str) -> Column:
         pick = lambda words, place: F.element_at(F.array(*[F.lit(w) for w in words]), (_number(key, entity, draw, place, len(words)) + 1).cast("int"))
-        made = F.concat(*[pick(SYLLABLES[cyrillic], i) for i in range(1, 6 if gender else 7)])
-        return F.concat(pick(FIRST_NAMES[gender, cyrillic], 0), made) if gender else F.initcap(made)
-    return F.when(entity.rlike(r"\p{IsCyrillic}"), in_script(True)).otherwise(in_script(False))
+        more = F.concat(*[F.when(draw >= i, pick(SYLLABLES[script], i)).otherwise("") for i in range(1, 7)])
+        if gender:
+            return F.concat(pick(FIRST_NAMES[script][gender], 0), more)
+        return F.initcap(F.concat(pick(SYLLABLES[script], 0), pick(SYLLABLES[script], 7), more))
+    return (F.when(entity.rlike(r"\p{IsCyrillic}"), in_script(CYRILLIC)).when(entity.rlike(r"\p{IsGreek}"), in_script(GREEK))
+            .otherwise(in_script(LATIN)))
 
 
 def content_of(kind: Column, mention: Column) -> Column:
@@ -136,6 +151,7 @@ def _candidate(key: str) -> Column:
     return (F.when(kind == "ip", octets).when(kind == "email", email).when(kind == "card", _card(same_start))
             .when(kind == "phone", same_start).when(kind == "iban", F.concat(F.substring(entity, 1, 2), F.substring(drawn, F.lit(3), F.length(drawn))))
             .when(kind == "first_f", _name(entity, key, draw, "f")).when(kind == "first_m", _name(entity, key, draw, "m"))
+            .when(kind == "first_n", _name(entity, key, draw, "n"))
             .when(kind == "surname", _name(entity, key, draw))
             .otherwise(drawn))
 
@@ -176,7 +192,8 @@ def _name_words(texts: DataFrame, text: Column) -> DataFrame:
     first name. Columns _text, mention, kind, lead, own and entity."""
     titled = texts.select("_text", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), 0))).alias("titled"))
     title = rf"\A(?:{'|'.join(_TITLES.values())})\.? "
-    first = F.when(F.col("titled").rlike(rf"\A(?:{_TITLES['f']})\.? "), "first_f").otherwise("first_m")
+    of_title = lambda gender: F.col("titled").rlike(rf"\A(?:{_TITLES[gender]})\.? ")
+    first = F.when(of_title("f"), "first_f").when(of_title("m"), "first_m").otherwise("first_n")
     words = F.regexp_extract_all(F.regexp_replace("titled", title, ""), F.lit(_CAPITALISED), 0)
     kinds = F.transform(words, lambda w, i: F.struct(w.alias("mention"), F.when((i == 0) & (F.size(words) > 1), first).otherwise("surname").alias("kind")))
     word = titled.select("_text", F.explode(kinds).alias("w")).groupBy("_text", "w.mention").agg(F.min("w.kind").alias("kind"))
@@ -186,13 +203,14 @@ def _name_words(texts: DataFrame, text: Column) -> DataFrame:
 def pseudonymise(docs: DataFrame, text: str, key: str, count: str | None = None) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all other columns and rows stay.
 
-    ``count`` names a column for the number of replaced mentions, where each word of a name counts. Null and empty texts stay as they
-    are, with count 0. The same ``key`` gives the same surrogates on the same corpus; it must be
+    ``count`` names a column for the number of replaced mentions, where each word of a name counts; an
+    earlier column of that name is replaced. Null and empty texts stay as they are, with count 0. The same ``key`` gives the same surrogates on the same corpus; it must be
     kept secret, since whoever has it can test guesses. Only texts with an entity are shuffled.
     """
     checkpoint_root(docs.sparkSession)
     kept, added = [c for c in docs.columns if c != count], [count] if count else []
-    whole = F.col(text)
+    docs, own = docs.select(*numbered(kept)), f"c{kept.index(text)}"
+    whole = F.col(own)
     has = F.coalesce(may_hold_entity(whole) & (whole.rlike(ANY) | whole.rlike(TITLED)), F.lit(False))
     gaps, found = F.split(whole, ANY, -1), F.regexp_extract_all(whole, F.lit(ANY), 0)
     texts = docs.where(has).withColumn("_text", F.sha2(whole, 256))
@@ -204,14 +222,13 @@ def pseudonymise(docs: DataFrame, text: str, key: str, count: str | None = None)
     surrogates = assign(mentions.select("kind", "entity").distinct(), key)
     of_text = mentions.join(surrogates, ["kind", "entity"]).groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct(
         "mention", F.concat("lead", laid_out(F.col("kind"), F.col("own"), F.col("surrogate")))))).alias("_map"),
-        F.bool_or(F.col("kind").isin("first_f", "first_m", "surname")).alias("_named"))
+        F.bool_or(F.col("kind").isin("first_f", "first_m", "first_n", "surname")).alias("_named"))
     woven = lambda between, parts: F.array_join(F.flatten(F.zip_with(between, parts, lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
     capitalised = lambda part: F.regexp_extract_all(part, F.lit(_CAPITALISED), 0)
     renamed = lambda part: woven(F.split(part, _CAPITALISED, -1), F.transform(capitalised(part), lambda w: F.coalesce(F.element_at("_map", w), w)))
     joined = woven(F.when(F.col("_named"), F.transform(gaps, renamed)).otherwise(gaps), F.transform(found, lambda m: F.element_at("_map", m)))
     names = F.aggregate(gaps, F.lit(0), lambda n, part: n + F.size(F.filter(capitalised(part), lambda w: F.element_at("_map", w).isNotNull())))
     n_replaced = F.size(found) + F.when(F.col("_named"), names).otherwise(0)
-    rows = docs.select(*[F.col(f"`{c}`") for c in kept])
-    changed = rows.where(has).withColumn("_text", F.sha2(whole, 256)).join(of_text, "_text").select(
-        *[joined.alias(c) if c == text else F.col(f"`{c}`") for c in kept], *[n_replaced.alias(c) for c in added])
-    return rows.where(~has).select("*", *[F.lit(0).alias(c) for c in added]).unionByName(changed)
+    changed = docs.where(has).withColumn("_text", F.sha2(whole, 256)).join(of_text, "_text").select(
+        *[joined.alias(c) if c == own else c for c in docs.columns], n_replaced.alias("_n"))
+    return docs.where(~has).withColumn("_n", F.lit(0)).unionByName(changed).select(*restored(kept), *[F.col("_n").alias(c) for c in added])
