@@ -14,7 +14,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starflow.llm.tables import numbered, quoted, restored
+
 ALLOW, BLOCK = "allow", "block"
+#: Suffixes with statistics of their own; each has at least this part of all labelled URLs.
+MAX_SUFFIXES = 100_000
 FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "suffix_rows",
             "suffix_blocked"]
 
@@ -73,43 +77,47 @@ def _with_lexical(rows: DataFrame) -> DataFrame:
         F.substring_index(host, ".", -1).alias("_suffix"))
 
 
+def _suffix_statistics(labelled: DataFrame, n_rows: int) -> DataFrame:
+    """Rows and blocked share of every host suffix with at least 1/MAX_SUFFIXES of all labelled URLs, and
+    under the suffix null those of all others together."""
+    each = labelled.groupBy(F.substring_index("_host", ".", -1).alias("_suffix")).agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
+    return each.groupBy(F.when(F.col("n") * MAX_SUFFIXES >= n_rows, F.col("_suffix")).alias("_suffix")).agg(
+        F.log1p(F.sum("n")).alias("suffix_rows"), (F.sum("blocked") / F.sum("n")).alias("suffix_blocked"))
+
+
 def judge(pages: DataFrame, url: str, rules: list[Rule], sample_rows: int = 20_000, trees: int = 10) -> DataFrame:
     """Add host, path, rule (its name or null) and verdict to ``pages``; earlier columns of these
     names are replaced.
 
-    The trees learn from about ``sample_rows`` URLs that rules judge; suffix statistics come from the
-    same sample. A null or malformed URL has an empty host and is judged by the trees like any
-    other. If the rules leave examples of one verdict only, that verdict holds for the rest;
-    without any example it is allow.
+    Suffix statistics cover all URLs that rules judge. The trees learn from about ``sample_rows``
+    different ones, half of each verdict where there are enough. For every other one of these the
+    suffix counts as unknown, so that the trees also learn to judge by looks alone. A null or
+    malformed URL has an empty host and is judged by the trees like any other. If the rules leave
+    examples of one verdict only, that verdict holds for the rest; without any example it is allow.
     """
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    given = F.col(url)
-    rows = pages.select(*kept, F.coalesce(given, F.lit("")).alias("_url"), host_of(given).alias("_host"), path_of(given).alias("_path"))
+    kept, given = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], F.col(quoted(url))
+    rows = pages.select(*numbered(kept), F.coalesce(given, F.lit("")).alias("_url"), host_of(given).alias("_host"), path_of(given).alias("_path"))
     rows = rows.withColumn("_rule", rule_of(F.col("_host"), F.col("_path"), rules))
-    judged = rows.where("_rule IS NOT NULL").select("_url", "_host", "_path", (F.col("_rule.verdict") == BLOCK).cast("double").alias("label"))
-    counts = {r[0]: r[1] for r in judged.groupBy("label").count().collect()}
-    plain = rows.select(*kept, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule.name").alias("rule"),
-                        F.coalesce("_rule.verdict", F.lit(BLOCK if set(counts) == {1.0} else ALLOW)).alias("verdict"))
+    result = lambda part, verdict: part.select(*restored(kept), F.col("_host").alias("host"), F.col("_path").alias("path"),
+                                               F.col("_rule.name").alias("rule"), F.coalesce("_rule.verdict", verdict).alias("verdict"))
+    labelled = rows.where("_rule IS NOT NULL").select("_url", "_host", "_path", (F.col("_rule.verdict") == BLOCK).cast("double").alias("label"))
+    counts = {r["label"]: r for r in labelled.groupBy("label").agg(F.count("*").alias("n"), F.approx_count_distinct("_url").alias("urls")).collect()}
     if len(counts) < 2:
-        return plain
-    slots = 1 << 30
-    sample = _with_lexical(judged.where(
-        F.pmod(F.xxhash64("_url"), F.lit(slots)) < min(1.0, sample_rows / sum(counts.values())) * slots).distinct()).cache()
-    suffixes = sample.groupBy("_suffix").agg(F.log1p(F.count("*")).alias("suffix_rows"), F.avg("label").alias("suffix_blocked"))
-    usual = sample.agg(F.avg("label")).first()[0]
-    if usual in (None, 0.0, 1.0):
-        return plain
-    # No more suffixes than sampled rows, so every task can hold them.
-    with_suffix = lambda part: part.join(F.broadcast(suffixes), "_suffix", "left").fillna({"suffix_rows": 0.0, "suffix_blocked": usual})
+        return result(rows, F.lit(BLOCK if 1.0 in counts else ALLOW))
+    suffixes = _suffix_statistics(labelled, sum(r["n"] for r in counts.values())).cache()
+    others = suffixes.where("_suffix IS NULL").first()
+    unknown = {"suffix_rows": 0.0, "suffix_blocked": others["suffix_blocked"] if others else counts[1.0]["n"] / sum(r["n"] for r in counts.values())}
+    # At most MAX_SUFFIXES rows, so every task can hold them.
+    with_suffix = lambda part: part.join(F.broadcast(suffixes), "_suffix", "left").fillna(unknown)
+    slots, place = 1 << 30, F.pmod(F.xxhash64("_url"), F.lit(1 << 30))
+    share = F.when(F.col("label") == 1.0, min(1.0, sample_rows / 2 / counts[1.0]["urls"])).otherwise(min(1.0, sample_rows / 2 / counts[0.0]["urls"]))
+    sample = with_suffix(_with_lexical(labelled.where(place < share * slots).distinct().withColumn("_weight", 1 / share)))
+    hidden = F.pmod(F.xxhash64("_url", F.lit("suffix")), F.lit(2)) == 0
+    sample = sample.withColumns({c: F.when(hidden, value).otherwise(F.col(c)) for c, value in unknown.items()})
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    learner = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_block",
+    learner = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_block", weightCol="_weight",
                             maxIter=trees, maxDepth=4, seed=3)
-    model = learner.fit(assembler.transform(with_suffix(sample)))
-    sample.unpersist()
-    clear = rows.where("_rule IS NOT NULL").select(*kept, F.col("_host").alias("host"), F.col("_path").alias("path"),
-                                                   F.col("_rule.name").alias("rule"), F.col("_rule.verdict").alias("verdict"))
-    open_rows = rows.where("_rule IS NULL").select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), "_url", "_host", "_path")
-    scored = model.transform(assembler.transform(with_suffix(_with_lexical(open_rows))))
-    return clear.unionByName(scored.select(
-        *[F.col("_row")[c].alias(c) for c in kept], F.col("_host").alias("host"), F.col("_path").alias("path"),
-        F.lit(None).cast("string").alias("rule"), F.when(F.col("_block") == 1.0, BLOCK).otherwise(ALLOW).alias("verdict")))
+    model = learner.fit(assembler.transform(sample))
+    scored = model.transform(assembler.transform(with_suffix(_with_lexical(rows.where("_rule IS NULL")))))
+    return result(rows.where("_rule IS NOT NULL"), F.lit(ALLOW)).unionByName(
+        result(scored, F.when(F.col("_block") == 1.0, BLOCK).otherwise(ALLOW)))
