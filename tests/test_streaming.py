@@ -132,3 +132,18 @@ def test_consumers_pass_over_an_unfinished_batch(spark, tmp_path):
     stream = incremental.bronze_stream(spark, str(bronze), f"{checkpoint}/schema")
     incremental.append_transformed(stream, lambda rows: rows, str(tmp_path / "silver"), str(tmp_path / "silver-checkpoint"))
     assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "silver")).collect()) == [1, 2]
+
+
+def test_ingestion_lists_files_without_their_block_locations(spark, monkeypatch):
+    from starflow.streaming import ingest as module
+
+    root, seen, append = scratch_dir(spark, "t-locality"), [], module.ingest_files
+
+    def ingest_files(batch, *rest):
+        seen.append(batch.sparkSession.conf.get("spark.sql.sources.ignoreDataLocality"))
+        return append(batch, *rest)
+
+    monkeypatch.setattr(module, "ingest_files", ingest_files)
+    spark.range(3).write.parquet(f"{root}/landing/a")
+    module.ingest(spark, f"{root}/landing", f"{root}/bronze", f"{root}/checkpoint")
+    assert seen == ["true"] and module.read_bronze(spark, f"{root}/bronze", f"{root}/checkpoint/schema").count() == 3
