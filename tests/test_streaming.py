@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from starflow.session import scratch_dir
+from starflow.session import scoped_conf, scratch_dir
 from starflow.sources import catalog, landing
 from starflow.streaming import incremental
 from starflow.streaming.ingest import ingest_files, batch_folders, ingest, read_bronze
@@ -147,3 +147,16 @@ def test_ingestion_lists_files_without_their_block_locations(spark, monkeypatch)
     spark.range(3).write.parquet(f"{root}/landing/a")
     module.ingest(spark, f"{root}/landing", f"{root}/bronze", f"{root}/checkpoint")
     assert seen == ["true"] and module.read_bronze(spark, f"{root}/bronze", f"{root}/checkpoint/schema").count() == 3
+
+
+def test_later_rows_of_the_fact_win_and_both_sides_move_once(spark):
+    schema = "order_id long, total double, source_file string, landed_at timestamp"
+    stored = spark.createDataFrame([(1, 1.0, "b", ts(2)), (2, 2.0, "b", ts(2)), (3, 3.0, "b", ts(2))], schema)
+    new = spark.createDataFrame([(1, 9.0, "a", ts(1)), (2, None, "c", ts(2)), (4, 4.0, "a", ts(1))], schema).withColumn("coupon", F.lit("x"))
+    root = scratch_dir(spark, "t-later")
+    stored.write.parquet(f"{root}/stored")
+    new.write.parquet(f"{root}/new")
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = incremental._later_rows(spark.read.parquet(f"{root}/stored"), spark.read.parquet(f"{root}/new"))
+        assert sorted((r.order_id, r.total, r.coupon) for r in merged.collect()) == [(1, 1.0, None), (2, None, "x"), (3, 3.0, None), (4, 4.0, "x")]
+        assert merged._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
