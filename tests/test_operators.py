@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from starflow import fs
+from starflow import fs, session
 from starflow.functions.catalog_functions import register_discount_func, register_upper_func
 from starflow.functions.cleaning import email_domain, full_name, parse_timestamp_text
 from starflow.operators.arrival import latest_per_key
@@ -23,6 +23,7 @@ from starflow.operators.quality import PRODUCT_RULES, expect_all_or_drop, rule_f
 from starflow.plans import dimensions, reports
 from starflow.session import scratch_dir
 from starflow.sources import catalog
+from starflow.sources.files import written_once
 from starflow.sources.landing import conform, widen
 
 
@@ -236,6 +237,17 @@ def test_text_files_are_written_once(spark):
     assert fs.list_files(spark, path.rsplit("/", 1)[0]) == ["schema.json"]
 
 
+def test_large_files_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "SCAN_BYTES", 100_000)
+    path = scratch_dir(spark, "one-file")
+    spark.range(0, 200_000, 1, 1).write.option("parquet.block.size", 100_000).parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    kept = written_once(spark.read.parquet(path))
+    assert len(kept.inputFiles()) > spark.sparkContext.defaultParallelism
+    assert kept.distinct().count() == 200_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_merge_rejects_duplicate_source_keys_and_keeps_target(spark):
     root = scratch_dir(spark, "merge-test")
     name = f"gold.t_{uuid.uuid4().hex[:8]}"
