@@ -88,14 +88,15 @@ def train(labelled: DataFrame, text: str, language: str, key: str,
     if not names:
         return LanguageModel([], np.zeros((0, 15)), np.zeros((FEATURES, 15)))
     code = codewords(len(names))
-    x = rows[1].combine_chunks().values.to_numpy().reshape(-1, FEATURES)
     label = np.searchsorted(names, rows[0].to_pylist())
     weight = (len(label) / len(names) / np.bincount(label, minlength=len(names)))[label][:, None]
     squares, target = ridge * np.eye(FEATURES), np.zeros((FEATURES, code.shape[1]))
-    for at in range(0, len(x), 500):  # only a part of the sample is held in double precision
-        part, of_row = x[at : at + 500].astype(np.float64), weight[at : at + 500]
+    for at in range(0, len(label), 500):  # only a part of the sample is copied and held in double precision
+        x = rows[1].slice(at, 500).combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+        part, of_row = x.astype(np.float64), weight[at : at + 500]
         squares += part.T @ (part * of_row)
         target += part.T @ (code[label[at : at + 500]] * of_row)
+    del rows, x, part  # solving takes as much memory again
     weights = np.linalg.solve(squares, target)
     return LanguageModel(names, code, weights)
 
