@@ -248,6 +248,14 @@ def test_large_files_are_written_by_several_tasks(spark, monkeypatch):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_shuffled_rows_are_written_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "SHUFFLE_BYTES", 1_000_000)
+    with session.scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        kept = written_once(spark.range(600_000).select(F.xxhash64("id").alias("h")).groupBy("h").count())
+    assert len(kept.inputFiles()) > 2
+    assert kept.count() == 600_000
+
+
 def test_merge_rejects_duplicate_source_keys_and_keeps_target(spark):
     root = scratch_dir(spark, "merge-test")
     name = f"gold.t_{uuid.uuid4().hex[:8]}"
