@@ -43,6 +43,8 @@ def test_a_table_has_the_columns_of_its_published_version(spark):
     assert spark.table(name).collect() == [("one",)]
     catalog.point_table(spark, name, first)
     assert spark.table(name).collect() == [(1,)]
+    catalog.publish(spark.sql("SELECT 'basic' AS tier, 1 AS id"), name, root)
+    assert spark.table(name).columns == ["tier", "id"]
 
 
 def test_rows_pair_off_one_to_one(spark):
