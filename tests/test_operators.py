@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from starflow import fs, session
 from starflow.functions.catalog_functions import register_discount_func, register_upper_func
 from starflow.functions.cleaning import email_domain, full_name, parse_timestamp_text
+from starflow.operators import merge
 from starflow.operators.arrival import latest_per_key
 from starflow.operators.history import SequenceConflictError, attribute_changes, scd2_history
 from starflow.operators.merge import DuplicateKeyError, merge_into, upsert
@@ -256,6 +257,17 @@ def test_shuffled_rows_are_written_in_bounded_parts(spark, monkeypatch):
     assert kept.count() == 600_000
 
 
+def test_merge_reads_only_keys_of_the_target_to_check_them(spark, monkeypatch):
+    checked = []
+    monkeypatch.setattr(merge, "duplicate_keys", lambda df, keys, f=merge.duplicate_keys: checked.append(df) or f(df, keys))
+    root = scratch_dir(spark, "t-merge-keys")
+    catalog.ensure_layers(spark)
+    for first in (0, 50):
+        merge.merge_into(spark.range(first, first + 100).withColumn("v", F.lit(first)), "gold.merged_keys", root, ["id"])
+    assert spark.table("gold.merged_keys").groupBy("v").count().orderBy("v").collect() == [(0, 50), (50, 100)]
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in checked)
+
+
 def test_merge_rejects_duplicate_source_keys_and_keeps_target(spark):
     root = scratch_dir(spark, "merge-test")
     name = f"gold.t_{uuid.uuid4().hex[:8]}"

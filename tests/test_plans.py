@@ -60,3 +60,10 @@ def test_dimension_load_reads_the_dimension_once(spark, tmp_path, monkeypatch):
     loaded = dimensions.incremental_customer_dimension(current, spark.read.parquet(stored), "2024-02-01")
     assert plans[0].count("FileScan parquet") == 1 and stored not in plan_of(loaded)
     assert sorted((r.customer_id, r.segment, r.DimCustomerKey) for r in loaded.collect()) == [(1, "new", 1), (2, "b", 2), (3, "c", 3)]
+
+
+def test_merge_runs_in_a_session_without_tables(spark, tmp_path):
+    spark.sql("""SELECT 1L AS order_id, 2L AS customer_id, 3L AS product_id, 'f' AS source_file, TIMESTAMP'2024-05-01' AS landed_at
+                 UNION ALL SELECT 4L, NULL, 3L, 'g', TIMESTAMP'2025-05-01'""").write.parquet(str(tmp_path / "shop_orders.parquet"))
+    spark.sql("DROP SCHEMA IF EXISTS gold CASCADE")
+    assert sorted(r.order_id for r in q.merge_composite_key(spark, str(tmp_path)).collect()) == [1, 4]
