@@ -160,3 +160,18 @@ def test_later_rows_of_the_fact_win_and_both_sides_move_once(spark):
         merged = incremental._later_rows(spark.read.parquet(f"{root}/stored"), spark.read.parquet(f"{root}/new"))
         assert sorted((r.order_id, r.total, r.coupon) for r in merged.collect()) == [(1, 1.0, None), (2, None, "x"), (3, 3.0, None), (4, 4.0, "x")]
         assert merged._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+
+
+def test_a_merge_moves_only_orders_on_both_sides(spark, monkeypatch):
+    schema, root = "order_id long, total double, source_file string, landed_at timestamp", scratch_dir(spark, "t-merged")
+    spark.createDataFrame([(None, 0.0, "b", ts(2)), (1, 1.0, "b", ts(2)), (2, 2.0, "b", ts(2)), (3, 3.0, "b", ts(2))], schema).write.parquet(f"{root}/stored")
+    spark.createDataFrame([(None, 5.0, "c", ts(3)), (1, 9.0, "a", ts(1)), (4, 4.0, "a", ts(1))], schema).withColumn("coupon", F.lit("x")).write.parquet(f"{root}/new")
+    stored, new, moved = spark.read.parquet(f"{root}/stored"), spark.read.parquet(f"{root}/new"), []
+    expected = incremental._later_rows(stored, new)
+    monkeypatch.setattr(incremental, "_later_rows", lambda s, n, f=incremental._later_rows: moved.append((s.count(), n.count())) or f(s, n))
+    for limit in (10, 1):
+        monkeypatch.setattr(incremental, "MAX_BROADCAST_ORDERS", limit)
+        merged = incremental._merged_fact(stored, new)
+        assert merged.columns == expected.columns
+        assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
+    assert moved == [(2, 2), (4, 3)]
