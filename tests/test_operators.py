@@ -14,8 +14,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from starflow import fs, session
 from starflow.functions.catalog_functions import register_discount_func, register_upper_func
 from starflow.functions.cleaning import email_domain, full_name, parse_timestamp_text
-from starflow.operators import merge
-from starflow.operators.arrival import latest_per_key
+from starflow.operators import arrival, merge
+from starflow.operators.arrival import latest_per_key, latest_where_few_repeat
 from starflow.operators.history import SequenceConflictError, attribute_changes, scd2_history
 from starflow.operators.merge import DuplicateKeyError, merge_into, upsert
 from starflow.operators.multiset import expand_counts
@@ -175,6 +175,21 @@ def test_latest_per_key_ignores_physical_order(spark):
         assert out == {1: "b", 2: "z", None: "n"}
 
 
+def test_latest_rows_move_only_where_their_key_repeats(spark, monkeypatch):
+    rows = [(i, "once", ts(1), "f1") for i in range(10, 40)] + [(1, "a", ts(1), "f1"), (1, "b", ts(2), "f0"), (2, "c", ts(1), "f1"), (2, "c", ts(1), "f1"),
+                                                                (None, "n", ts(1), "f1"), (None, "o", ts(2), "f1")]
+    df = spark.createDataFrame(rows, "k long, v string, landed_at timestamp, source_file string").repartition(4)
+    df = written_once(df.withColumn("part", F.spark_partition_id()))
+    expected = sorted(map(str, latest_per_key(df, "k").collect()))
+    latest = latest_where_few_repeat(df, "k")
+    assert latest.columns == df.columns and sorted(map(str, latest.collect())) == expected
+    placed = {r.k: r.p for r in df.select("k", F.spark_partition_id().alias("p")).collect()}
+    stayed = [r.p == placed[r.k] for r in latest.select("k", "v", F.spark_partition_id().alias("p")).collect() if r.v == "once"]
+    assert len(stayed) == 30 and all(stayed)
+    monkeypatch.setattr(arrival, "MAX_REPEATED_KEYS", 1)
+    assert sorted(map(str, latest_where_few_repeat(df, "k").collect())) == expected
+
+
 def test_upsert_replaces_inserts_and_keeps(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
     source = spark.createDataFrame([(2, "B"), (3, "C"), (None, "N")], "k long, v string")
