@@ -12,6 +12,7 @@ from starflow import fs
 from starflow.plans import loads
 from starflow.plans.warehouse import Warehouse
 from starflow.session import scratch_dir
+from starflow.sources import catalog
 from starflow.streaming.ingest import live_folders
 
 ORDER = "order_id long, customer_id long, product_id long, order_date string, total_amount double, source_file string, landed_at timestamp"
@@ -130,6 +131,21 @@ def test_pending_orders_get_their_key_without_a_search_of_bronze(spark, two_load
     assert waiting == {(1, 10), (2, 20), (3, 10), (5, 30), (6, 10), (7, None)}
 
 
+def test_late_keys_are_filled_in_the_write_that_adds_new_orders(spark, two_loads):
+    root, wh, _ = two_loads
+    versions = lambda: len(catalog.versions(spark, wh.table_root("gold", "FactOrders")))
+    customers = lambda: {r.order_id: r.DimCustomerKey for r in spark.table("gold.FactOrders").collect()}
+    land(spark, root, 3, [(5, 30, 1.0), (6, 40, 2.0)])
+    wh.load_sales(f"{root}/landing", "2024-01-03")
+    before = versions()
+    land(spark, root, 4, [(7, 10, 2.5)], [(30, "c@x", "E", "F")])
+    wh.load_sales(f"{root}/landing", "2024-01-04")
+    assert customers() == {1: 1, 2: 2, 3: 1, 5: 3, 6: None, 7: 1} and versions() == before + 1
+    land(spark, root, 5, [], [(40, "d@x", "G", "H")])  # no new orders
+    wh.load_sales(f"{root}/landing", "2024-01-05")
+    assert customers() == {1: 1, 2: 2, 3: 1, 5: 3, 6: 4, 7: 1} and versions() == before + 2
+
+
 def test_ties_over_two_batches_are_settled_by_landed_values(spark):
     root = scratch_dir(spark, "t-ties")
     wh = Warehouse(f"{root}/warehouse", spark)
